@@ -5,7 +5,7 @@ before d.  Instead of one pass per date, each repayment is assigned to the
 first reporting date on or after its payment date, the worst days past due is
 taken per (loan, date), and a running maximum over each loan's dates gives
 its worst as of every date.  The work is one aggregation of the repayments
-plus a window over at most ``len(dates)`` rows per loan.
+plus a window over at most ``2 * len(dates)`` rows per loan - no join.
 """
 
 from __future__ import annotations
@@ -54,16 +54,32 @@ def bands_at_dates(loans: DataFrame, repayments: DataFrame, dates: list) -> Data
         "branch_id",
         "loan_amount",
         F.explode(F.filter(arr, lambda d: d >= F.col("disbursement_date"))).alias("snapshot_date"),
+        F.lit(None).cast("int").alias("_worst_in_period"),
+        F.lit(1).alias("_is_grid"),
     )
-    running = Window.partitionBy("loan_id").orderBy("snapshot_date").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    events = per_date.select(
+        "loan_id",
+        F.lit(None).cast("bigint").alias("branch_id"),
+        F.lit(None).cast(loans.schema["loan_amount"].dataType).alias("loan_amount"),
+        "snapshot_date",
+        "_worst_in_period",
+        F.lit(0).alias("_is_grid"),
+    )
+    # Repayment maxima and the loan's reporting dates meet in one window per
+    # loan; a repayment dated before disbursement still counts from the
+    # loan's first reporting date on.
+    running = (
+        Window.partitionBy("loan_id")
+        .orderBy("snapshot_date", "_is_grid")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     worst = F.coalesce(F.max("_worst_in_period").over(running), F.lit(0))
     return (
-        grid.join(per_date, ["loan_id", "snapshot_date"], "left")
+        grid.unionByName(events)
         .withColumn("worst", worst)
+        .where(F.col("_is_grid") == 1)
         .withColumn("delinquency_bucket", risk_band(F.col("worst")))
-        .drop("_worst_in_period")
+        .drop("_worst_in_period", "_is_grid")
     )
 
 

@@ -63,7 +63,7 @@ def portfolio_by_term(loans: DataFrame, repayments: DataFrame, totals: DataFrame
         F.count(F.lit(1)).alias("number_of_loans"),
         F.sum("loan_amount").cast(MONEY_SUM).alias("total_disbursed"),
         F.sum("outstanding").cast(BALANCE).alias("total_outstanding"),
-        F.avg("interest_rate").cast("double").alias("average_rate"),
+        (F.sum("interest_rate").cast("double") / F.count("interest_rate")).alias("average_rate"),
     )
 
 

@@ -87,8 +87,9 @@ def history_table(wh: Warehouse, name: str, seed: DataFrame | None) -> None:
 
 
 def replace_snapshot_dates(wh: Warehouse, rows: DataFrame, name: str, days: list, run: str) -> None:
-    """Replace each of ``days`` in the history with its rows in ``rows`` (an empty set removes the date)."""
-    for d in days:
-        day = as_date(d).isoformat()
-        subset = rows.where(F.col("snapshot_date") == F.lit(as_date(day)))
-        wh.replace_date(subset.select(*SNAPSHOT_SCHEMA.fieldNames()), "reconciliation", name, day, build=f"{run}-{day}")
+    """Replace the history's rows of each of ``days`` with ``rows``, in one publish.
+
+    A date with no new rows is removed from the history.
+    """
+    isodays = [as_date(d).isoformat() for d in days]
+    wh.replace_dates(rows.select(*SNAPSHOT_SCHEMA.fieldNames()), "reconciliation", name, isodays, build=run)

@@ -129,7 +129,7 @@ def refresh_reconciliation(
     ensure_history(wh, history)
     rows = recon.risk_snapshot_rows(aging, B, as_of)
     if snapshot_mode == "replace_date":
-        wh.replace_date(rows, "reconciliation", SNAPSHOT_TABLE, as_date(as_of).isoformat(), build=f"{run}-snapshot")
+        wh.replace_dates(rows, "reconciliation", SNAPSHOT_TABLE, [as_date(as_of).isoformat()], build=f"{run}-snapshot")
     else:
         wh.append(rows, "reconciliation", SNAPSHOT_TABLE, build=f"{run}-snapshot", on_event=on_event)
 

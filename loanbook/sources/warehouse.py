@@ -12,8 +12,8 @@ Three kinds of entry exist:
 
 * ``replace`` - the build becomes the whole table (full refresh);
 * ``append`` - the build's rows are added (raw loads, snapshot history);
-* ``replace_date`` - the build's rows are added and earlier rows of one
-  ``snapshot_date`` are hidden (restart-safe snapshot).
+* ``replace_date`` - the build's rows are added and earlier rows of the
+  listed ``snapshot_date`` values are hidden (restart-safe snapshot, backfill).
 
 Earlier builds are kept rather than deleted, which also allows reading or
 restoring a previous state; removing old builds is an operator's decision.
@@ -126,7 +126,7 @@ class Warehouse:
                 live = []
             elif entry["op"] == "replace_date":
                 for _, hidden in live:
-                    hidden.add(entry["date"])
+                    hidden.update(entry["dates"])
             live.append((entry["build"], set()))
         return live
 
@@ -201,16 +201,19 @@ class Warehouse:
             on_event("committed", layer, name)
         return True
 
-    def replace_date(self, df: DataFrame, layer: str, name: str, day: str, build: str | None = None) -> bool:
-        """Add ``df`` (rows of one snapshot date) and hide earlier rows of that date."""
+    def replace_dates(self, df: DataFrame, layer: str, name: str, days: list[str], build: str | None = None) -> bool:
+        """Add ``df`` (rows of the given snapshot dates) and hide earlier rows of those dates.
+
+        One build and one log entry cover all dates, so a backfill of many
+        dates is published at once; a date without new rows simply disappears.
+        """
         build = build or new_build_id("d-")
         if any(e.get("run") == build for e in self.log(layer, name)):
             return False
         attempt = f"{build}-{uuid.uuid4().hex[:6]}"
         self._write_build(df, layer, name, attempt)
-        self._commit(
-            layer, name, {"op": "replace_date", "build": attempt, "run": build, "date": day, "at": time.time()}
-        )
+        entry = {"op": "replace_date", "build": attempt, "run": build, "dates": sorted(days), "at": time.time()}
+        self._commit(layer, name, entry)
         return True
 
     # -- run journal ---------------------------------------------------------
