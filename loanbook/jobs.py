@@ -25,6 +25,7 @@ from loanbook.operators import (
     sketches,
 )
 from loanbook.plans import loading, refresh
+from loanbook.streaming import repayments as streams
 from loanbook.session import fresh_location
 from loanbook.sources.schemas import RAW_TABLES, SNAPSHOT_SCHEMA
 from loanbook.sources.tables import Book
@@ -448,3 +449,40 @@ def delinquency_forecast(spark, data_dir):
     b = _book(spark, data_dir)
     return models.delinquency_forecast(b.loans, b.repayments, history.month_ends(HISTORY_FIRST, REPORTING_DATE))
 
+
+
+# -- streams ------------------------------------------------------------------
+
+def _feed_path(data_dir: str, name: str) -> str:
+    return streams.single_file(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def stream_repayment_performance(spark, data_dir):
+    return streams.stream_repayment_performance(
+        spark, _feed_path(data_dir, "repayments"), fresh_location(spark, "stream")
+    )
+
+
+def stream_daily_collections(spark, data_dir):
+    b = _book(spark, data_dir)
+    return streams.stream_daily_collections(
+        spark, _feed_path(data_dir, "repayments"), b.loans, fresh_location(spark, "stream")
+    )
+
+
+def stream_risk_by_region(spark, data_dir):
+    b = _book(spark, data_dir)
+    return streams.stream_risk_by_region(
+        spark, _feed_path(data_dir, "repayments"), b.loans, b.branches, fresh_location(spark, "stream")
+    )
+
+
+def stream_par_alerts(spark, data_dir):
+    return streams.stream_par_alerts(spark, _feed_path(data_dir, "repayments"), fresh_location(spark, "stream"))
+
+
+def stream_repayment_ingest(spark, data_dir):
+    b = _book(spark, data_dir)
+    return streams.stream_repayment_ingest(
+        spark, _feed_path(data_dir, "repayment_batch"), b.repayments, fresh_location(spark, "stream")
+    )
