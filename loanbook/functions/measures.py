@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.functions.money import MONEY_SUM, balance, paid_or_zero
+from loanbook.functions.money import balance, cents, from_cents, paid_or_zero
 
 # A dimension is broadcast only when a bounded row count proves it small.
 BROADCAST_ROW_LIMIT = 100_000
@@ -37,7 +37,7 @@ def repayment_totals(repayments: DataFrame) -> DataFrame:
     (every row).  Payment dates play no part.
     """
     return repayments.groupBy("loan_id").agg(
-        F.sum("amount_paid").cast(MONEY_SUM).alias("total_paid"),
+        from_cents(F.sum(cents(F.col("amount_paid")))).alias("total_paid"),
         F.max("days_past_due").alias("max_days_past_due"),
         F.count(F.lit(1)).alias("number_of_payments"),
     )

@@ -24,6 +24,21 @@ _WIDE = DecimalType(38, 16)
 MONEY_LIMIT = 100_000_000
 
 
+def cents(amount: Column) -> Column:
+    """A decimal(10,2) amount as whole cents in a bigint.
+
+    Sums of bigints stay in fast fixed-width arithmetic (an overflow is an
+    error under ANSI mode), whereas a sum of decimal(10,2) widens to
+    decimal(20,2), which Spark can only add with arbitrary-precision numbers.
+    """
+    return (amount * 100).cast("bigint")
+
+
+def from_cents(total_cents: Column, dtype: DecimalType = DecimalType(20, 2)) -> Column:
+    """A sum of cents back as an exact money decimal."""
+    return (total_cents.cast(DecimalType(dtype.precision, 0)) * F.lit(0.01).cast(DecimalType(2, 2))).cast(dtype)
+
+
 def exact_quotient(numerator: Column, divisor: Column) -> Column:
     """numerator / divisor with 16 decimal places; a zero divisor is an error under ANSI mode."""
     return numerator.cast(_WIDE) / divisor.cast(DecimalType(18, 0))

@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from loanbook.functions.bands import aging_band, par_flag, schedule_band
 from loanbook.functions.measures import (
@@ -21,11 +22,7 @@ from loanbook.functions.measures import (
     repayment_totals,
     with_branch,
 )
-from loanbook.functions.money import (
-    MONEY_SUM,
-    exact_quotient,
-    round6,
-)
+from loanbook.functions.money import cents, exact_quotient, from_cents, round6
 
 
 def as_date(value) -> dt.date:
@@ -75,10 +72,6 @@ def loan_status(loans: DataFrame, repayments: DataFrame, totals: DataFrame | Non
     )
 
 
-def _expected_instalments(sum_expected, term) -> F.Column:
-    return exact_quotient(sum_expected, term)
-
-
 def collections(repayments: DataFrame, loans: DataFrame, period: F.Column, keys: list[str]) -> DataFrame:
     """Collections grouped by a repayment period column and loan attributes.
 
@@ -93,7 +86,7 @@ def collections(repayments: DataFrame, loans: DataFrame, period: F.Column, keys:
         .groupBy("loan_id", "_period")
         .agg(
             F.count(F.lit(1)).alias("_rows"),
-            F.sum("amount_paid").alias("_amount"),
+            F.sum(cents(F.col("amount_paid"))).alias("_amount"),
         )
     )
     terms = loans.select("loan_id", *[k for k in keys], "term_weeks", "expected_total_payment")
@@ -101,14 +94,14 @@ def collections(repayments: DataFrame, loans: DataFrame, period: F.Column, keys:
     by_term = paired.groupBy("_period", *keys, "term_weeks").agg(
         F.sum("_rows").alias("_rows"),
         F.sum("_amount").alias("_amount"),
-        F.sum(F.col("expected_total_payment") * F.col("_rows")).alias("_sum_expected"),
+        F.sum(cents(F.col("expected_total_payment")) * F.col("_rows")).alias("_sum_expected_cents"),
     )
     return by_term.groupBy("_period", *keys).agg(
         F.sum("_rows").cast("bigint").alias("number_of_payments"),
-        F.sum("_amount").cast(MONEY_SUM).alias("amount_paid"),
-        round6(F.sum(_expected_instalments(F.col("_sum_expected"), F.col("term_weeks")))).alias(
-            "expected_payment"
-        ),
+        from_cents(F.sum("_amount")).alias("amount_paid"),
+        round6(
+            F.sum(exact_quotient(from_cents(F.col("_sum_expected_cents"), DecimalType(38, 2)), F.col("term_weeks")))
+        ).alias("expected_payment"),
     )
 
 
