@@ -73,8 +73,7 @@ def delinquency_kpis(loans: DataFrame, repayments: DataFrame, as_of, totals: Dat
     Arrears are summed exactly: the gap numerators are totalled per (band,
     term) and divided once per term, then rounded at the end.
     """
-    branches_free = loans.sparkSession.createDataFrame([], "branch_id bigint, region string, state string")
-    mart = mart_delinquency(loans, repayments, branches_free, as_of, totals=totals)
+    mart = mart_delinquency(loans, repayments, None, as_of, totals=totals)
     numer = (
         F.col("weeks_elapsed").cast("decimal(20,0)") * F.col("expected_total_payment")
         - F.col("total_paid") * F.col("term_weeks").cast("decimal(10,0)")

@@ -163,7 +163,7 @@ def portfolio_overview(
 def mart_delinquency(
     loans: DataFrame,
     repayments: DataFrame,
-    branches: DataFrame,
+    branches: DataFrame | None,
     as_of,
     cap_at_term: bool = False,
     totals: DataFrame | None = None,
@@ -174,11 +174,18 @@ def mart_delinquency(
     the amount due is W * E / T, or min(W, T) * E / T with ``cap_at_term``.
     All quotients are exact and rounded half away from zero to 6 places; the
     band is decided on exact values without dividing.  Recorded days past due
-    play no part and repayments are not filtered by date.
+    play no part and repayments are not filtered by date.  Without
+    ``branches`` the region and state columns are NULL.
     """
     day = as_date(as_of)
     t = totals if totals is not None else repayment_totals(repayments)
-    base = with_branch(loans_with_totals(loans, t), branches, "region", "state")
+    base = loans_with_totals(loans, t)
+    if branches is not None:
+        base = with_branch(base, branches, "region", "state")
+    else:
+        base = base.withColumn("branch_region", F.lit(None).cast("string")).withColumn(
+            "branch_state", F.lit(None).cast("string")
+        )
     e, term, paid = F.col("expected_total_payment"), F.col("term_weeks"), F.col("paid")
     weeks = F.expr(f"datediff(DATE'{day.isoformat()}', disbursement_date) div 7").cast("int")
     due_weeks = F.least(F.col("weeks_elapsed"), term) if cap_at_term else F.col("weeks_elapsed")
