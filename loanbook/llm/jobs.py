@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.llm.exact_search import quantised, top_k
+from loanbook.llm.language_model import score_documents
 from loanbook.llm.licences import scan_licences
 from loanbook.llm.near_duplicates import near_duplicates
+from loanbook.llm.packing import pack_documents
 from loanbook.llm.sharding import balanced_shards
 
 
@@ -42,3 +44,17 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all embeddings for every hundredth vector."""
     vectors = quantised(_table(spark, folder, "embeddings"))
     return top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into training sequences of at most 1,024 tokens."""
+    return pack_documents(_table(spark, folder, "documents"))
+
+
+def _remainder(divisor: int) -> Column:
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % divisor
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a class-based model trained on six sevenths of them."""
+    return score_documents(_table(spark, folder, "documents"), held_out=_remainder(7) == 2)
