@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.llm.decontamination import contamination
 from loanbook.llm.exact_search import quantised, top_k
 from loanbook.llm.language_model import score_documents
 from loanbook.llm.licences import scan_licences
 from loanbook.llm.near_duplicates import near_duplicates
 from loanbook.llm.packing import pack_documents
 from loanbook.llm.sharding import balanced_shards
+from loanbook.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +60,19 @@ def _remainder(divisor: int) -> Column:
 def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a class-based model trained on six sevenths of them."""
     return score_documents(_table(spark, folder, "documents"), held_out=_remainder(7) == 2)
+
+
+def toxicity_scores(spark: SparkSession, folder: str, documents: DataFrame | None = None) -> DataFrame:
+    """Chance that each document is labelled toxic, learned from three quarters of the labelled ones."""
+    labelled = _table(spark, folder, "documents").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    held_out = _remainder(4) == 2
+    scored = score_toxicity(documents if documents is not None else _table(spark, folder, "documents"), labelled.where(~held_out))
+    rest = [name for name in scored.columns if name not in ("doc_id", "score")]
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), *rest)
+
+
+def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that lie in ten-word windows of benchmark items."""
+    found = contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window_words=10)
+    digest = F.sha2(F.array_join("items", ","), 256)
+    return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
