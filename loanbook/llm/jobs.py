@@ -11,6 +11,8 @@ from loanbook.llm.language_model import score_documents
 from loanbook.llm.licences import scan_licences
 from loanbook.llm.near_duplicates import near_duplicates
 from loanbook.llm.packing import pack_documents
+from loanbook.llm.passages import repeated_passages
+from loanbook.llm.secrets import find_secrets
 from loanbook.llm.sharding import balanced_shards
 from loanbook.llm.toxicity import score_toxicity
 
@@ -76,3 +78,14 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     found = contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), window_words=10)
     digest = F.sha2(F.array_join("items", ","), 256)
     return found.select("doc_id", "n_words", "n_hit", "n_items", digest.alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that stand in more than one document."""
+    return repeated_passages(_table(spark, folder, "documents"), least_words=50)
+
+
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every secret candidate in the documents with its chance of being real; values are given as digests only."""
+    found = find_secrets(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("length"), "probability", "is_secret")
