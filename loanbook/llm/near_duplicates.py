@@ -12,7 +12,9 @@ sets form one class, and only classes are compared:
 3. In every posting list the most central class is compared with all others.
    Its links gather a group of copies of any size with one comparison each.
 4. Lists that still hold several components compare the members outside the
-   central one with the rest, so no link between components is missed.
+   central one with the rest, so no link between components is missed.  Short
+   lists do so pair by pair; the members of long ones meet in blocks, which
+   count common shingles and return only links that join something new.
 
 Pairs above the match threshold are confirmed on their full shingle sets.
 A link of similarity 0.8 misses the default threshold of 14 matches in 32
@@ -32,6 +34,8 @@ from loanbook.llm.words import hashed_rows, mix
 
 COORDINATES = 32
 MATCHES = 14
+LONG_LIST = 32
+BLOCK = 128
 
 
 def shingle_rows(hashes: np.ndarray, index: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -219,10 +223,11 @@ def _linked(
         "posting", F.coalesce("component", "centre").alias("main")
     )
     placed = staged(where.join(staged(centre_of), "posting").withColumn("inside", F.col("component") == F.col("main")))
-    open_lists = staged(placed.where("not inside").select("posting").distinct())
-    placed = staged(
-        placed.join(open_lists, "posting").join(chosen.select("node", "n_shingles", "signature"), "node")
-    )
+    sizes = placed.groupBy("posting").agg(F.count(F.lit(1)).alias("members"), F.min("inside").alias("closed"))
+    open_lists = staged(sizes.where("not closed").select("posting", (F.col("members") > LONG_LIST).alias("long")))
+    placed = staged(placed.join(open_lists, "posting"))
+    met = _met_in_blocks(documents, placed.where("long").groupBy("main", "node").agg(F.min("inside").alias("inside")), chosen, shingle_words, percent)
+    placed = staged(placed.where("not long").join(chosen.select("node", "n_shingles", "signature"), "node"))
     outside = placed.where("not inside").alias("x")
     rest = placed.alias("y")
     similar = (
@@ -237,11 +242,59 @@ def _linked(
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
-    across = staged(across)
-    if across.isEmpty():
-        return joined
-    second = _checked(documents, across, chosen, shingle_words, percent, matches)
-    return components(joined.toDF("a", "b").union(second))
+    second = staged(_checked(documents, staged(across), chosen, shingle_words, percent, matches).union(met))
+    return joined if second.isEmpty() else components(joined.toDF("a", "b").union(second))
+
+
+def _met_in_blocks(documents: DataFrame, members: DataFrame, chosen: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between members (main, node, inside) of each ``main`` component's lists, of which at least one is outside.
+
+    Both sides are dealt into blocks of about ``BLOCK`` sets, so a task never
+    holds more than two blocks however large a group is.
+    """
+    members = staged(members)
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    sizes = staged(
+        members.groupBy("main").agg(blocks(F.count_if(~F.col("inside"))).alias("rows"), blocks(F.count(F.lit(1))).alias("columns"))
+    )
+    dealt = members.join(sizes, "main")
+    own = lambda n: F.pmod(F.xxhash64("node"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    asking = dealt.where("not inside").select("main", "node", "inside", own(F.col("rows")).alias("row"), every("columns").alias("column"), F.lit(True).alias("asks"))
+    asked = dealt.select("main", "node", "inside", every("rows").alias("row"), own(F.col("columns")).alias("column"), F.lit(False).alias("asks"))
+    sets = _sets_of(documents, members.select("node").distinct(), chosen, shingle_words)
+
+    def meet(table: pa.Table) -> pa.Table:
+        node, inside, asks = (table.column(name).to_numpy() for name in ("node", "inside", "asks"))
+        shingles = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+        sizes = np.array([len(x) for x in shingles])
+        there = np.flatnonzero(~asks)
+        posted = np.concatenate([shingles[i] for i in there]) if len(there) else np.zeros(0, np.uint64)
+        order = np.argsort(posted, kind="stable")
+        posted, holder = posted[order], np.repeat(np.arange(len(there)), sizes[there])[order]
+        root: dict[int, int] = {}
+
+        def top(x: int) -> int:
+            while root.get(x, x) != x:
+                x = root[x]
+            return x
+
+        links = []
+        for i in np.flatnonzero(asks):
+            low, high = (np.searchsorted(posted, shingles[i], side=side) for side in ("left", "right"))
+            count = high - low
+            at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(low, count)
+            shared = np.bincount(holder[at], minlength=len(there))
+            similar = 100 * shared >= percent * (sizes[i] + sizes[there] - shared)
+            for j in there[similar]:
+                # All members inside the component stand for one.
+                a, b = top(int(node[i])), top(-1 if inside[j] else int(node[j]))
+                if a != b:
+                    root[a] = b
+                    links.append((int(node[i]), int(node[j])))
+        return pa.table(dict(zip("ab", np.array(links, np.int64).reshape(-1, 2).T)))
+
+    return asking.union(asked).join(sets, "node").groupBy("main", "row", "column").applyInArrow(meet, "a bigint, b bigint")
 
 
 def _checked(
@@ -258,7 +311,11 @@ def _checked(
     )
     likely = staged(likely)
     needed = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    ids = staged(chosen.join(needed, "node").select(F.col("doc_id").alias("_id")).distinct())
+    return _confirmed(likely, _sets_of(documents, needed, chosen, shingle_words), percent)
+
+
+def _sets_of(documents: DataFrame, nodes: DataFrame, chosen: DataFrame, shingle_words: int) -> DataFrame:
+    """The shingle sets of the classes ``nodes``, read again from one document of each."""
+    ids = staged(chosen.join(nodes, "node").select(F.col("doc_id").alias("_id")).distinct())
     texts = documents.join(if_small(ids), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    sets = staged(_shingle_sets(texts, shingle_words))
-    return _confirmed(likely, sets, percent)
+    return staged(_shingle_sets(texts, shingle_words))
