@@ -60,14 +60,15 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
     shingled = staged(windows.dropDuplicates(["window"]).select("window", "length", "size", F.posexplode("shingles").alias("offset", "shingle")))
     wanted = if_small(staged(shingled.select("size", "shingle").distinct()))
 
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), folded_words("text").alias("words"))
-    key = ["doc_id", "text_hash"]
+    key = [F.xxhash64("doc_id", "text").alias("doc")]  # never null, and equal only for repeated rows
+    texts = documents.select(*key, folded_words("text").alias("words"))
+    counted = documents.select("doc_id", *key, F.size(folded_words("text")).cast("bigint").alias("n_words"))
+    key = ["doc"]
     found = None
     for (size,) in shingled.select("size").distinct().collect():  # at most SHINGLE sizes
         runs = texts.select(*key, F.size("words").alias("n_words"), F.posexplode(_shingles("words", size)).alias("place", "shingle"))
         met = runs.join(wanted.where(F.col("size") == size).select("shingle"), "shingle", "left_semi").withColumn("size", F.lit(size))
         found = met if found is None else found.union(met)
-    counted = documents.select(*texts.columns[:1], F.xxhash64("text").alias("text_hash"), F.size(folded_words("text")).cast("bigint").alias("n_words"))
     none = F.array().cast("array<string>")
     if found is None:
         return counted.select("doc_id", "n_words", F.lit(0).cast("bigint").alias("n_hit"), F.lit(0).cast("bigint").alias("n_items"), none.alias("items"))
@@ -105,7 +106,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
         .groupBy(*key)
         .agg(F.sort_array(F.collect_set("item_id")).alias("items"))
     )
-    return counted.join(covered.join(items, key).withColumnsRenamed({k: f"_{k}" for k in key}), F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("text_hash") == F.col("_text_hash")), "left").select(
+    return counted.join(covered.join(items, key), key, "left").select(
         "doc_id",
         "n_words",
         F.coalesce("n_hit", F.lit(0)).cast("bigint").alias("n_hit"),

@@ -21,6 +21,7 @@ from loanbook.llm.words import hashed_rows, mix
 GRAM = 16
 WINDOW = 32
 REACH = 50
+NEIGHBOURS = 6
 _NONE = np.uint64(2**64 - 1)
 
 
@@ -75,7 +76,7 @@ def _with_context(documents: DataFrame) -> DataFrame:
                 short = ((hashes >> np.uint64(48)) | np.uint64(1)).astype(">u2")  # 0 marks the end of the text
                 line = np.concatenate([np.zeros(REACH, ">u2"), short, np.zeros(REACH, ">u2")])
                 start, steps = index[row] + at + REACH, np.arange(REACH)
-                right = np.where((at + 0)[:, None] + steps < np.diff(index)[row][:, None], line[start[:, None] + steps], 0).astype(">u2")
+                right = np.where(at[:, None] + steps < np.diff(index)[row][:, None], line[start[:, None] + steps], 0).astype(">u2")
                 left = np.where(steps < at[:, None], line[start[:, None] - 1 - steps], 0).astype(">u2")
                 pack = lambda x: pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * REACH), len(x), [None, pa.py_buffer(np.ascontiguousarray(x).tobytes())]).cast(pa.binary())
                 yield pa.RecordBatch.from_arrays(
@@ -102,8 +103,14 @@ def _matches(batch: pa.RecordBatch, least: int) -> pa.RecordBatch:
     first = np.flatnonzero(new)
     after = np.append(first[1:], n)[run]
     before = first[run] - 1
+    # Walking on from a neighbour meets documents that share less to the right, but may share more to the left.
+    others = []
+    up, down = before, after
+    for _ in range(NEIGHBOURS):
+        others += [up, down]
+        up, down = np.where(up >= 0, before[up], -1), np.where(down < n, after[np.minimum(down, n - 1)], n)
     rows = []
-    for other in (before, np.where(before >= 0, before[before], -1), after, np.where(after < n, after[np.minimum(after, n - 1)], n)):
+    for other in others:
         mine = np.flatnonzero((other >= 0) & (other < n))
         near = other[mine]
         right, left = (_common(words[side][mine], words[side][near]) for side in ("right", "left"))
@@ -118,8 +125,11 @@ def repeated_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
     Returns doc_id, first_word and end_word (from 0, end excluded) and
     other_doc_id, the smallest document that a part of the span was matched
     with.  Overlapping matches are joined.  Words are runs of non-white-space
-    bytes, A-Z lower-cased.  ``least_words`` is at least 47, the length from
-    which a passage is sure to hold a selected place.  Null, empty and shorter
+    bytes, A-Z lower-cased.  Every shared passage of ``least_words`` + 31 words
+    is found.  A shorter one can be missed where many other documents share
+    just its end, so that they stand between its copies in the sorted order.
+    ``least_words`` is at least 47, the length from which a passage is sure to
+    hold a selected place.  Null, empty and shorter
     texts have no spans, nor do rows with a null doc_id; rows that share a
     doc_id are read as one document and do not match each other; extra columns
     are ignored.
@@ -155,22 +165,22 @@ def repeated_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
             if not batch.num_rows:
                 continue
             if kept is None:
-                yield out(edges=batch.slice(0, 4))
+                yield out(edges=batch.slice(0, NEIGHBOURS))
             else:
                 batch = pa.Table.from_batches([kept, batch]).combine_chunks().to_batches()[0]
             found = _matches(batch, least_words)
             if found.num_rows:
                 yield out(spans=found)
-            kept = batch.slice(max(0, batch.num_rows - 4))
+            kept = batch.slice(max(0, batch.num_rows - NEIGHBOURS))
         if kept is not None:
             yield out(edges=kept)
 
     compared = staged(array.mapInArrow(compare, "doc_id bigint, first bigint, last bigint, other_doc_id bigint, place bigint, right binary, left binary"))
 
     def compare_edges(batches):
-        table = pa.Table.from_batches(list(batches))  # eight rows for each task of the sort
-        if table.num_rows:
-            yield _matches(table.combine_chunks().to_batches()[0], least_words)
+        batches = [batch for batch in batches if batch.num_rows]  # a few rows for each task of the sort
+        if batches:
+            yield _matches(pa.Table.from_batches(batches).combine_chunks().to_batches()[0], least_words)
 
     spans = "doc_id bigint, first bigint, last bigint, other_doc_id bigint"
     edges = compared.where("place is not null").select(*order[2:], "right", "left").coalesce(1).sortWithinPartitions(*order)
