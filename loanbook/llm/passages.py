@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm.storage import staged
+from loanbook.llm.storage import staged, stored
 from loanbook.llm.words import hashed_rows, mix
 
 GRAM = 16
@@ -137,12 +137,12 @@ def repeated_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
     if not GRAM + WINDOW - 1 <= least_words <= 2 * REACH:
         raise ValueError(f"least_words must be from {GRAM + WINDOW - 1} to {2 * REACH}")
     documents = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("bigint"), "text")
-    suffixes = staged(_suffixes(documents))
+    suffixes = stored(_suffixes(documents))
     repeated = staged(suffixes.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run"))
     places = suffixes.join(repeated, "run").groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
     order = ["right", "left", "doc_id", "place"]
     tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    array = staged(_with_context(documents.join(staged(places), "doc_id"))).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    array = stored(_with_context(documents.join(staged(places), "doc_id"))).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
 
     def compare(batches):
         """Matches within a task; its first and last suffixes go on as edges, to meet those of the next task."""
