@@ -15,19 +15,6 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.money import balance, cents, from_cents, paid_or_zero
 
-# A dimension is broadcast only when a bounded row count proves it small.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def small_enough(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension for broadcast when it is proven small, else leave the join to the planner."""
-    return F.broadcast(df) if small_enough(df, max_rows) else df
-
 
 def repayment_totals(repayments: DataFrame) -> DataFrame:
     """One row per loan id in repayments (NULL id included).
@@ -66,7 +53,7 @@ def with_branch(loans: DataFrame, branches: DataFrame, *cols: str) -> DataFrame:
     b = branches.select(
         F.col("branch_id"), *[F.col(c).alias(f"branch_{c}") for c in cols]
     )
-    return loans.join(dimension(b), "branch_id", "left")
+    return loans.join(b, "branch_id", "left")
 
 
 def known_branch(loans: DataFrame, branches: DataFrame, *cols: str) -> DataFrame:
@@ -74,7 +61,7 @@ def known_branch(loans: DataFrame, branches: DataFrame, *cols: str) -> DataFrame
     b = branches.select(
         F.col("branch_id"), *[F.col(c).alias(f"branch_{c}") for c in cols]
     )
-    return loans.join(dimension(b), "branch_id", "inner")
+    return loans.join(b, "branch_id", "inner")
 
 
 def sum_or_zero(col: Column, dtype) -> Column:

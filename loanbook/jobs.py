@@ -1,14 +1,18 @@
 """Runnable jobs: each takes a session and a folder of input tables.
 
 Every job reads the book's tables from ``data_dir`` (``<name>.parquet``) and
-returns a DataFrame.  Jobs that write to a warehouse create a fresh warehouse
-under the session's ``spark.sql.warehouse.dir`` and return what they wrote.
+returns a DataFrame.  Jobs that write return what they wrote.  They take the
+warehouse's location as ``root``, so that later runs replace, extend or resume
+its tables; without it each run creates a warehouse of its own under the
+session's ``spark.sql.warehouse.dir``.
 The reporting date defaults to ``REPORTING_DATE``, the close of the book the
 warehouse reports on; every job accepts another ``as_of``.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,53 +46,83 @@ def _book(spark: SparkSession, data_dir: str) -> Book:
     return Book(spark, data_dir)
 
 
+def published(layer: str, name: str):
+    """Make a job write its result as ``layer.name``, replacing the previous table, and return it as stored.
+
+    The job gains a ``root`` argument, the warehouse to write to; without it
+    each run starts a warehouse of its own.
+    """
+
+    def wrap(job):
+        @functools.wraps(job)
+        def run(spark, data_dir, *args, root=None, **options):
+            wh = Warehouse(spark, root or fresh_location(spark, "warehouse"))
+            wh.create_layers((layer,))
+            wh.replace(job(spark, data_dir, *args, **options), layer, name)
+            return wh.read(layer, name)
+
+        return run
+
+    return wrap
+
+
 def _raw(b: Book) -> dict[str, DataFrame]:
     return {name: b.table(name) for name in RAW_TABLES}
 
 
 # -- core layer ---------------------------------------------------------------
 
+@published("core", "dim_branch")
 def dim_branch(spark, data_dir):
     return core.dim_branch(_book(spark, data_dir).branches)
 
 
+@published("core", "dim_agent")
 def dim_agent(spark, data_dir):
     return core.dim_agent(_book(spark, data_dir).agents)
 
 
+@published("core", "dim_customer")
 def dim_customer(spark, data_dir):
     return core.dim_customer(_book(spark, data_dir).customers)
 
 
+@published("core", "fact_loan")
 def fact_loan(spark, data_dir):
     return core.fact_loan(_book(spark, data_dir).loans)
 
 
+@published("core", "fact_repayment")
 def fact_repayment(spark, data_dir):
     return core.fact_repayment(_book(spark, data_dir).repayments)
 
 
 # -- marts --------------------------------------------------------------------
 
+@published("mart", "loan_portfolio")
 def loan_portfolio(spark, data_dir):
     b = _book(spark, data_dir)
     return marts.loan_portfolio(b.loans, b.customers, b.branches, b.agents)
 
 
+@published("mart", "repayment_performance")
 def repayment_performance(spark, data_dir):
     return marts.repayment_performance(_book(spark, data_dir).repayments)
 
 
+@published("mart", "loan_status")
 def loan_status(spark, data_dir):
     b = _book(spark, data_dir)
     return marts.loan_status(b.loans, b.repayments)
 
 
+@published("mart", "repayment_summary")
 def repayment_summary(spark, data_dir):
     b = _book(spark, data_dir)
     return marts.repayment_summary(b.repayments, b.loans)
 
 
+@published("mart", "portfolio_aging")
 def portfolio_aging(spark, data_dir):
     b = _book(spark, data_dir)
     return marts.portfolio_aging(b.loans, b.repayments, b.branches, b.agents)
@@ -99,11 +133,13 @@ def portfolio_aging_null_current(spark, data_dir):
     return marts.portfolio_aging(b.loans, b.repayments, b.branches, b.agents, null_dpd_as_current=True)
 
 
+@published("mart", "portfolio_overview")
 def portfolio_overview(spark, data_dir):
     b = _book(spark, data_dir)
     return marts.portfolio_overview(b.loans, b.repayments, b.branches)
 
 
+@published("mart", "mart_delinquency")
 def mart_delinquency(spark, data_dir, as_of=REPORTING_DATE):
     b = _book(spark, data_dir)
     return marts.mart_delinquency(b.loans, b.repayments, b.branches, as_of)
@@ -119,6 +155,7 @@ def point_in_time_delinquency(spark, data_dir, as_of=POINT_IN_TIME_DATE):
     return marts.point_in_time_delinquency(b.loans, b.repayments, b.branches, as_of)
 
 
+@published("mart", "executive_overview")
 def executive_overview(spark, data_dir):
     b = _book(spark, data_dir)
     return marts.executive_overview(b.loans, b.repayments, b.branches)
@@ -126,48 +163,56 @@ def executive_overview(spark, data_dir):
 
 # -- reconciliation -----------------------------------------------------------
 
+@published("reconciliation", "loan_balance_check")
 def loan_balance_check(spark, data_dir):
     b = _book(spark, data_dir)
     return recon.loan_balance_check(b.loans, b.repayments)
 
 
+@published("reconciliation", "missing_payments")
 def missing_payments(spark, data_dir):
     b = _book(spark, data_dir)
     return recon.missing_payments(b.loans, b.repayments)
 
 
+@published("reconciliation", "delinquency_check")
 def delinquency_check(spark, data_dir):
     return recon.delinquency_check(_book(spark, data_dir).repayments)
 
 
+@published("reconciliation", "branch_portfolio")
 def branch_portfolio(spark, data_dir):
     b = _book(spark, data_dir)
     return recon.branch_portfolio(b.loans, b.branches)
 
 
+@published("reconciliation", "portfolio_aging")
 def recon_portfolio_aging(spark, data_dir):
     b = _book(spark, data_dir)
     return recon.recon_portfolio_aging(b.loans, b.repayments)
 
 
+@published("reconciliation", "portfolio_risk_summary")
 def portfolio_risk_summary(spark, data_dir):
     b = _book(spark, data_dir)
     return recon.portfolio_risk_summary(recon.recon_portfolio_aging(b.loans, b.repayments))
 
 
+@published("reconciliation", "portfolio_risk_by_region")
 def portfolio_risk_by_region(spark, data_dir):
     b = _book(spark, data_dir)
     return recon.portfolio_risk_by_region(recon.recon_portfolio_aging(b.loans, b.repayments), b.branches)
 
 
+@published("reconciliation", "overpayment_check")
 def overpayment_check(spark, data_dir):
     b = _book(spark, data_dir)
     return recon.overpayment_check(recon.loan_balance_check(b.loans, b.repayments))
 
 
-def _snapshot(spark, data_dir, as_of, mode):
+def _snapshot(spark, data_dir, as_of, mode, root=None):
     b = _book(spark, data_dir)
-    wh = Warehouse(spark, fresh_location(spark, "snapshot"))
+    wh = Warehouse(spark, root or fresh_location(spark, "snapshot"))
     wh.create_layers(("reconciliation",))
     loading.history_table(wh, refresh.SNAPSHOT_TABLE, b.risk_snapshots)
     aging = recon.recon_portfolio_aging(b.loans, b.repayments)
@@ -180,37 +225,37 @@ def _snapshot(spark, data_dir, as_of, mode):
     return wh.read("reconciliation", refresh.SNAPSHOT_TABLE, SNAPSHOT_SCHEMA)
 
 
-def portfolio_risk_snapshot(spark, data_dir, as_of=REPORTING_DATE):
-    return _snapshot(spark, data_dir, as_of, "append")
+def portfolio_risk_snapshot(spark, data_dir, as_of=REPORTING_DATE, root=None):
+    return _snapshot(spark, data_dir, as_of, "append", root)
 
 
-def snapshot_replace_date(spark, data_dir, as_of=REPORTING_DATE):
-    return _snapshot(spark, data_dir, as_of, "replace_date")
+def snapshot_replace_date(spark, data_dir, as_of=REPORTING_DATE, root=None):
+    return _snapshot(spark, data_dir, as_of, "replace_date", root)
 
 
 # -- refresh plans ------------------------------------------------------------
 
-def core_refresh(spark, data_dir):
+def core_refresh(spark, data_dir, root=None):
     b = _book(spark, data_dir)
-    return refresh.core_refresh(spark, _raw(b), fresh_location(spark, "warehouse"))
+    return refresh.core_refresh(spark, _raw(b), root or fresh_location(spark, "warehouse"))
 
 
-def mart_refresh(spark, data_dir, as_of=REPORTING_DATE):
+def mart_refresh(spark, data_dir, as_of=REPORTING_DATE, root=None):
     b = _book(spark, data_dir)
-    return refresh.mart_refresh(spark, _raw(b), fresh_location(spark, "warehouse"), as_of)
+    return refresh.mart_refresh(spark, _raw(b), root or fresh_location(spark, "warehouse"), as_of)
 
 
-def reconciliation_refresh(spark, data_dir, as_of=REPORTING_DATE):
+def reconciliation_refresh(spark, data_dir, as_of=REPORTING_DATE, root=None):
     b = _book(spark, data_dir)
     return refresh.reconciliation_refresh(
-        spark, _raw(b), b.risk_snapshots, fresh_location(spark, "warehouse"), as_of
+        spark, _raw(b), b.risk_snapshots, root or fresh_location(spark, "warehouse"), as_of
     )
 
 
-def warehouse_refresh(spark, data_dir, as_of=REPORTING_DATE):
+def warehouse_refresh(spark, data_dir, as_of=REPORTING_DATE, root=None):
     b = _book(spark, data_dir)
     return refresh.warehouse_refresh(
-        spark, _raw(b), b.risk_snapshots, fresh_location(spark, "warehouse"), as_of
+        spark, _raw(b), b.risk_snapshots, root or fresh_location(spark, "warehouse"), as_of
     )
 
 
@@ -218,14 +263,14 @@ class RefreshStopped(RuntimeError):
     """Raised to stop a refresh part-way."""
 
 
-def refresh_restart(spark, data_dir, as_of=REPORTING_DATE, stop_after_written: int = 12):
+def refresh_restart(spark, data_dir, as_of=REPORTING_DATE, stop_after_written: int = 12, root=None):
     """Stop a refresh while a table is written but not yet published, then run it again.
 
     The second run resumes the first: it keeps the tables the first run
     published, rebuilds the rest and appends the snapshot exactly once.
     """
     b = _book(spark, data_dir)
-    root = fresh_location(spark, "warehouse")
+    root = root or fresh_location(spark, "warehouse")
     written = []
 
     def stop(event, layer, name):
@@ -243,11 +288,11 @@ def refresh_restart(spark, data_dir, as_of=REPORTING_DATE, stop_after_written: i
 
 # -- history ------------------------------------------------------------------
 
-def snapshot_backfill(spark, data_dir):
+def snapshot_backfill(spark, data_dir, root=None):
     b = _book(spark, data_dir)
     dates = history.month_ends(HISTORY_FIRST, HISTORY_LAST)
     rows = history.snapshot_backfill(b.loans, b.repayments, b.branches, dates)
-    wh = Warehouse(spark, fresh_location(spark, "backfill"))
+    wh = Warehouse(spark, root or fresh_location(spark, "backfill"))
     wh.create_layers(("reconciliation",))
     loading.history_table(wh, refresh.SNAPSHOT_TABLE, b.risk_snapshots)
     loading.replace_snapshot_dates(wh, rows, refresh.SNAPSHOT_TABLE, dates, new_build_id("f-"))
@@ -282,6 +327,16 @@ def effective_interest_rate(spark, data_dir):
     return schedule.effective_interest_rate(_book(spark, data_dir).loans)
 
 
+def collection_efficiency(spark, data_dir, as_of=REPORTING_DATE):
+    b = _book(spark, data_dir)
+    return schedule.collection_efficiency(b.loans, b.repayments, as_of)
+
+
+def maturity_ladder(spark, data_dir, as_of=REPORTING_DATE):
+    b = _book(spark, data_dir)
+    return schedule.maturity_ladder(b.loans, b.repayments, as_of)
+
+
 # -- dashboards ---------------------------------------------------------------
 
 def executive_kpis(spark, data_dir):
@@ -384,23 +439,23 @@ def customer_batch_violations(spark, data_dir):
     return batches.customer_batch_violations(b.customer_batch, b.customers)
 
 
-def load_raw_tables(spark, data_dir):
+def load_raw_tables(spark, data_dir, root=None):
     b = _book(spark, data_dir)
-    return loading.load_raw_tables(spark, _raw(b), fresh_location(spark, "warehouse"))
+    return loading.load_raw_tables(spark, _raw(b), root or fresh_location(spark, "warehouse"))
 
 
-def _feed_into(spark, data_dir, table, feed, after_column):
-    wh = Warehouse(spark, fresh_location(spark, "warehouse"))
+def _feed_into(spark, data_dir, table, feed, after_column, root=None):
+    wh = Warehouse(spark, root or fresh_location(spark, "warehouse"))
     loading.adopt_raw(wh, table, f"{data_dir.rstrip('/')}/{table}.parquet")
     return loading.append_feed(spark, wh, _book(spark, data_dir).table(feed), table, after_column)
 
 
-def append_repayment_batch(spark, data_dir):
-    return _feed_into(spark, data_dir, "repayments", "repayment_batch", "repayments_after")
+def append_repayment_batch(spark, data_dir, root=None):
+    return _feed_into(spark, data_dir, "repayments", "repayment_batch", "repayments_after", root)
 
 
-def append_customer_batch(spark, data_dir):
-    return _feed_into(spark, data_dir, "customers", "customer_batch", "customers_after")
+def append_customer_batch(spark, data_dir, root=None):
+    return _feed_into(spark, data_dir, "customers", "customer_batch", "customers_after", root)
 
 
 # -- sketches -----------------------------------------------------------------
@@ -425,22 +480,22 @@ def frequent_loans_approx(spark, data_dir):
 
 # -- models -------------------------------------------------------------------
 
-def par_model_train(spark, data_dir):
+def par_model_train(spark, data_dir, root=None):
     """Train the portfolio-at-risk model, store it, and return its hold-out evaluation."""
     b = _book(spark, data_dir)
     model, evaluation = models.train_par_model(b.loans, b.customers, b.branches, b.repayments)
-    path = fresh_location(spark, "models") + "/par_model"
+    path = (root or fresh_location(spark, "models")) + "/par_model"
     model.write().save(path)
     return evaluation.withColumn("model_path", F.lit(path))
 
 
-def par_model_score(spark, data_dir):
+def par_model_score(spark, data_dir, root=None):
     """Train and store the model, then score every loan with the stored model."""
     from pyspark.ml import PipelineModel
 
     b = _book(spark, data_dir)
     model, _ = models.train_par_model(b.loans, b.customers, b.branches, b.repayments)
-    path = fresh_location(spark, "models") + "/par_model"
+    path = (root or fresh_location(spark, "models")) + "/par_model"
     model.write().save(path)
     return models.score_par(PipelineModel.load(path), b.loans, b.customers, b.branches)
 
@@ -457,32 +512,32 @@ def _feed_path(data_dir: str, name: str) -> str:
     return streams.single_file(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def stream_repayment_performance(spark, data_dir):
+def stream_repayment_performance(spark, data_dir, root=None):
     return streams.stream_repayment_performance(
-        spark, _feed_path(data_dir, "repayments"), fresh_location(spark, "stream")
+        spark, _feed_path(data_dir, "repayments"), root or fresh_location(spark, "stream")
     )
 
 
-def stream_daily_collections(spark, data_dir):
+def stream_daily_collections(spark, data_dir, root=None):
     b = _book(spark, data_dir)
     return streams.stream_daily_collections(
-        spark, _feed_path(data_dir, "repayments"), b.loans, fresh_location(spark, "stream")
+        spark, _feed_path(data_dir, "repayments"), b.loans, root or fresh_location(spark, "stream")
     )
 
 
-def stream_risk_by_region(spark, data_dir):
+def stream_risk_by_region(spark, data_dir, root=None):
     b = _book(spark, data_dir)
     return streams.stream_risk_by_region(
-        spark, _feed_path(data_dir, "repayments"), b.loans, b.branches, fresh_location(spark, "stream")
+        spark, _feed_path(data_dir, "repayments"), b.loans, b.branches, root or fresh_location(spark, "stream")
     )
 
 
-def stream_par_alerts(spark, data_dir):
-    return streams.stream_par_alerts(spark, _feed_path(data_dir, "repayments"), fresh_location(spark, "stream"))
+def stream_par_alerts(spark, data_dir, root=None):
+    return streams.stream_par_alerts(spark, _feed_path(data_dir, "repayments"), root or fresh_location(spark, "stream"))
 
 
-def stream_repayment_ingest(spark, data_dir):
+def stream_repayment_ingest(spark, data_dir, root=None):
     b = _book(spark, data_dir)
     return streams.stream_repayment_ingest(
-        spark, _feed_path(data_dir, "repayment_batch"), b.repayments, fresh_location(spark, "stream")
+        spark, _feed_path(data_dir, "repayment_batch"), b.repayments, root or fresh_location(spark, "stream")
     )

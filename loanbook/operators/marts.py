@@ -2,7 +2,7 @@
 
 Every mart aggregates repayments per loan *before* joining, so the joins are
 one-to-one on ``loan_id`` and no task receives the hot facility's rows as a
-block.  Branches are a bounded dimension and are broadcast behind a row check;
+block.  How the branches are joined is left to the planner;
 customers and agents grow with the book and are left to the planner (AQE may
 still broadcast them at run time from their measured size).
 """
@@ -17,7 +17,6 @@ from pyspark.sql.types import DecimalType
 
 from loanbook.functions.bands import aging_band, par_flag, schedule_band
 from loanbook.functions.measures import (
-    dimension,
     loans_with_totals,
     repayment_totals,
     with_branch,
@@ -44,7 +43,7 @@ def loan_portfolio(
     out = (
         loans.join(seg, "customer_id", "left")
         .join(act, "agent_id", "left")
-        .join(dimension(reg), "branch_id", "left")
+        .join(reg, "branch_id", "left")
     )
     return out.select(
         "loan_id", "customer_id", "agent_id", "branch_id", "region",
@@ -150,7 +149,7 @@ def portfolio_overview(
     t = totals if totals is not None else repayment_totals(repayments)
     b = branches.select(F.col("branch_id").alias("_bid"), F.col("branch_id").alias("dim_branch_id"), "region")
     base = loans_with_totals(loans, t)
-    joined = base.join(dimension(b), base["branch_id"] == F.col("_bid"), "left")
+    joined = base.join(b, base["branch_id"] == F.col("_bid"), "left")
     return joined.select(
         "loan_id", "loan_amount", "interest_rate", "expected_total_payment", "term_weeks",
         F.col("dim_branch_id").alias("branch_id"),

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.bands import PAR_DAYS
-from loanbook.functions.measures import dimension, repayment_totals
+from loanbook.functions.measures import repayment_totals
 from loanbook.operators.history import bands_at_dates, roll_rate_matrix
 
 CATEGORICAL = ["region", "gender", "risk_segment", "term_bucket"]
@@ -40,7 +40,7 @@ def par_features(loans: DataFrame, customers: DataFrame, branches: DataFrame) ->
     """One row per loan with the disbursement-time features (text as stored, NULLs kept)."""
     cust = customers.select("customer_id", "age", "gender", "risk_segment")
     reg = branches.select("branch_id", "region")
-    base = loans.join(cust, "customer_id", "left").join(dimension(reg), "branch_id", "left")
+    base = loans.join(cust, "customer_id", "left").join(reg, "branch_id", "left")
     return base.select(
         "loan_id",
         _text("region").alias("region"),

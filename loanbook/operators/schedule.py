@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from loanbook.functions.money import MONEY, exact_quotient
+from loanbook.functions.money import MONEY, cents, exact_quotient, from_cents
 from loanbook.operators.marts import as_date
 
 # Loans are numbered in blocks of this many consecutive ids when assigning
@@ -22,6 +22,65 @@ from loanbook.operators.marts import as_date
 NUMBERING_BLOCKS = 4096
 
 
+def collection_efficiency(loans: DataFrame, repayments: DataFrame, as_of) -> DataFrame:
+    """Collected against due per lending branch and calendar month, up to ``as_of``.
+
+    Collections count if their loan is known, with or without a schedule.
+    They are summed per loan and month before they meet the loans, so a loan
+    with very many postings joins as a few rows.
+    """
+    day = F.lit(as_date(as_of))
+    month = F.trunc("payment_date", "month").alias("month_start")
+    branch = loans.select("loan_id", "branch_id")
+    due = (
+        repayment_schedule(loans, as_of)
+        .groupBy("loan_id", month)
+        .agg(F.count(F.lit(1)).alias("n"), F.sum(cents(F.col("amount_due"))).alias("due"))
+        .withColumn("paid", F.lit(None).cast("bigint"))
+    )
+    paid = (
+        repayments.where(F.col("payment_date") <= day)
+        .groupBy("loan_id", month)
+        .agg(F.sum(cents(F.col("amount_paid"))).alias("paid"))
+        .select("loan_id", "month_start", F.lit(0).cast("bigint").alias("n"), F.lit(None).cast("bigint").alias("due"), "paid")
+    )
+    total = lambda name: from_cents(F.coalesce(F.sum(name), F.lit(0)))
+    summed = due.unionByName(paid).join(branch, "loan_id").groupBy("branch_id", "month_start")
+    return summed.agg(
+        F.sum("n").alias("instalments_due"), total("due").alias("amount_due"), total("paid").alias("amount_collected")
+    ).withColumn(
+        "efficiency", F.when(F.col("amount_due") != 0, F.col("amount_collected").cast("double") / F.col("amount_due").cast("double"))
+    )
+
+
+def maturity_ladder(loans: DataFrame, repayments: DataFrame, as_of) -> DataFrame:
+    """Unpaid parts of all instalments, overdue and upcoming, per lending branch and month they fall due.
+
+    Payments up to ``as_of`` settle a loan's instalments in week order, so what
+    is unpaid follows from the loan's paid total alone.
+    """
+    day = F.lit(as_date(as_of))
+    paid = (
+        repayments.where(F.col("payment_date") <= day).groupBy("loan_id").agg(F.sum(cents(F.col("amount_paid"))).alias("paid"))
+    )
+    instalment = cents(F.round(exact_quotient(F.col("expected_total_payment"), F.col("term_weeks")), 2).cast(MONEY))
+    priced = loans.where("disbursement_date is not null and term_weeks >= 1").withColumn("instalment", instalment)
+    owed = (
+        priced.where("instalment > 0")
+        .join(paid, "loan_id", "left")
+        .select("branch_id", "disbursement_date", "instalment", F.coalesce("paid", F.lit(0)).alias("paid"), F.explode(F.expr("sequence(0, term_weeks - 1)")).alias("week"))
+        .withColumn("due_date", F.date_add("disbursement_date", F.col("week") * 7))
+        .withColumn("unpaid", F.least("instalment", (F.col("week") + 1) * F.col("instalment") - F.col("paid")))
+        .where("unpaid > 0")
+    )
+    part = lambda when: from_cents(F.sum(F.when(when, F.col("unpaid")).otherwise(0)))
+    return owed.groupBy("branch_id", F.trunc("due_date", "month").alias("month_start")).agg(
+        F.count(F.lit(1)).alias("unpaid_instalments"),
+        part(F.col("due_date") <= day).alias("overdue_amount"),
+        part(F.col("due_date") > day).alias("upcoming_amount"),
+    )
+
+
 def price_loans(loans: DataFrame) -> DataFrame:
     """Expected total = principal x (1 + flat rate), rounded half away from zero to the cent."""
     price = F.round(F.col("loan_amount") * (F.lit(1) + F.col("interest_rate")), 2).cast(MONEY)

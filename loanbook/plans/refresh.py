@@ -42,7 +42,9 @@ Event = Callable[[str, str, str], None]
 
 
 def _publish(wh: Warehouse, layer: str, name: str, build: Callable[[], DataFrame], run: str, on_event):
-    if not wh.done_in_run(layer, name, run):
+    if wh.done_in_run(layer, name, run):
+        wh.register(layer, name)  # the earlier attempt may have stopped before this
+    else:
         wh.replace(build(), layer, name, build=run, on_event=on_event)
 
 
@@ -147,8 +149,9 @@ def core_refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> D
     wh.create_layers(("core",))
     run, _ = wh.open_run("core_refresh", "all")
     refresh_core(spark, wh, raw, run)
+    counts = _counts(spark, wh, [("core", n) for n in CORE_TABLES], with_layer=False)
     wh.finish_run("core_refresh", "all", run)
-    return _counts(spark, wh, [("core", n) for n in CORE_TABLES], with_layer=False)
+    return counts
 
 
 def mart_refresh(spark: SparkSession, core_tables: dict[str, DataFrame], root: str, as_of) -> DataFrame:
@@ -159,8 +162,9 @@ def mart_refresh(spark: SparkSession, core_tables: dict[str, DataFrame], root: s
     run, _ = wh.open_run("mart_refresh", key)
     totals = _shared_totals(spark, core_tables["repayments"])
     refresh_marts(wh, core_tables, as_of, run, totals)
+    counts = _counts(spark, wh, [("mart", n) for n in MART_TABLES], with_layer=False)
     wh.finish_run("mart_refresh", key, run)
-    return _counts(spark, wh, [("mart", n) for n in MART_TABLES], with_layer=False)
+    return counts
 
 
 def reconciliation_refresh(
@@ -178,9 +182,10 @@ def reconciliation_refresh(
     run, _ = wh.open_run("reconciliation_refresh", key)
     totals = _shared_totals(spark, core_tables["repayments"])
     refresh_reconciliation(wh, core_tables, history, as_of, run, totals, snapshot_mode)
-    wh.finish_run("reconciliation_refresh", key, run)
     names = [("reconciliation", n) for n in RECON_TABLES] + [("reconciliation", SNAPSHOT_TABLE)]
-    return _counts(spark, wh, names, with_layer=False)
+    counts = _counts(spark, wh, names, with_layer=False)
+    wh.finish_run("reconciliation_refresh", key, run)
+    return counts
 
 
 def warehouse_refresh(
@@ -206,11 +211,12 @@ def warehouse_refresh(
     totals = _shared_totals(spark, c["repayments"])
     refresh_marts(wh, c, as_of, run, totals, on_event)
     refresh_reconciliation(wh, c, history, as_of, run, totals, snapshot_mode, on_event)
-    wh.finish_run("warehouse_refresh", key, run)
     names = (
         [("core", n) for n in CORE_TABLES]
         + [("mart", n) for n in MART_TABLES]
         + [("reconciliation", n) for n in RECON_TABLES]
         + [("reconciliation", SNAPSHOT_TABLE)]
     )
-    return _counts(spark, wh, names, with_layer=True)
+    counts = _counts(spark, wh, names, with_layer=True)
+    wh.finish_run("warehouse_refresh", key, run)
+    return counts

@@ -165,7 +165,8 @@ class Warehouse:
         writer.parquet(path)
         return path
 
-    def _register(self, layer: str, name: str) -> None:
+    def register(self, layer: str, name: str) -> None:
+        """Point the catalog table at the current build, if one build holds the whole table."""
         live = self.live_builds(layer, name)
         if len(live) == 1 and not live[0][1]:
             location = f"{self.table_path(layer, name)}/{live[0][0]}"
@@ -182,7 +183,7 @@ class Warehouse:
         if on_event:
             on_event("written", layer, name)
         self._commit(layer, name, {"op": "replace", "build": attempt, "run": build, "at": time.time()})
-        self._register(layer, name)
+        self.register(layer, name)
         if on_event:
             on_event("committed", layer, name)
         return attempt
