@@ -4,8 +4,14 @@ Only suffixes at content-selected places are kept: a place is a minimiser if
 its run of ``GRAM`` words has the least hash in some window of ``WINDOW``
 places.  Equal passages select equal places, and every passage of at least
 ``GRAM + WINDOW - 1`` words has one.  Suffixes whose first run occurs only once
-are dropped.  The rest are sorted over all executors by the words that follow,
-neighbours are compared, and their match is extended to the left and right.
+are dropped.  The rest are dealt out by that run and sorted by the words that
+follow; neighbours are compared, and their match is extended to the left and
+right.
+
+Where a run begins more suffixes than are compared with each other, two of
+them may share more to the left than their neighbours do.  There a suffix is
+kept at every word from which a passage could hold the run, so that equal
+passages begin at kept suffixes and meet as equals.
 """
 
 from __future__ import annotations
@@ -20,7 +26,6 @@ from loanbook.llm.words import hashed_rows, mix
 
 GRAM = 16
 WINDOW = 32
-REACH = 50
 NEIGHBOURS = 6
 _NONE = np.uint64(2**64 - 1)
 
@@ -34,13 +39,23 @@ def _sliding(values: np.ndarray, width: int, pick, fill: np.uint64) -> np.ndarra
     return values
 
 
+def _runs(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each place on; without meaning where fewer are left."""
+    ahead = lambda values, n: np.append(values[n:], np.zeros(min(n, len(values)), np.uint64))
+    whole, done, part, width = np.zeros(len(hashes), np.uint64), 0, hashes, 1
+    while done < size:
+        if size & width:
+            whole = mix(whole * np.uint64(3) + ahead(part, done))
+            done += width
+        part = mix(part * np.uint64(3) + ahead(part, width))
+        width *= 2
+    return whole
+
+
 def minimisers(hashes: np.ndarray, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Places (into ``hashes``) of the suffixes to keep, and the hash of the run of words at each."""
-    runs = hashes
-    for step in (1, 2, 4, 8):  # runs of 2, 4, 8 and GRAM words
-        runs = mix(runs * np.uint64(3) + np.append(runs[step:], np.zeros(min(step, len(runs)), np.uint64)))
     ends = np.repeat(index[1:], np.diff(index))
-    runs = np.where(np.arange(len(runs)) + GRAM <= ends, runs, _NONE)
+    runs = np.where(np.arange(len(hashes)) + GRAM <= ends, _runs(hashes, GRAM), _NONE)
     least = _sliding(runs, WINDOW, np.minimum, _NONE)
     highest = _sliding(np.append(np.zeros(WINDOW - 1, np.uint64), least), WINDOW, np.maximum, np.uint64(0))[: len(runs)]
     kept = np.flatnonzero((highest == runs) & (runs != _NONE))
@@ -61,30 +76,48 @@ def _suffixes(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(select, "doc_id bigint, place bigint, run bigint")
 
 
-def _with_context(documents: DataFrame) -> DataFrame:
-    """For each of a document's ``places``: up to REACH words from it on and, backwards, before it, two bytes a word."""
+def _array(documents: DataFrame, least: int) -> DataFrame:
+    """The suffixes to sort: at a document's places in ``few``, and at every start of a passage around those in ``many``.
+
+    ``run`` is a hash of the first GRAM words and ``right`` and ``left`` are
+    the words from the place on and, backwards, before it, four bytes each.
+    For the starts, ``run`` covers all ``least`` words; the others are null.
+    """
+    before = least - GRAM
 
     def read(batches):
         for batch in batches:
             for low, high, hashes, index in hashed_rows(batch.column("text")):
-                places = batch.column("places").slice(low, high - low)
-                count = np.diff(places.offsets.to_numpy())
-                row = np.repeat(np.arange(high - low), count)
-                at = places.flatten().to_numpy()
-                known = at < np.diff(index)[row]
-                row, at = row[known], at[known]
-                short = ((hashes >> np.uint64(48)) | np.uint64(1)).astype(">u2")  # 0 marks the end of the text
-                line = np.concatenate([np.zeros(REACH, ">u2"), short, np.zeros(REACH, ">u2")])
-                start, steps = index[row] + at + REACH, np.arange(REACH)
-                right = np.where(at[:, None] + steps < np.diff(index)[row][:, None], line[start[:, None] + steps], 0).astype(">u2")
-                left = np.where(steps < at[:, None], line[start[:, None] - 1 - steps], 0).astype(">u2")
-                pack = lambda x: pa.FixedSizeBinaryArray.from_buffers(pa.binary(2 * REACH), len(x), [None, pa.py_buffer(np.ascontiguousarray(x).tobytes())]).cast(pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(low, high - low).take(pa.array(row)), pa.array(at), pack(right), pack(left)],
-                    names=["doc_id", "place", "right", "left"],
-                )
-
-    return documents.select("doc_id", "text", "places").mapInArrow(read, "doc_id bigint, place bigint, right binary, left binary")
+                doc, sizes = batch.column("doc_id").slice(low, high - low), np.diff(index)
+
+                def places(name):
+                    lists = batch.column(name).slice(low, high - low)
+                    row, at = np.repeat(np.arange(high - low), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()
+                    known = at + GRAM <= sizes[row]
+                    return row[known], at[known]
+
+                row, at = places("few")
+                short = ((hashes >> np.uint64(32)) | np.uint64(1)).astype(">u4")  # 0 marks the end of the text
+                line = np.concatenate([np.zeros(before, ">u4"), short, np.zeros(least, ">u4")])
+                start, ahead, back = (index[row] + at + before)[:, None], np.arange(least), np.arange(before)
+                right = np.where(at[:, None] + ahead < sizes[row][:, None], line[start + ahead], 0).astype(">u4")
+                left = np.where(back < at[:, None], line[start - 1 - back], 0).astype(">u4")
+                pack = lambda x: pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * x.shape[1]), len(x), [None, pa.py_buffer(x.tobytes())]).cast(pa.binary())
+                runs = _runs(hashes, GRAM)[index[row] + at].view(np.int64)
+                yield pa.RecordBatch.from_arrays([doc.take(pa.array(row)), pa.array(at), pa.array(runs), pack(right), pack(left)], names=names)
+
+                row, at = places("many")
+                first, last = index[row] + np.maximum(at - before, 0), np.minimum(index[row] + at, index[row + 1] - least)
+                real = first <= last
+                marks = np.bincount(first[real], minlength=len(hashes) + 1) - np.bincount(last[real] + 1, minlength=len(hashes) + 1)
+                starts = np.flatnonzero(np.cumsum(marks) > 0)
+                row = np.searchsorted(index, starts, side="right") - 1
+                none = pa.nulls(len(starts), pa.binary())
+                runs = _runs(hashes, least)[starts].view(np.int64)
+                yield pa.RecordBatch.from_arrays([doc.take(pa.array(row)), pa.array(starts - index[row]), pa.array(runs), none, none], names=names)
+
+    names = ["doc_id", "place", "run", "right", "left"]
+    return documents.select("doc_id", "text", "few", "many").mapInArrow(read, "doc_id bigint, place bigint, run bigint, right binary, left binary")
 
 
 def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -96,27 +129,16 @@ def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _matches(batch: pa.RecordBatch, least: int) -> pa.RecordBatch:
     """Spans of sorted suffixes that agree with a neighbour of another document on at least ``least`` words."""
     n = batch.num_rows
-    doc, place = batch.column("doc_id").to_numpy(), batch.column("place").to_numpy()
-    words = {side: np.frombuffer(b"".join(batch.column(side).to_pylist()), ">u2").reshape(n, REACH) for side in ("right", "left")}
-    new = np.append(True, doc[1:] != doc[:-1])
-    run = np.cumsum(new) - 1
-    first = np.flatnonzero(new)
-    after = np.append(first[1:], n)[run]
-    before = first[run] - 1
-    # Walking on from a neighbour meets documents that share less to the right, but may share more to the left.
-    others = []
-    up, down = before, after
-    for _ in range(NEIGHBOURS):
-        others += [up, down]
-        up, down = np.where(up >= 0, before[up], -1), np.where(down < n, after[np.minimum(down, n - 1)], n)
-    rows = []
-    for other in others:
-        mine = np.flatnonzero((other >= 0) & (other < n))
-        near = other[mine]
+    doc, place, run = (batch.column(name).to_numpy() for name in ("doc_id", "place", "run"))
+    words = {side: np.frombuffer(b"".join(batch.column(side).to_pylist()), ">u4").reshape(n, -1) for side in ("right", "left")}
+    rows = [np.zeros((4, 0), np.int64)]
+    for step in range(1, min(NEIGHBOURS + 1, n)):
+        mine = np.flatnonzero((run[step:] == run[:-step]) & (doc[step:] != doc[:-step]))
+        near = mine + step
         right, left = (_common(words[side][mine], words[side][near]) for side in ("right", "left"))
-        long = (right + left >= least) & (doc[mine] != doc[near])
-        rows.append(np.stack([doc[mine], place[mine] - left, place[mine] + right, doc[near]])[:, long])
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in np.hstack(rows)], names=["doc_id", "first", "last", "other_doc_id"])
+        for a, b in ((mine, near), (near, mine)):
+            rows.append(np.stack([doc[a], place[a] - left, place[a] + right, doc[b]])[:, right + left >= least])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in np.hstack(rows)], names=["doc_id", "first", "last", "other"])
 
 
 def repeated_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
@@ -125,70 +147,42 @@ def repeated_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
     Returns doc_id, first_word and end_word (from 0, end excluded) and
     other_doc_id, the smallest document that a part of the span was matched
     with.  Overlapping matches are joined.  Words are runs of non-white-space
-    bytes, A-Z lower-cased.  Every shared passage of ``least_words`` + 31 words
-    is found.  A shorter one can be missed where many other documents share
-    just its end, so that they stand between its copies in the sorted order.
-    ``least_words`` is at least 47, the length from which a passage is sure to
-    hold a selected place.  Null, empty and shorter
-    texts have no spans, nor do rows with a null doc_id; rows that share a
-    doc_id are read as one document and do not match each other; extra columns
-    are ignored.
+    bytes, A-Z lower-cased.  Every shared passage of ``least_words`` is found;
+    that is at least 47, the length from which a passage is sure to hold a
+    selected place.  Null, empty and shorter texts have no spans, nor do rows
+    with a null doc_id; rows that share a doc_id are read as one document and
+    do not match each other; extra columns are ignored.
     """
-    if not GRAM + WINDOW - 1 <= least_words <= 2 * REACH:
-        raise ValueError(f"least_words must be from {GRAM + WINDOW - 1} to {2 * REACH}")
+    if least_words < GRAM + WINDOW - 1:
+        raise ValueError(f"least_words must be {GRAM + WINDOW - 1} or more")
     documents = documents.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("bigint"), "text")
     suffixes = stored(_suffixes(documents))
-    repeated = staged(suffixes.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run"))
-    places = suffixes.join(repeated, "run").groupBy("doc_id").agg(F.sort_array(F.collect_set("place")).alias("places"))
-    order = ["right", "left", "doc_id", "place"]
-    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    array = stored(_with_context(documents.join(staged(places), "doc_id"))).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    # Up to NEIGHBOURS + 1 suffixes with the same first run are all compared with each other.
+    repeated = suffixes.groupBy("run").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("run", (F.col("n") > NEIGHBOURS + 1).alias("crowded"))
+    those = lambda crowded: F.collect_set(F.when(F.col("crowded") == crowded, F.col("place")))
+    places = suffixes.join(staged(repeated), "run").groupBy("doc_id").agg(those(False).alias("few"), those(True).alias("many"))
+    array = stored(_array(documents.join(staged(places), "doc_id"), least_words))
 
     def compare(batches):
-        """Matches within a task; its first and last suffixes go on as edges, to meet those of the next task."""
         kept = None
-        empty = lambda n, kind: pa.nulls(n, kind)
-        edge = ["doc_id", "place", "right", "left"]
-
-        def out(spans=None, edges=None):
-            n, m = (len(x) if x is not None else 0 for x in (spans, edges))
-            part = spans if spans is not None else edges
-            return pa.RecordBatch.from_arrays(
-                [part.column("doc_id")]
-                + [spans.column(c) if n else empty(m, pa.int64()) for c in ("first", "last", "other_doc_id")]
-                + [edges.column(c) if m else empty(n, k) for c, k in (("place", pa.int64()), ("right", pa.binary()), ("left", pa.binary()))],
-                names=["doc_id", "first", "last", "other_doc_id", "place", "right", "left"],
-            )
-
         for batch in batches:
-            batch = batch.select(edge)
-            if not batch.num_rows:
-                continue
-            if kept is None:
-                yield out(edges=batch.slice(0, NEIGHBOURS))
-            else:
+            if kept is not None:
                 batch = pa.Table.from_batches([kept, batch]).combine_chunks().to_batches()[0]
-            found = _matches(batch, least_words)
-            if found.num_rows:
-                yield out(spans=found)
-            kept = batch.slice(max(0, batch.num_rows - NEIGHBOURS))
-        if kept is not None:
-            yield out(edges=kept)
-
-    compared = staged(array.mapInArrow(compare, "doc_id bigint, first bigint, last bigint, other_doc_id bigint, place bigint, right binary, left binary"))
-
-    def compare_edges(batches):
-        batches = [batch for batch in batches if batch.num_rows]  # a few rows for each task of the sort
-        if batches:
-            yield _matches(pa.Table.from_batches(batches).combine_chunks().to_batches()[0], least_words)
-
-    spans = "doc_id bigint, first bigint, last bigint, other_doc_id bigint"
-    edges = compared.where("place is not null").select(*order[2:], "right", "left").coalesce(1).sortWithinPartitions(*order)
-    found = compared.where("place is null").select("doc_id", "first", "last", "other_doc_id").union(edges.mapInArrow(compare_edges, spans))
+            if batch.num_rows:
+                yield _matches(batch, least_words)
+                kept = batch.slice(max(0, batch.num_rows - NEIGHBOURS))
+
+    spans = "doc_id bigint, first bigint, last bigint, other bigint"
+    near = array.where("right is not null").repartition("run").sortWithinPartitions("run", "right", "doc_id", "place").mapInArrow(compare, spans)
+    starts = array.where("right is null").select("run", "doc_id", "place")
+    shared = starts.groupBy("run").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
+    equal = starts.join(shared, "run").select(
+        "doc_id", F.col("place").alias("first"), (F.col("place") + least_words).alias("last"), F.when(F.col("doc_id") == F.col("least"), F.col("most")).otherwise(F.col("least")).alias("other")
+    )
     by_start = Window.partitionBy("doc_id").orderBy("first", "last")
     reached = F.max("last").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        found.groupBy("doc_id", "first", "last").agg(F.min("other_doc_id").alias("other"))
+        near.union(equal)
         .withColumn("opens", F.coalesce(F.col("first") > reached, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("opens").over(by_start))
         .groupBy("doc_id", "span")

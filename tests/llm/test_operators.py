@@ -104,34 +104,21 @@ def test_contamination_marks_every_word_inside_a_window(spark, documents, texts)
         assert found[i] == (len(words), len(hit), sorted(held)), text
 
 
-def sharing(texts, size):
-    """Documents with a run of ``size`` words that another document holds too, by brute force."""
-    where = defaultdict(set)
-    for i, text in enumerate(texts):
-        words = white_space_words(text)
-        for start in range(len(words) - size + 1):
-            where[tuple(words[start : start + size])].add(i)
-    return {i for docs in where.values() if len(docs) > 1 for i in docs}
-
-
 @pytest.fixture(scope="module")
 def passages(documents):
     return repeated_passages(documents).collect()
 
 
-@pytest.mark.xfail(reason="a passage of 50 to 80 words can be missed among many documents that share only its end", strict=True)
-def test_repeated_passages_are_all_that_stand_in_two_documents(passages, texts):
-    assert {r.doc_id for r in passages} == sharing(texts, 50)
-
-
-def test_long_repeated_passages_are_all_found_and_none_is_made_up(passages, texts):
-    assert sharing(texts, 81) <= {r.doc_id for r in passages} <= sharing(texts, 50)
-    assert {i for i, text in enumerate(texts) if PASSAGE in (text or "")} <= {r.doc_id for r in passages}
-    for row in passages:
-        span = " ".join(white_space_words(texts[row.doc_id])[row.first_word : row.end_word])
-        assert row.end_word - row.first_word >= 50
-        if PASSAGE in texts[row.doc_id]:
-            assert PASSAGE in span and len(span) < len(PASSAGE) + 20
+def test_repeated_passages_are_exactly_the_words_that_stand_in_two_documents(passages, texts):
+    where = defaultdict(set)
+    for i, text in enumerate(texts):
+        words = white_space_words(text)
+        for start in range(len(words) - 49):
+            where[tuple(words[start : start + 50])].add((i, start))
+    shared = [places for places in where.values() if len({i for i, _ in places}) > 1]
+    expected = {(i, word) for places in shared for i, start in places for word in range(start, start + 50)}
+    assert {(r.doc_id, word) for r in passages for word in range(r.first_word, r.end_word)} == expected
+    assert all(r.other_doc_id != r.doc_id for r in passages)
 
 
 def test_packing_is_an_exact_round_trip_close_to_the_bound(documents, texts):
