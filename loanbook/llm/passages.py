@@ -176,9 +176,9 @@ def repeated_passages(documents: DataFrame, least_words: int = 50) -> DataFrame:
     near = array.where("right is not null").repartition("run").sortWithinPartitions("run", "right", "doc_id", "place").mapInArrow(compare, spans)
     starts = array.where("right is null").select("run", "doc_id", "place")
     shared = starts.groupBy("run").agg(F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most")
-    equal = starts.join(shared, "run").select(
-        "doc_id", F.col("place").alias("first"), (F.col("place") + least_words).alias("last"), F.when(F.col("doc_id") == F.col("least"), F.col("most")).otherwise(F.col("least")).alias("other")
-    )
+    other = F.when(F.col("doc_id") == F.col("least"), F.col("most")).otherwise(F.col("least"))
+    # Stored first, so that Spark can split the join where one start is very frequent.
+    equal = starts.join(stored(shared), "run").select("doc_id", F.col("place").alias("first"), (F.col("place") + least_words).alias("last"), other.alias("other"))
     by_start = Window.partitionBy("doc_id").orderBy("first", "last")
     reached = F.max("last").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
     return (
