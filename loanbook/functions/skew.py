@@ -6,7 +6,8 @@ the large side (a control that lists rows, say), the keys holding at least
 ``1 / min_share`` of them, so that list is broadcast with a proven bound.
 Rows of those keys get a salt in ``0..fanout-1`` and the small side's matching
 rows are replicated once per salt, so each hot key spreads over ``fanout``
-tasks.  All other keys join as usual with salt 0.
+tasks.  Rows without a key match nothing and are spread likewise.  All other
+keys join as usual with salt 0.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def salted_join(
         large.join(hot, key, "left")
         .withColumn(
             "_salt",
-            F.when(F.col("_hot"), F.pmod(F.xxhash64(*large.columns), F.lit(fanout))).otherwise(F.lit(0)),
+            F.when(F.col("_hot") | F.col(key).isNull(), F.pmod(F.xxhash64(*large.columns), F.lit(fanout))).otherwise(F.lit(0)),
         )
         .drop("_hot")
     )
