@@ -18,9 +18,9 @@ from loanbook.llm.storage import if_small, staged
 
 LABELLED_ROWS = 5_000
 
-# Runs of at least 16 key characters with a digit among them.
-CANDIDATE = r"(?=[A-Za-z+/_=-]{0,64}[0-9])[A-Za-z0-9+/_=-]{16,}"
-CREDENTIAL = r"(token|secret|passwd|password|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
+# Runs of at least 16 key characters with a digit among them; "=" only pads the end, elsewhere it parts a name from its value.
+CANDIDATE = r"(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
+CREDENTIAL = r"(token|secret.?key|secret|passwd|password|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
 ASSIGNED = r"(?i)" + CREDENTIAL + r"[^A-Za-z0-9]{0,16}$"
 COMMON_WORDS = (
     "access account admin backup build cache client code common config content data date default demo dummy example "

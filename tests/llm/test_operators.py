@@ -210,6 +210,18 @@ def test_secrets_are_told_from_numbers_and_redacted(spark):
     assert texts[1] == 'before api_key = "[secret]" after' and texts[0] == rows[0][1] and texts[60] is None
 
 
+def test_secrets_are_parted_from_the_names_they_are_assigned_to(spark):
+    rng = random.Random(5)
+    key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))  # made up for this test
+    forms = ("export API_KEY={}", "see https://a.example/x?token={}&page=2", "SECRET_KEY={}==", "commit {} merged")
+    keys = [key() for _ in range(80)]
+    table = spark.createDataFrame([(i, forms[i % 4].format(k)) for i, k in enumerate(keys)], "doc_id bigint, text string")
+    found = find_secrets(table)
+    assert {(r.doc_id, r.value, r.is_secret) for r in found.collect()} == {(i, k + "==" * (i % 4 == 2), i % 4 < 3) for i, k in enumerate(keys)}
+    texts = {r.doc_id: r.text for r in redact(table, found).collect()}
+    assert [texts[i] for i in range(3)] == ["export API_KEY=[secret]", "see https://a.example/x?token=[secret]&page=2", "SECRET_KEY=[secret]"]
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(documents, texts):
     rows = balanced_shards(documents, shards=4).collect()
     slots, sizes = defaultdict(list), Counter()
