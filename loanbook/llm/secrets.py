@@ -18,10 +18,21 @@ from loanbook.llm.storage import if_small, staged
 
 LABELLED_ROWS = 5_000
 
-# Runs of at least 16 key characters with a digit among them; "=" only pads the end, elsewhere it parts a name from its value.
-CANDIDATE = r"(?=[A-Za-z+/_-]{0,64}[0-9])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?"
 CREDENTIAL = r"(token|secret.?key|secret|passwd|password|pwd|api.?key|access.?key|private.?key|credential|auth|bearer)"
 ASSIGNED = r"(?i)" + CREDENTIAL + r"[^A-Za-z0-9]{0,16}$"
+_NAMED = rf"(?<=(?i:{CREDENTIAL})[^A-Za-z0-9]{{0,16}})"
+# What may be a secret: after a credential's name a quoted text or any word of 6 characters and more; elsewhere a whole
+# run of 16 key characters and more with a digit among them, where "=" only pads the end.
+CANDIDATE = "|".join(
+    (
+        rf"""(?<=[=:]\s{{0,4}}")(?=[^"\r\n]{{6}}){_NAMED}[^"\r\n]++(?=")""",
+        rf"""(?<=[=:]\s{{0,4}}')(?=[^'\r\n]{{6}}){_NAMED}[^'\r\n]++(?=')""",
+        rf"""(?<=[\s=:"'`(>])(?=[^\s"'`<>&,;=:(][^\s"'`<>&,;]{{5}}){_NAMED}[^\s"'`<>&,;]++""",
+        r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/_=-]))?",
+    )
+)
+# Calls, look-ups and placeholders, which stand where a secret would.
+CODE = r"^([A-Za-z_][A-Za-z0-9_]*([.][A-Za-z_][A-Za-z0-9_]*)*[(\[]|[A-Za-z_]+([.][A-Za-z_]+)+$|[$%]?[{(]|\[)"
 COMMON_WORDS = (
     "access account admin backup build cache client code common config content data date default demo dummy example "
     "field file fixture group image index item json language license local main message model module name number order "
@@ -34,20 +45,21 @@ TEST_PATH = r"(?i)(test|spec|example|sample|fixture|demo|docs?)([/_.-]|$)"
 def candidates(documents: DataFrame) -> DataFrame:
     """Every candidate of every text, with the words around it: doc_id, value, before, after and source."""
     source = F.col("source").cast("string") if "source" in documents.columns else F.lit("")
-    words = documents.where(F.col("text").rlike(CANDIDATE)).select("doc_id", source.alias("source"), F.split("text", r"\s+").alias("words"))
-    around = f"""transform(filter(sequence(0, size(words) - 1), i -> words[i] rlike '{CANDIDATE}'), i -> struct(
-        concat_ws(' ', get(words, i - 4), get(words, i - 3), get(words, i - 2), get(words, i - 1)) as before,
-        words[i] as word, get(words, i + 1) as after))"""
-    return (
-        words.select("doc_id", "source", F.explode(F.expr(around)).alias("at"))
-        .select("doc_id", "source", "at.*", F.explode(F.regexp_extract_all("at.word", F.lit(CANDIDATE), F.lit(0))).alias("value"))
-        .select(
-            "doc_id",
-            "source",
-            "value",
-            F.concat_ws(" ", "before", F.expr("substring_index(word, value, 1)")).alias("before"),
-            F.coalesce("after", F.lit("")).alias("after"),
-        )
+    pattern = F.lit(CANDIDATE)
+    found = documents.where(F.col("text").rlike(CANDIDATE)).select(
+        "doc_id", source.alias("source"), F.regexp_extract_all("text", pattern, F.lit(0)).alias("values"), F.split("text", CANDIDATE, -1).alias("gaps")
+    )
+    # Up to 200 characters on either side, of which four words before and one after are kept.
+    around = """transform(values, (value, i) -> struct(
+        value,
+        right(concat(coalesce(get(gaps, i - 1), ''), coalesce(get(values, i - 1), ''), gaps[i]), 200) as before,
+        left(concat(gaps[i + 1], coalesce(get(values, i + 1), '')), 200) as after))"""
+    return found.select("doc_id", "source", F.explode(F.expr(around)).alias("at")).select(
+        "doc_id",
+        "source",
+        "at.value",
+        F.substring_index(F.regexp_replace("at.before", r"\s+", " "), " ", -5).alias("before"),
+        F.coalesce(F.get(F.split("at.after", r"\s+"), F.lit(1)), F.lit("")).alias("after"),
     )
 
 
@@ -67,15 +79,21 @@ def _features() -> dict[str, Column]:
         "covered": 1 - uncovered / length,
         "test_path": flag(F.col("source").rlike(TEST_PATH)),
         "credential_before": flag(F.col("before").rlike("(?i)" + CREDENTIAL)),
+        "named": flag(F.col("before").rlike(ASSIGNED)),
+        "code": flag(value.rlike(CODE)),
         "assigned": flag(F.col("before").rlike(r"[=:][^A-Za-z0-9]*$")),
         "word_after": flag(F.col("after").rlike(r"^[a-z]+[,.]?$")),
     }
 
 
 def reviewed(found: DataFrame) -> DataFrame:
-    """Label findings by a reviewer's rule: a varied value, free of common words, assigned to a credential's name."""
+    """Label findings by a reviewer's rule: a varied value, free of common words and code, after a credential's name.
+
+    Without a digit, it must be assigned by "=" or ":", as prose has words after "secret" or "token" too.
+    """
     f = _features()
-    real = F.col("before").rlike(ASSIGNED) & (f["variety"] >= 8) & (f["covered"] < 0.3) & (f["test_path"] == 0)
+    real = (f["named"] == 1) & (f["variety"] >= 8) & (f["covered"] < 0.3) & (f["test_path"] == 0)
+    real &= (f["code"] == 0) & ((f["digits"] > 0) | (f["assigned"] == 1))
     return found.withColumn("label", real.cast("double"))
 
 

@@ -222,6 +222,27 @@ def test_secrets_are_parted_from_the_names_they_are_assigned_to(spark):
     assert [texts[i] for i in range(3)] == ["export API_KEY=[secret]", "see https://a.example/x?token=[secret]&page=2", "SECRET_KEY=[secret]"]
 
 
+def test_passwords_and_long_keys_are_found_whole(spark):
+    rng = random.Random(6)
+    word = lambda n: "".join(rng.sample(string.ascii_letters, n))
+    # All values are made up for this test.
+    forms = [
+        lambda: ('password = "{}"', word(9) + "7xyz"),
+        lambda: ("password: {}", word(25)),
+        lambda: ("passwd='{}' ok", f"{word(8)} {word(9)} &{word(3)}"),
+        lambda: ("api_key={} ok", word(50) + word(30) + "4" + word(9)),
+        lambda: ("pwd: {} ok", "P@" + word(8) + "!2(4"),
+        lambda: ("the secret {} of old", "relationships"),
+        lambda: ("token = {} + 1", "read_config(path)"),
+    ]
+    made = [forms[i % 7]() for i in range(210)]
+    table = spark.createDataFrame([(i, form.format(value)) for i, (form, value) in enumerate(made)], "doc_id bigint, text string")
+    found = find_secrets(table)
+    assert {(r.doc_id, r.value, r.is_secret) for r in found.collect()} == {(i, value, i % 7 < 5) for i, (_, value) in enumerate(made)}
+    texts = {r.doc_id: r.text for r in redact(table, found).collect()}
+    assert all(texts[i] == form.format("[secret]" if i % 7 < 5 else value) for i, (form, value) in enumerate(made))
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(documents, texts):
     rows = balanced_shards(documents, shards=4).collect()
     slots, sizes = defaultdict(list), Counter()
