@@ -72,7 +72,8 @@ def _grammar() -> tuple[dict, tuple]:
 
 
 GRAMMAR, START = _grammar()
-_CLAUSE = re.compile(r"[^.!?;:\n]+")
+_ENDS = ".!?;:\n"
+_CLAUSE = re.compile(f"[^{_ENDS}]+")
 _WORD = re.compile(r"[^\W_]+")
 
 
@@ -90,13 +91,10 @@ class Matcher:
         for hit in self.attack.finditer(text):
             if hit.start() < done:
                 continue
-            # Words up to twelve before and after decide; a clause end cuts them off.
-            low = max(done, hit.start() - 96)
-            before = re.split(r"[.!?;:\n]", text[low : hit.start()])[-1]
-            after = _CLAUSE.match(text, hit.start(), hit.end() + 96)
-            done = after.end()
+            start = max(done, *(text.rfind(end, done, hit.start()) + 1 for end in _ENDS))
+            done = _CLAUSE.match(text, hit.start()).end()
             state = START
-            for word in _WORD.findall(before + after[0]):
+            for word in _WORD.findall(text, start, done):
                 state, out = GRAMMAR[state, self.classes.get(word, 0)]
                 if out in KINDS:
                     counts[KINDS.index(out)] += 1

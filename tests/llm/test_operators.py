@@ -190,6 +190,8 @@ def test_toxicity_scores_clauses(spark):
     match = Matcher()
     kind = lambda text: [i for i, n in enumerate(match(text)) if n]
     assert [kind(t) for t in ("you are an idiot", "he is not an idiot", "she said you idiot", "I will kill you", "kill the process")] == [[1], [2], [3], [4], []]
+    long = " and so on" * 30
+    assert [kind(t) for t in (f"well. he said that{long} idiot", f"you{long} idiot{long} moron. ok", f"you. so{long} idiot")] == [[3], [1], [0]]
     rng = random.Random(2)
     plain = lambda: " ".join(f"w{rng.randrange(300)}" for _ in range(20))
     rows = [(i, f"{plain()} {'grubnik' if i % 4 == 0 else 'word'} {plain()}", int(i % 4 == 0)) for i in range(400)]
