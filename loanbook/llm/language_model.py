@@ -1,14 +1,14 @@
-"""Class-based language model: exchange clustering of frequent words, smoothed transitions and emissions.
+"""Class-based language model: exchange clustering of the whole vocabulary, smoothed transitions and emissions.
 
 The probability of a word is that of its class after the previous word's class
-times that of the word within its class.  The most frequent words are clustered
-by moving each to the class that raises the likelihood of the training bigrams
-most; all other words share one class, in which unseen words count as one type
-with the mass that absolute discounting frees.  A document begins and ends at a
-boundary, a class of its own.
-
-Counts of all words stay distributed.  Only the frequent ones, at most
-``FREQUENT`` of them, are sent to every task; the rest are joined.
+times that of the word within its class.  Clustering starts from the most
+frequent words.  Then, in each sweep, all words move at once to the class that
+fits the classes of their neighbours best; only the class-by-class table is
+gathered.  Absolute discounting frees mass in each class for unseen words, which
+count as one type.  A document begins and ends at a boundary, a class of its own.
+
+Counts and classes of all words stay distributed.  Only the frequent ones, at
+most ``FREQUENT`` of them, are sent to every task; the rest are joined.
 """
 
 from __future__ import annotations
@@ -17,33 +17,35 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.llm.storage import staged
+from loanbook.llm.storage import staged, stored
 from loanbook.llm.words import hashed_rows
 
 FREQUENT = 300_000
-CLUSTERED = 600
+SEEDS = 600
 CLASSES = 32
+SWEEPS = 2
+# Classes beside the clustered ones: words without a class (later: unseen words), and the boundary.
+NONE, BOUNDARY = CLASSES, CLASSES + 1
+WIDTH = CLASSES + 2
 TRANSITION_PRIOR = 5.0
 
 
 @dataclass
 class Model:
-    """``words`` is sorted; ``group`` holds the class of each, the last two classes being rare words and the boundary."""
+    """``words`` is sorted; ``group`` holds the class of each, ``inside`` the tokens of each class."""
 
     words: np.ndarray
     counts: np.ndarray
     group: np.ndarray
     transition: np.ndarray
-    emission: np.ndarray
+    inside: np.ndarray
     tokens: int
     types: int
     documents: int
     discount: float
-    rare_tokens: int
-    rare_types: int
 
     def base(self, count: np.ndarray) -> np.ndarray:
         return np.log10((count + 1) / (self.tokens + self.types + 1))
@@ -133,8 +135,108 @@ def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 6) -> np.ndarray:
     return group
 
 
+def _beside(documents: DataFrame, words: np.ndarray, group: np.ndarray) -> DataFrame:
+    """How often each word has a neighbour of each class, as far as ``words`` holds the neighbour: word, slot and n.
+
+    Slots below ``WIDTH`` are classes of the next word, the others of the previous one.
+    """
+
+    def count(batches):
+        size = len(words)
+        known = np.append(group, [-1, BOUNDARY])
+        total = np.zeros(size * 2 * WIDTH, np.int32)
+        batch_of = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["word", "slot", "n"])
+        for batch in batches:
+            for _, _, hashes, index in hashed_rows(batch.column("text")):
+                hashes = hashes.view(np.int64)
+                line = _with_boundaries(_places(words, hashes, size), index, size + 1)
+                hashes, classes = _with_boundaries(hashes, index, 0), known[line]
+                for own, near, text, first in ((line[:-1], classes[1:], hashes[:-1], 0), (line[1:], classes[:-1], hashes[1:], WIDTH)):
+                    held, other = (own < size) & (near >= 0), (own == size) & (near >= 0)
+                    np.add.at(total, own[held] * (2 * WIDTH) + near[held] + first, 1)
+                    yield batch_of(text[other], near[other] + first, np.ones(other.sum()))
+        pair = np.flatnonzero(total)
+        yield batch_of(words[pair // (2 * WIDTH)], pair % (2 * WIDTH), total[pair])
+
+    return documents.select("text").mapInArrow(count, "word bigint, slot bigint, n bigint")
+
+
+def _beside_others(documents: DataFrame, words: np.ndarray) -> DataFrame:
+    """Every word next to one that ``words`` does not hold: word, near and the first slot of that side."""
+
+    def pairs(batches):
+        for batch in batches:
+            for _, _, hashes, index in hashed_rows(batch.column("text")):
+                hashes = hashes.view(np.int64)
+                line = _with_boundaries(_places(words, hashes, len(words)), index, -1)
+                hashes = _with_boundaries(hashes, index, 0)
+                for own, near, first in ((slice(None, -1), slice(1, None), 0), (slice(1, None), slice(None, -1), WIDTH)):
+                    at = (line[own] >= 0) & (line[near] == len(words))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(hashes[own][at]), pa.array(hashes[near][at]), pa.array(np.full(at.sum(), first))], names=["word", "near", "first"]
+                    )
+
+    return documents.select("text").mapInArrow(pairs, "word bigint, near bigint, first bigint")
+
+
+def _neighbours(batch: pa.RecordBatch) -> np.ndarray:
+    """One row of slots for each word of a batch."""
+    seen = batch.column("seen")
+    row, codes = np.repeat(np.arange(len(seen)), np.diff(seen.offsets.to_numpy())), seen.flatten().to_numpy()
+    return np.bincount(row * 2 * WIDTH + codes % (2 * WIDTH), codes // (2 * WIDTH), len(seen) * 2 * WIDTH).reshape(-1, 2 * WIDTH)
+
+
+def _class_table(profiles: DataFrame, documents_seen: int) -> np.ndarray:
+    """How often each class follows another."""
+
+    def count(batches):
+        total = np.zeros((WIDTH, 2 * WIDTH))
+        for batch in batches:
+            np.add.at(total, batch.column("group").to_numpy(), _neighbours(batch))
+        pair = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total.ravel()[pair].astype(np.int64))], names=["pair", "n"])
+
+    found = profiles.select("group", "seen").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(WIDTH * 2 * WIDTH)
+    total[found.column("pair").to_numpy()] = found.column("n").to_numpy()
+    table, before = np.hsplit(total.reshape(WIDTH, 2 * WIDTH), 2)
+    table[BOUNDARY] = before[:, BOUNDARY]
+    table[BOUNDARY, BOUNDARY] = documents_seen - table[BOUNDARY].sum()
+    return table
+
+
+def _moved(profiles: DataFrame, table: np.ndarray) -> DataFrame:
+    """Every word in the class that fits its neighbours best; its own counts do not speak for its present class."""
+    log = lambda x: np.log(np.maximum(x, 0) + 0.5)
+    both = np.hstack([table, table.T])
+    sums = np.stack([table.sum(1), table.sum(0)])
+
+    def assign(batches):
+        for batch in batches:
+            near, n, old = _neighbours(batch), batch.column("n").to_numpy(), batch.column("group").to_numpy()
+            fit = near @ log(both[:CLASSES]).T - n[:, None] * log(sums[:, :CLASSES]).sum(0)
+            own = np.flatnonzero(old < CLASSES)
+            group, mine = old[own], near[own]
+            fit[own, group] = (mine * log(both[group] - mine)).sum(1) - n[own] * log(sums[:, group] - n[own]).sum(0)
+            yield pa.RecordBatch.from_arrays([batch.column("word"), batch.column("n"), pa.array(fit.argmax(1))], names=["word", "n", "group"])
+
+    return profiles.select("word", "n", "group", "seen").mapInArrow(assign, "word bigint, n bigint, group bigint")
+
+
+def _transitions(table: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+    """Log probability of each class after another; ``unseen`` is the share of each class that is left to unseen words."""
+    real = np.arange(WIDTH) != NONE
+    following = (table.sum(0) + 1) * real
+    following /= following.sum()
+    chance = (table + TRANSITION_PRIOR * following) / (table.sum(1, keepdims=True) + TRANSITION_PRIOR)
+    likely = following[:CLASSES] * unseen
+    chance[NONE] = likely @ chance[:CLASSES] / likely.sum()
+    chance[:, NONE] = chance[:, :CLASSES] @ unseen
+    return np.log10(chance)
+
+
 def train(documents: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of all ``documents`` (text), and the counts of the words that it does not hold itself."""
+    """The model of all ``documents`` (text), and the counts and classes of the words that it does not hold itself."""
     counts = staged(_count_words(documents))
     band = F.floor(F.log2("n") * 8).cast("int")
     bands = sorted(counts.groupBy(band.alias("band")).agg(F.count(F.lit(1)), F.sum("n")).collect(), reverse=True)
@@ -147,46 +249,60 @@ def train(documents: DataFrame) -> tuple[Model, DataFrame]:
     frequent = counts.where(band >= lowest).orderBy("word").toArrow()
     words, n = frequent.column("word").to_numpy(), frequent.column("n").to_numpy()
     once, twice = (counts.where(F.col("n") == k).count() for k in (1, 2))
-    top = np.sort(np.argsort(-n, kind="stable")[:CLUSTERED])
+    discount = min(once / (once + 2 * twice), 0.9) if once else 0.5
+
+    top = np.sort(np.argsort(-n, kind="stable")[:SEEDS])
     bigrams = _bigrams(documents, words[top])
-    group = exchange(bigrams, CLASSES)
-    member = np.zeros((len(group), CLASSES + 2))
-    member[np.arange(len(group)), group] = 1
-    table = member.T @ bigrams @ member
-    following = (table.sum(0) + 1) / (table.sum() + len(table))
-    transition = (table + TRANSITION_PRIOR * following) / (table.sum(1, keepdims=True) + TRANSITION_PRIOR)
-    groups = np.full(len(words), CLASSES)
-    groups[top] = group[:-2]
-    inside = np.bincount(groups, weights=n, minlength=CLASSES + 2)
-    discount = once / (once + 2 * twice) if once else 0.5
     documents_seen = int(bigrams[-1].sum())
-    rare_tokens = tokens - int(n[top].sum())
-    emission = np.where(groups < CLASSES, n / np.maximum(inside[groups], 1), (n - discount) / max(rare_tokens, 1))
-    model = Model(
-        words, n, groups, np.log10(transition), np.log10(emission), tokens + documents_seen, types + (documents_seen > 0),
-        documents_seen, discount, rare_tokens, types - len(top),
-    )
-    return model, counts.where(band < lowest)
+    group = np.full(len(words), NONE)
+    group[top] = exchange(bigrams, CLASSES)[:-2]
+    seeds = documents.sparkSession.createDataFrame(list(zip(words[top].tolist(), group[top].tolist())), "word bigint, group bigint")
+    classes = staged(counts.join(F.broadcast(seeds), "word", "left").select("word", "n", F.coalesce("group", F.lit(NONE)).cast("bigint").alias("group")))
+    others = stored(_beside_others(documents, words)) if types > len(words) else None
+    for sweep in range(SWEEPS + 1):
+        beside = _beside(documents, words, group)
+        if others is not None:
+            near = classes.where(band < lowest).select(F.col("word").alias("near"), "group")
+            slot = (F.col("first") + F.col("group")).alias("slot")
+            beside = beside.union(others.join(near, "near").groupBy("word", slot).agg(F.count(F.lit(1)).alias("n")))
+        profiles = beside.groupBy("word").agg(F.collect_list(F.col("n") * (2 * WIDTH) + F.col("slot")).alias("seen")).join(classes, "word")
+        if sweep == SWEEPS:
+            table = _class_table(profiles, documents_seen)
+            break
+        profiles = stored(profiles)
+        classes = staged(_moved(profiles, _class_table(profiles, documents_seen)))
+        group = classes.where(band >= lowest).orderBy("word").toArrow().column("group").to_numpy()
+
+    inside, own_types = np.zeros(WIDTH), np.zeros(WIDTH)
+    for kind, size, total in classes.groupBy("group").agg(F.count(F.lit(1)), F.sum("n")).collect():
+        own_types[kind], inside[kind] = size, total
+    unseen = np.where(inside > 0, discount * own_types / np.maximum(inside, 1), 1.0)[:CLASSES]
+    model = Model(words, n, group, _transitions(table, unseen), inside, tokens + documents_seen, types + (documents_seen > 0), documents_seen, discount)
+    return model, classes.where(band < lowest)
 
 
 def _partly_scored(documents: DataFrame, model: Model) -> DataFrame:
-    """Sums over the boundary and the words that the model holds, and the hashes of all others."""
+    """Sums over the boundary and the words that the model holds, and all other words with the classes before and after them."""
 
     def score(batches):
         size = len(model.words)
-        group = np.append(model.group, CLASSES)
-        base, emission = np.append(model.base(model.counts), 0), np.append(model.emission, 0)
+        group = np.append(model.group, WIDTH)  # one more class, for words not known here
+        transition = np.pad(model.transition, (0, 1))
+        emission = np.log10((model.counts - model.discount) / model.inside[model.group])
+        base, emission = np.append(model.base(model.counts), 0), np.append(emission, 0)
         end = float(model.base(np.array(model.documents)))
         for batch in batches:
             for low, high, hashes, index in hashed_rows(batch.column("text")):
                 hashes = hashes.view(np.int64)
                 place = _places(model.words, hashes, size)
-                line = _with_boundaries(group[place], index, CLASSES + 1)
-                steps = np.append(0, np.cumsum(model.transition[line[:-1], line[1:]]))
+                line = _with_boundaries(group[place], index, BOUNDARY)
+                steps = np.append(0, np.cumsum(transition[line[:-1], line[1:]]))
                 rows = np.arange(high - low)
                 total = lambda values: np.diff(np.append(0, np.cumsum(values))[index])
                 others = place == size
-                tail = np.append(0, np.cumsum(others))[index]
+                tail = np.append(0, np.cumsum(others))[index].astype(np.int32)
+                at = np.flatnonzero(others)
+                at += np.searchsorted(index, at, side="right")  # places in the line, which has boundaries too
                 yield pa.RecordBatch.from_arrays(
                     [
                         *(batch.column(name).slice(low, high - low) for name in ("row", "doc_id", "held_out")),
@@ -194,14 +310,16 @@ def _partly_scored(documents: DataFrame, model: Model) -> DataFrame:
                         pa.array(total(~others) + int(model.documents > 0)),
                         pa.array(total(base[place]) + end),
                         pa.array(total(emission[place]) + steps[index[1:] + rows + 1] - steps[index[:-1] + rows]),
-                        pa.ListArray.from_arrays(pa.array(tail.astype(np.int32)), pa.array(hashes[others])),
+                        pa.ListArray.from_arrays(pa.array(tail), pa.array(hashes[others])),
+                        pa.ListArray.from_arrays(pa.array(tail), pa.array(line[at - 1])),
+                        pa.ListArray.from_arrays(pa.array(tail), pa.array(line[at + 1])),
                     ],
-                    names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "others"],
+                    names=["row", "doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "others", "before", "after"],
                 )
 
     return documents.select("row", "doc_id", "held_out", "text").mapInArrow(
         score,
-        "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, others array<bigint>",
+        "row bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double, others array<bigint>, before array<bigint>, after array<bigint>",
     )
 
 
@@ -221,16 +339,22 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     )
     model, others = train(rows.where("not held_out"))
     partly = staged(_partly_scored(rows, model))
-    count = F.coalesce("n", F.lit(0))
-    freed = max(model.discount * max(model.rare_types, 1), 1e-9)
-    emission = F.log10(F.when(count > 0, count - model.discount).otherwise(freed) / max(model.rare_tokens, 1))
+    count, kind = F.coalesce("n", F.lit(0)), F.coalesce("group", F.lit(NONE))
+    # A step between two of these words counts at the second one.
+    step = lambda first, second: F.get(F.lit(model.transition.ravel().tolist()), (first * WIDTH + second).cast("int"))
+    previous = F.when(F.col("before") == WIDTH, F.lag("kind").over(Window.partitionBy("row").orderBy("pos"))).otherwise(F.col("before"))
+    steps = step(previous, F.col("kind")) + F.when(F.col("after") == WIDTH, 0.0).otherwise(step(F.col("kind"), F.col("after")))
+    emission = F.when(count > 0, F.log10((count - model.discount) / F.get(F.lit(model.inside.tolist()), F.col("kind").cast("int")))).otherwise(0.0)
     rest = (
-        partly.select("row", F.explode("others").alias("word"))
+        partly.select("row", F.posexplode(F.arrays_zip("others", "before", "after")).alias("pos", "at"))
+        .select("row", "pos", F.col("at.others").alias("word"), "at.before", "at.after")
         .join(others, "word", "left")
+        .withColumn("kind", kind)
+        .withColumn("more", steps + emission)
         .groupBy("row")
         .agg(
             F.sum(F.log10((count + 1) / (model.tokens + model.types + 1))).alias("more_base"),
-            F.sum(emission).alias("more"),
+            F.sum("more").alias("more"),
             F.count("n").alias("more_known"),
         )
     )

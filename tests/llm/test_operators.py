@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from loanbook.llm import language_model
 from loanbook.llm.decontamination import contamination
 from loanbook.llm.exact_search import quantised, top_k
 from loanbook.llm.language_model import score_documents
@@ -169,6 +170,21 @@ def test_language_model_counts_exactly_and_beats_the_unigram(documents, texts):
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
 
 
+@pytest.mark.parametrize("held", [300_000, 700])
+def test_language_model_gives_rare_words_a_class(spark, monkeypatch, held):
+    monkeypatch.setattr(language_model, "FREQUENT", held)
+    rng = random.Random(8)
+    # Words of two kinds take turns; most of them are too rare to be among the seeds.
+    word = lambda kind: f"{kind}{int(1500 * rng.random() ** 2)}"
+    rows = [(i, " ".join(word("ab"[k % 2]) for k in range(40))) for i in range(1000)]
+    turned = [(1000 + i, " ".join(f"{kind}{900 + i}" for kind in order)) for i in range(500) for order in ("abab", "aabb")]
+    table = spark.createDataFrame(rows + turned, "doc_id bigint, text string")
+    scores = defaultdict(list)
+    for r in score_documents(table, F.col("doc_id") >= 1000).where("held_out").collect():
+        scores[r.doc_id].append(r.score)
+    assert sum(max(s) - min(s) > 1 for s in scores.values()) > 450
+
+
 def test_licence_phrases_and_expressions(spark):
     rows = [
         (1, "Licensed under CC BY-NC 4.0. All rights\nreserved; cc by cc by"),
