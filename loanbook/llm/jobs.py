@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loanbook.llm.decontamination import contamination
 from loanbook.llm.exact_search import quantised, top_k
+from loanbook.llm.filter_audit import filter_interactions
 from loanbook.llm.language_model import score_documents
 from loanbook.llm.licences import scan_licences
 from loanbook.llm.near_duplicates import near_duplicates
@@ -89,3 +90,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """Every secret candidate in the documents with its chance of being real; values are given as digests only."""
     found = find_secrets(_table(spark, folder, "documents"))
     return found.select("doc_id", F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("length"), "probability", "is_secret")
+
+
+def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five cleaning filters remove per language, at every step of each of their 120 orders."""
+    return filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
