@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from loanbook.llm.decontamination import contamination
 from loanbook.llm.exact_search import quantised, top_k
 from loanbook.llm.filter_audit import filter_interactions
+from loanbook.llm.hard_negatives import hard_negatives, labelled_weights
 from loanbook.llm.language_model import score_documents
 from loanbook.llm.licences import scan_licences
 from loanbook.llm.near_duplicates import near_duplicates
@@ -95,3 +96,9 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 def filter_order_audit(spark: SparkSession, folder: str) -> DataFrame:
     """What five cleaning filters remove per language, at every step of each of their 120 orders."""
     return filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def contrastive_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives for every hundredth vector, once the labels of every seventh have moved on by one."""
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(labelled_weights(_table(spark, folder, "embeddings").withColumn("label", moved)), anchors="vec_id % 100 = 0")
