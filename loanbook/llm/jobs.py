@@ -14,6 +14,7 @@ from loanbook.llm.licences import scan_licences
 from loanbook.llm.near_duplicates import near_duplicates
 from loanbook.llm.packing import pack_documents
 from loanbook.llm.passages import repeated_passages
+from loanbook.llm.personal_data import KINDS, find_personal_data
 from loanbook.llm.secrets import find_secrets
 from loanbook.llm.sharding import balanced_shards
 from loanbook.llm.toxicity import score_toxicity
@@ -102,3 +103,13 @@ def contrastive_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """Hard negatives for every hundredth vector, once the labels of every seventh have moved on by one."""
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     return hard_negatives(labelled_weights(_table(spark, folder, "embeddings").withColumn("label", moved)), anchors="vec_id % 100 = 0")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document, with counts and a digest of the strict ones."""
+    found = find_personal_data(_table(spark, folder, "documents"))
+    strict = F.filter("spans", lambda span: span["strict"])
+    listed = lambda spans: F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    kinds = F.transform(strict, lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(listed(strict), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
