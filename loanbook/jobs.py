@@ -28,12 +28,12 @@ from loanbook.operators import (
     schedule,
     sketches,
 )
-from loanbook.plans import loading, refresh
+from loanbook.plans import loading, refresh, snapshots
 from loanbook.streaming import repayments as streams
 from loanbook.session import fresh_location
-from loanbook.sources.schemas import RAW_TABLES, SNAPSHOT_SCHEMA
+from loanbook.sources.schemas import RAW_TABLES
 from loanbook.sources.tables import Book
-from loanbook.sources.warehouse import Warehouse, new_build_id
+from loanbook.sources.warehouse import Warehouse
 
 REPORTING_DATE = "2026-06-30"
 # First and last month ends of the stored snapshot history.
@@ -57,7 +57,6 @@ def published(layer: str, name: str):
         @functools.wraps(job)
         def run(spark, data_dir, *args, root=None, **options):
             wh = Warehouse(spark, root or fresh_location(spark, "warehouse"))
-            wh.create_layers((layer,))
             wh.replace(job(spark, data_dir, *args, **options), layer, name)
             return wh.read(layer, name)
 
@@ -210,27 +209,21 @@ def overpayment_check(spark, data_dir):
     return recon.overpayment_check(recon.loan_balance_check(b.loans, b.repayments))
 
 
-def _snapshot(spark, data_dir, as_of, mode, root=None):
+def _snapshot(spark, data_dir, as_of, store, root=None):
     b = _book(spark, data_dir)
     wh = Warehouse(spark, root or fresh_location(spark, "snapshot"))
-    wh.create_layers(("reconciliation",))
-    loading.history_table(wh, refresh.SNAPSHOT_TABLE, b.risk_snapshots)
+    snapshots.ensure_history(wh, b.risk_snapshots)
     aging = recon.recon_portfolio_aging(b.loans, b.repayments)
-    rows = recon.risk_snapshot_rows(aging, b.branches, as_of)
-    run = new_build_id("s-")
-    if mode == "replace_date":
-        loading.replace_snapshot_dates(wh, rows, refresh.SNAPSHOT_TABLE, [as_of], run)
-    else:
-        wh.append(rows, "reconciliation", refresh.SNAPSHOT_TABLE, build=run)
-    return wh.read("reconciliation", refresh.SNAPSHOT_TABLE, SNAPSHOT_SCHEMA)
+    store(wh, recon.risk_snapshot_rows(aging, b.branches, as_of))
+    return snapshots.read_history(wh)
 
 
 def portfolio_risk_snapshot(spark, data_dir, as_of=REPORTING_DATE, root=None):
-    return _snapshot(spark, data_dir, as_of, "append", root)
+    return _snapshot(spark, data_dir, as_of, snapshots.append_set, root)
 
 
 def snapshot_replace_date(spark, data_dir, as_of=REPORTING_DATE, root=None):
-    return _snapshot(spark, data_dir, as_of, "replace_date", root)
+    return _snapshot(spark, data_dir, as_of, lambda wh, rows: snapshots.replace_dates(wh, rows, [as_of]), root)
 
 
 # -- refresh plans ------------------------------------------------------------
@@ -264,10 +257,10 @@ class RefreshStopped(RuntimeError):
 
 
 def refresh_restart(spark, data_dir, as_of=REPORTING_DATE, stop_after_written: int = 12, root=None):
-    """Stop a refresh while a table is written but not yet published, then run it again.
+    """Stop a refresh while a table is written but not yet in place, then run it again.
 
-    The second run resumes the first: it keeps the tables the first run
-    published, rebuilds the rest and appends the snapshot exactly once.
+    The second run keeps the tables that the first one finished, builds the
+    rest and stores the snapshot once.
     """
     b = _book(spark, data_dir)
     root = root or fresh_location(spark, "warehouse")
@@ -293,11 +286,9 @@ def snapshot_backfill(spark, data_dir, root=None):
     dates = history.month_ends(HISTORY_FIRST, HISTORY_LAST)
     rows = history.snapshot_backfill(b.loans, b.repayments, b.branches, dates)
     wh = Warehouse(spark, root or fresh_location(spark, "backfill"))
-    wh.create_layers(("reconciliation",))
-    loading.history_table(wh, refresh.SNAPSHOT_TABLE, b.risk_snapshots)
-    loading.replace_snapshot_dates(wh, rows, refresh.SNAPSHOT_TABLE, dates, new_build_id("f-"))
-    stored = wh.read("reconciliation", refresh.SNAPSHOT_TABLE, SNAPSHOT_SCHEMA)
-    return stored.where(F.col("snapshot_date").isin(dates))
+    snapshots.ensure_history(wh, b.risk_snapshots)
+    snapshots.replace_dates(wh, rows, dates)
+    return snapshots.read_history(wh).where(F.col("snapshot_date").isin(dates))
 
 
 def risk_snapshot_trend(spark, data_dir):
@@ -446,8 +437,9 @@ def load_raw_tables(spark, data_dir, root=None):
 
 def _feed_into(spark, data_dir, table, feed, after_column, root=None):
     wh = Warehouse(spark, root or fresh_location(spark, "warehouse"))
-    loading.adopt_raw(wh, table, f"{data_dir.rstrip('/')}/{table}.parquet")
-    return loading.append_feed(spark, wh, _book(spark, data_dir).table(feed), table, after_column)
+    b = _book(spark, data_dir)
+    loading.start_raw(wh, table, b.table(table))
+    return loading.append_feed(wh, b.table(feed), table, after_column)
 
 
 def append_repayment_batch(spark, data_dir, root=None):

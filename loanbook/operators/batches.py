@@ -12,7 +12,9 @@ holding a large share of the batch are salted so they spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import functools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -53,22 +55,36 @@ def rule_flags(batch: DataFrame, table: str, existing: DataFrame | None) -> Data
         )
     else:
         out = out.withColumn("_rule_existing_key", F.lit(False))
+    return out.withColumns({f"_rule_{name}": broken for name, broken in value_rules(table).items()})
+
+
+def value_rules(table: str) -> dict[str, Column]:
+    """For each rule about a single value, whether the row breaks it; NULL breaks none."""
+    rules = {}
     for column, dtype in DECIMAL_COLUMNS[table].items():
         name = "amount_overflow" if column == "amount_paid" else f"{column}_overflow"
-        out = out.withColumn(f"_rule_{name}", F.coalesce(~_fits(F.col(column), dtype), F.lit(False)))
+        rules[name] = F.coalesce(~_fits(F.col(column), dtype), F.lit(False))
     for column, limit in STRING_LIMITS[table].items():
-        out = out.withColumn(
-            f"_rule_{column}_too_long", F.coalesce(F.char_length(F.col(column)) > limit, F.lit(False))
-        )
-    return out
+        rules[f"{column}_too_long"] = F.coalesce(F.char_length(F.col(column)) > limit, F.lit(False))
+    return rules
 
 
 def rule_names(table: str) -> list[str]:
-    names = ["null_key", "repeated_key", "existing_key"]
-    for column in DECIMAL_COLUMNS[table]:
-        names.append("amount_overflow" if column == "amount_paid" else f"{column}_overflow")
-    names += [f"{c}_too_long" for c in STRING_LIMITS[table]]
-    return names
+    return ["null_key", "repeated_key", "existing_key", *value_rules(table)]
+
+
+def batch_passes(batch: DataFrame, table: str, existing: DataFrame | None) -> tuple[int, bool]:
+    """(rows in the batch, whether it breaks no rule): a grouped count of its keys, then a look-up of them in ``existing``.
+
+    ``existing`` is only read if the batch itself is sound, and not shuffled if it is bucketed by the key.
+    """
+    key = RAW_KEYS[table]
+    broken = functools.reduce(Column.__or__, value_rules(table).values(), F.col(key).isNull())
+    keys = batch.groupBy(key).agg(F.count(F.lit(1)).alias("n"), F.max(broken).alias("broken"))
+    seen = keys.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.max(F.col("broken") | (F.col("n") > 1)).alias("bad")).first()
+    if seen["bad"] or existing is None:
+        return int(seen["rows"]), not seen["bad"]
+    return int(seen["rows"]), existing.select(key).join(batch.select(key), key, "left_semi").isEmpty()
 
 
 def violations(batch: DataFrame, table: str, existing: DataFrame | None, keep: list[str]) -> DataFrame:

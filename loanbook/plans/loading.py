@@ -1,44 +1,34 @@
-"""Loading the raw layer and the snapshot history.
+"""Loading the raw layer.
 
 A batch is validated as a whole before anything is written, and a passing
-batch is appended as one published build, so a rejected or stopped load
-leaves the raw table exactly as it was.
+batch becomes one load of a growing table, so a rejected or stopped load
+leaves the raw table exactly as it was.  Raw tables are bucketed by their key:
+checking which keys are loaded already shuffles the batch, never the table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from loanbook.operators.batches import conform, rule_flags, rule_names
-from loanbook.operators.marts import as_date
-from loanbook.sources.schemas import RAW_KEYS, RAW_SCHEMAS, SNAPSHOT_SCHEMA
+from loanbook.operators.batches import batch_passes, conform
+from loanbook.sources.schemas import RAW_KEYS, RAW_SCHEMAS
 from loanbook.sources.warehouse import Warehouse
 
 
-def batch_verdict(batch: DataFrame, table: str, existing: DataFrame | None) -> tuple[int, int]:
-    """(rows in the batch, rows breaking at least one rule), from one aggregation pass."""
-    flagged = rule_flags(batch, table, existing)
-    broken = F.greatest(*[F.col(f"_rule_{r}").cast("int") for r in rule_names(table)])
-    row = flagged.agg(
-        F.count(F.lit(1)).alias("rows_in"), F.coalesce(F.sum(broken), F.lit(0)).alias("bad")
-    ).first()
-    return int(row["rows_in"]), int(row["bad"])
-
-
-def _existing(wh: Warehouse, table: str) -> DataFrame | None:
-    if wh.exists_table("raw", table):
-        return wh.read("raw", table, RAW_SCHEMAS[table])
-    return None
+def start_raw(wh: Warehouse, table: str, given: DataFrame) -> None:
+    """Let a raw table begin with the rows of ``given``, unless it has them."""
+    wh.add(given.select(*RAW_SCHEMAS[table].fieldNames()), "raw", table, "given", key=RAW_KEYS[table])
 
 
-def append_batch(wh: Warehouse, batch: DataFrame, table: str, build: str | None = None) -> tuple[int, bool]:
+def append_batch(wh: Warehouse, batch: DataFrame, table: str) -> tuple[int, bool]:
     """Validate ``batch`` against the raw table and append it if it breaks no rule."""
-    rows_in, bad = batch_verdict(batch, table, _existing(wh, table))
-    if bad:
-        return rows_in, False
-    wh.append(conform(batch, table), "raw", table, build=build)
-    return rows_in, True
+    existing = wh.read("raw", table) if wh.exists("raw", table) else None
+    rows_in, sound = batch_passes(batch, table, existing)
+    if sound:
+        wh.add(conform(batch, table), "raw", table, f"batch-{uuid.uuid4().hex}", key=RAW_KEYS[table])
+    return rows_in, sound
 
 
 def load_raw_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
@@ -56,40 +46,10 @@ def load_raw_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str
     return spark.createDataFrame(rows, "table_name string, rows_in bigint, rows_written bigint, status string")
 
 
-def append_feed(
-    spark: SparkSession,
-    wh: Warehouse,
-    batch: DataFrame,
-    table: str,
-    after_column: str,
-    build: str | None = None,
-) -> DataFrame:
+def append_feed(wh: Warehouse, batch: DataFrame, table: str, after_column: str) -> DataFrame:
     """Append an incoming feed to a raw table as one unit; one summary row."""
-    rows_in, ok = append_batch(wh, batch, table, build)
-    after = wh.read("raw", table, RAW_SCHEMAS[table]).count()
-    return spark.createDataFrame(
-        [(rows_in, rows_in if ok else 0, after, "appended" if ok else "rejected")],
+    rows_in, ok = append_batch(wh, batch, table)
+    return wh.spark.createDataFrame(
+        [(rows_in, rows_in if ok else 0, wh.read("raw", table).count(), "appended" if ok else "rejected")],
         f"rows_in bigint, rows_appended bigint, {after_column} bigint, status string",
     )
-
-
-def adopt_raw(wh: Warehouse, table: str, path: str) -> None:
-    """Register existing Parquet files as the raw table's first batch, without copying."""
-    wh.create_layers()
-    wh.adopt(path, "raw", table, run=f"adopted-{RAW_KEYS[table]}")
-
-
-def history_table(wh: Warehouse, name: str, seed: DataFrame | None) -> None:
-    """Create a snapshot history once, seeded with ``seed``."""
-    if not wh.exists_table("reconciliation", name):
-        start = seed if seed is not None else wh.spark.createDataFrame([], SNAPSHOT_SCHEMA)
-        wh.append(start.select(*SNAPSHOT_SCHEMA.fieldNames()), "reconciliation", name, build="history-seed")
-
-
-def replace_snapshot_dates(wh: Warehouse, rows: DataFrame, name: str, days: list, run: str) -> None:
-    """Replace the history's rows of each of ``days`` with ``rows``, in one publish.
-
-    A date with no new rows is removed from the history.
-    """
-    isodays = [as_date(d).isoformat() for d in days]
-    wh.replace_dates(rows.select(*SNAPSHOT_SCHEMA.fieldNames()), "reconciliation", name, isodays, build=run)

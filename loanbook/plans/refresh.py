@@ -1,31 +1,33 @@
 """Warehouse refresh: rebuild core, marts and reconciliation for one reporting date.
 
 One ``as_of`` is resolved per run and used by every table.  Each table is
-written as a new build and published atomically (see ``Warehouse``), so a
-stopped refresh never leaves a half-written table visible.  Running the
-refresh again for the same ``as_of`` resumes the unfinished run: tables
-already published by it are kept, the rest are rebuilt, and the risk
-snapshot for ``as_of`` is appended exactly once, however often the snapshot
-step had started.
-
-The per-loan repayment aggregate (paid, worst DPD, rows) is computed once per
-refresh from the core repayments and checkpointed to the cluster's checkpoint
-folder; every mart and control reuses it instead of re-reading the largest
-table.
+replaced as a whole (see ``Warehouse``), so a stopped refresh never leaves a
+half-written one.  A table remembers the input files and date that it was made
+from, and a refresh leaves tables alone that were made from its own: run again
+after a stop, it builds only what is missing, and on other input everything.
+The risk snapshot of ``as_of`` is stored once, however often the step had run.
+
+Tables that do not depend on each other are written at the same time.  The
+per-loan repayment aggregate (paid, worst days past due, rows) is computed once
+per refresh and checkpointed; every mart and control reuses it instead of
+reading the largest table again.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.functions.measures import repayment_totals
 from loanbook.operators import core, marts, reconciliation as recon
 from loanbook.operators.marts import as_date
+from loanbook.plans.snapshots import SNAPSHOT_TABLE, ensure_history, store_refresh_set
 from loanbook.session import checkpoint_dir
-from loanbook.sources.schemas import SNAPSHOT_SCHEMA
-from loanbook.sources.warehouse import Warehouse
+from loanbook.sources.warehouse import Warehouse, signature
 
 CORE_TABLES = ("dim_branch", "dim_agent", "dim_customer", "dim_date", "fact_loan", "fact_repayment")
 MART_TABLES = (
@@ -36,37 +38,44 @@ RECON_TABLES = (
     "loan_balance_check", "missing_payments", "delinquency_check", "branch_portfolio",
     "portfolio_aging", "portfolio_risk_summary", "portfolio_risk_by_region", "overpayment_check",
 )
-SNAPSHOT_TABLE = "portfolio_risk_snapshot"
+# Change it when a table's rules change, so that the next refresh rebuilds what older rules made.
+RULES = "1"
+WRITERS = 4
 
 Event = Callable[[str, str, str], None]
 
 
-def _publish(wh: Warehouse, layer: str, name: str, build: Callable[[], DataFrame], run: str, on_event):
-    if wh.done_in_run(layer, name, run):
-        wh.register(layer, name)  # the earlier attempt may have stopped before this
-    else:
-        wh.replace(build(), layer, name, build=run, on_event=on_event)
+def _build(wh: Warehouse, layer: str, builders: dict[str, Callable[[], DataFrame]], inputs: str, on_event) -> None:
+    """Replace the tables of ``builders`` that were not made from ``inputs``, several at a time."""
+    missing = [name for name in builders if not wh.is_made_from(layer, name, inputs)]
 
+    def write(name: str) -> None:
+        wh.replace(builders[name](), layer, name, made_from=inputs, on_event=on_event)
 
-def _count(wh: Warehouse, layer: str, name: str) -> int:
-    return wh.read(layer, name).count()
+    with ThreadPoolExecutor(WRITERS) as pool:
+        done = [pool.submit(inheritable_thread_target(wh.spark)(write), name) for name in missing]
+        try:
+            for each in done:
+                each.result()
+        except BaseException:
+            pool.shutdown(cancel_futures=True)
+            raise
 
 
-def refresh_core(spark: SparkSession, wh: Warehouse, raw: dict[str, DataFrame], run: str, on_event=None) -> None:
+def refresh_core(wh: Warehouse, raw: dict[str, DataFrame], inputs: str, on_event=None) -> None:
     builders = {
         "dim_branch": lambda: core.dim_branch(raw["branches"]),
         "dim_agent": lambda: core.dim_agent(raw["agents"]),
         "dim_customer": lambda: core.dim_customer(raw["customers"]),
-        "dim_date": lambda: core.dim_date(spark),
+        "dim_date": lambda: core.dim_date(wh.spark),
         "fact_loan": lambda: core.fact_loan(raw["loans"]),
         "fact_repayment": lambda: core.fact_repayment(raw["repayments"]),
     }
-    for name in CORE_TABLES:
-        _publish(wh, "core", name, builders[name], run, on_event)
+    _build(wh, "core", builders, inputs, on_event)
 
 
 def core_frames(wh: Warehouse) -> dict[str, DataFrame]:
-    """The published core tables under the names the operators use."""
+    """The core tables under the names the operators use."""
     return {
         "branches": wh.read("core", "dim_branch"),
         "agents": wh.read("core", "dim_agent"),
@@ -81,7 +90,7 @@ def _shared_totals(spark: SparkSession, repayments: DataFrame) -> DataFrame:
     return repayment_totals(repayments).checkpoint(eager=True)
 
 
-def refresh_marts(wh: Warehouse, c: dict[str, DataFrame], as_of, run: str, totals: DataFrame, on_event=None) -> None:
+def refresh_marts(wh: Warehouse, c: dict[str, DataFrame], as_of, inputs: str, totals: DataFrame, on_event=None) -> None:
     L, R, B, A, C = c["loans"], c["repayments"], c["branches"], c["agents"], c["customers"]
     builders = {
         "loan_portfolio": lambda: marts.loan_portfolio(L, C, B, A),
@@ -93,15 +102,7 @@ def refresh_marts(wh: Warehouse, c: dict[str, DataFrame], as_of, run: str, total
         "mart_delinquency": lambda: marts.mart_delinquency(L, R, B, as_of, totals=totals),
         "executive_overview": lambda: marts.executive_overview(L, R, B, totals),
     }
-    for name in MART_TABLES:
-        _publish(wh, "mart", name, builders[name], run, on_event)
-
-
-def ensure_history(wh: Warehouse, history: DataFrame | None) -> None:
-    """Create the snapshot history once, seeded with ``history`` when given."""
-    if not wh.exists_table("reconciliation", SNAPSHOT_TABLE):
-        seed = history if history is not None else wh.spark.createDataFrame([], SNAPSHOT_SCHEMA)
-        wh.append(seed.select(*SNAPSHOT_SCHEMA.fieldNames()), "reconciliation", SNAPSHOT_TABLE, build="history-seed")
+    _build(wh, "mart", builders, inputs, on_event)
 
 
 def refresh_reconciliation(
@@ -109,11 +110,12 @@ def refresh_reconciliation(
     c: dict[str, DataFrame],
     history: DataFrame | None,
     as_of,
-    run: str,
+    inputs: str,
     totals: DataFrame,
-    snapshot_mode: str = "append",
+    only_set: bool = False,
     on_event=None,
 ) -> None:
+    """Replace the reconciliation tables and store the snapshot of ``as_of``, with ``only_set`` as its date's only one."""
     L, R, B = c["loans"], c["repayments"], c["branches"]
     aging = recon.recon_portfolio_aging(L, R, totals)
     builders = {
@@ -126,66 +128,43 @@ def refresh_reconciliation(
         "portfolio_risk_by_region": lambda: recon.portfolio_risk_by_region(aging, B),
         "overpayment_check": lambda: recon.overpayment_check(recon.loan_balance_check(L, R, totals)),
     }
-    for name in RECON_TABLES:
-        _publish(wh, "reconciliation", name, builders[name], run, on_event)
+    _build(wh, "reconciliation", builders, inputs, on_event)
     ensure_history(wh, history)
-    rows = recon.risk_snapshot_rows(aging, B, as_of)
-    if snapshot_mode == "replace_date":
-        wh.replace_dates(rows, "reconciliation", SNAPSHOT_TABLE, [as_date(as_of).isoformat()], build=f"{run}-snapshot")
-    else:
-        wh.append(rows, "reconciliation", SNAPSHOT_TABLE, build=f"{run}-snapshot", on_event=on_event)
+    store_refresh_set(wh, recon.risk_snapshot_rows(aging, B, as_of), as_of, only_set)
+    if on_event:
+        on_event("written", "reconciliation", SNAPSHOT_TABLE)
 
 
-def _counts(spark: SparkSession, wh: Warehouse, tables: list[tuple[str, str]], with_layer: bool) -> DataFrame:
-    rows = [(layer, name, _count(wh, layer, name)) for layer, name in tables]
+def _counts(wh: Warehouse, tables: list[tuple[str, str]], with_layer: bool) -> DataFrame:
+    rows = [(layer, name, wh.rows(layer, name)) for layer, name in tables]
     if with_layer:
-        return spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
-    return spark.createDataFrame([(n, c) for _, n, c in rows], "table_name string, row_count bigint")
+        return wh.spark.createDataFrame(rows, "layer string, table_name string, row_count bigint")
+    return wh.spark.createDataFrame([(n, c) for _, n, c in rows], "table_name string, row_count bigint")
 
 
 def core_refresh(spark: SparkSession, raw: dict[str, DataFrame], root: str) -> DataFrame:
     """Replace the six core tables; one row per table with its row count."""
     wh = Warehouse(spark, root)
-    wh.create_layers(("core",))
-    run, _ = wh.open_run("core_refresh", "all")
-    refresh_core(spark, wh, raw, run)
-    counts = _counts(spark, wh, [("core", n) for n in CORE_TABLES], with_layer=False)
-    wh.finish_run("core_refresh", "all", run)
-    return counts
+    refresh_core(wh, raw, signature(raw.values(), RULES))
+    return _counts(wh, [("core", n) for n in CORE_TABLES], with_layer=False)
 
 
 def mart_refresh(spark: SparkSession, core_tables: dict[str, DataFrame], root: str, as_of) -> DataFrame:
     """Replace the eight marts from the given core tables for ``as_of``; one row per mart."""
     wh = Warehouse(spark, root)
-    wh.create_layers(("mart",))
-    key = as_date(as_of).isoformat()
-    run, _ = wh.open_run("mart_refresh", key)
-    totals = _shared_totals(spark, core_tables["repayments"])
-    refresh_marts(wh, core_tables, as_of, run, totals)
-    counts = _counts(spark, wh, [("mart", n) for n in MART_TABLES], with_layer=False)
-    wh.finish_run("mart_refresh", key, run)
-    return counts
+    inputs = signature(core_tables.values(), RULES, as_date(as_of))
+    refresh_marts(wh, core_tables, as_of, inputs, _shared_totals(spark, core_tables["repayments"]))
+    return _counts(wh, [("mart", n) for n in MART_TABLES], with_layer=False)
 
 
 def reconciliation_refresh(
-    spark: SparkSession,
-    core_tables: dict[str, DataFrame],
-    history: DataFrame | None,
-    root: str,
-    as_of,
-    snapshot_mode: str = "append",
+    spark: SparkSession, core_tables: dict[str, DataFrame], history: DataFrame | None, root: str, as_of
 ) -> DataFrame:
     """Replace the eight reconciliation tables and add the ``as_of`` risk snapshot; one row per table."""
     wh = Warehouse(spark, root)
-    wh.create_layers(("reconciliation",))
-    key = as_date(as_of).isoformat()
-    run, _ = wh.open_run("reconciliation_refresh", key)
-    totals = _shared_totals(spark, core_tables["repayments"])
-    refresh_reconciliation(wh, core_tables, history, as_of, run, totals, snapshot_mode)
-    names = [("reconciliation", n) for n in RECON_TABLES] + [("reconciliation", SNAPSHOT_TABLE)]
-    counts = _counts(spark, wh, names, with_layer=False)
-    wh.finish_run("reconciliation_refresh", key, run)
-    return counts
+    inputs = signature(core_tables.values(), RULES, as_date(as_of))
+    refresh_reconciliation(wh, core_tables, history, as_of, inputs, _shared_totals(spark, core_tables["repayments"]))
+    return _counts(wh, [("reconciliation", n) for n in (*RECON_TABLES, SNAPSHOT_TABLE)], with_layer=False)
 
 
 def warehouse_refresh(
@@ -194,29 +173,24 @@ def warehouse_refresh(
     history: DataFrame | None,
     root: str,
     as_of,
-    snapshot_mode: str = "append",
+    only_set: bool = False,
     on_event: Event | None = None,
 ) -> DataFrame:
-    """Rebuild core, marts and reconciliation for ``as_of`` and add its risk snapshot.
+    """Rebuild core, marts and reconciliation for ``as_of`` and store its risk snapshot.
 
-    Resumes an unfinished run for the same ``as_of`` under ``root``.  Returns
-    one row per written table (23): layer, table_name and row_count.
+    The snapshot joins the sets that the history has for its date, or with
+    ``only_set`` takes their place.  Returns one row per written table (23):
+    layer, table_name and row_count.
     """
     wh = Warehouse(spark, root)
     wh.create_layers()
-    key = as_date(as_of).isoformat()
-    run, _ = wh.open_run("warehouse_refresh", key)
-    refresh_core(spark, wh, raw, run, on_event)
+    files = signature(raw.values(), RULES)
+    refresh_core(wh, raw, files, on_event)
+    inputs = signature(raw.values(), RULES, as_date(as_of)) if files else ""
     c = core_frames(wh)
     totals = _shared_totals(spark, c["repayments"])
-    refresh_marts(wh, c, as_of, run, totals, on_event)
-    refresh_reconciliation(wh, c, history, as_of, run, totals, snapshot_mode, on_event)
-    names = (
-        [("core", n) for n in CORE_TABLES]
-        + [("mart", n) for n in MART_TABLES]
-        + [("reconciliation", n) for n in RECON_TABLES]
-        + [("reconciliation", SNAPSHOT_TABLE)]
-    )
-    counts = _counts(spark, wh, names, with_layer=True)
-    wh.finish_run("warehouse_refresh", key, run)
-    return counts
+    refresh_marts(wh, c, as_of, inputs, totals, on_event)
+    refresh_reconciliation(wh, c, history, as_of, inputs, totals, only_set, on_event)
+    names = [("core", n) for n in CORE_TABLES] + [("mart", n) for n in MART_TABLES]
+    names += [("reconciliation", n) for n in (*RECON_TABLES, SNAPSHOT_TABLE)]
+    return _counts(wh, names, with_layer=True)

@@ -1,242 +1,165 @@
-"""Warehouse storage: layered Parquet tables with atomic, restartable writes.
+"""The warehouse: catalog tables in layers, each readable by name.
 
-Each table lives in ``<root>/<layer>/<name>/``.  Data is written by Spark into
-a fresh build folder (``b-<build id>``) that nobody reads yet; the write is
-then published by adding one entry to the table's commit log
-(``_log/<sequence>.json``), created with an atomic rename.  A reader takes the
-log, so it sees either the previous state or the new one, never a
-half-written folder.  A stopped job leaves at most an unpublished build
-folder behind, which no reader ever lists.
+A warehouse at ``hdfs:///warehouse/lending`` has one database per layer, named
+after its folder: ``lending_core.fact_loan``, ``lending_mart.loan_status``.
+Names belong to one location, so a run elsewhere never touches them.
 
-Three kinds of entry exist:
+Tables are ordinary Parquet tables of Spark's catalog, written in two ways:
 
-* ``replace`` - the build becomes the whole table (full refresh);
-* ``append`` - the build's rows are added (raw loads, snapshot history);
-* ``replace_date`` - the build's rows are added and earlier rows of the
-  listed ``snapshot_date`` values are hidden (restart-safe snapshot, backfill).
+* *replaced* tables are written to a new folder, to which the table's location
+  is then moved.  Readers see the old rows or the new ones.
+* *growing* tables are partitioned by ``load``, and Spark lists a partition
+  only once all its files are there.  A load that is already listed is not
+  added again, which makes a repeated step harmless.
 
-Earlier builds are kept rather than deleted, which also allows reading or
-restoring a previous state; removing old builds is an operator's decision.
+Folders that no table points to any more are kept; removing them is an
+operator's decision.  For names that outlast a session, the session needs a
+lasting catalog, such as a Hive metastore.
 """
 
 from __future__ import annotations
 
-import json
-import time
+import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 LAYERS = ("raw", "core", "mart", "reconciliation")
 
 
-def new_build_id(prefix: str = "") -> str:
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{prefix}{stamp}-{uuid.uuid4().hex[:10]}"
-
-
 class Warehouse:
-    """A warehouse rooted at ``root`` on any Hadoop-compatible file system."""
+    """The tables of the warehouse at ``root``, on any file system Spark can write to."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(self.root).getFileSystem(self._conf)
-
-    # -- file-system helpers -------------------------------------------------
-    def _p(self, path: str):
-        return self._Path(path)
+        self.name = re.sub(r"\W+", "_", self.root.rsplit("/", 1)[-1]).lower()
 
-    def exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._p(path)))
+    # -- names -----------------------------------------------------------------
+    def table(self, layer: str, name: str) -> str:
+        """The full name under which a table can be read."""
+        return f"{self.name}_{layer}.{name}"
 
-    def _list_names(self, path: str) -> list[str]:
-        if not self.exists(path):
-            return []
-        return sorted(str(s.getPath().getName()) for s in self._fs.listStatus(self._p(path)))
-
-    def _write_text(self, path: str, text: str) -> bool:
-        """Create ``path`` with ``text`` atomically; False if it already exists."""
-        tmp = f"{path}.{uuid.uuid4().hex}.tmp"
-        out = self._fs.create(self._p(tmp), False)
-        try:
-            out.write(bytearray(text.encode("utf-8")))
-        finally:
-            out.close()
-        published = not self.exists(path) and bool(self._fs.rename(self._p(tmp), self._p(path)))
-        if not published:
-            self._fs.delete(self._p(tmp), False)
-        return published
-
-    def _read_text(self, path: str) -> str:
-        stream = self._fs.open(self._p(path))
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-            )
-            lines = []
-            line = reader.readLine()
-            while line is not None:
-                lines.append(line)
-                line = reader.readLine()
-            return "\n".join(lines)
-        finally:
-            stream.close()
-
-    # -- layers and tables ---------------------------------------------------
     def create_layers(self, layers=LAYERS) -> None:
-        """Create the layer folders and catalog databases if absent."""
+        """Create the layers' databases if absent; refuse names that belong to another location."""
         for layer in layers:
-            self._fs.mkdirs(self._p(f"{self.root}/{layer}"))
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{layer}` LOCATION '{self.root}/{layer}'")
-
-    def table_path(self, layer: str, name: str) -> str:
-        return f"{self.root}/{layer}/{name}"
-
-    def log(self, layer: str, name: str) -> list[dict]:
-        """Published entries of a table's commit log, oldest first."""
-        folder = f"{self.table_path(layer, name)}/_log"
-        entries = []
-        for file_name in self._list_names(folder):
-            if file_name.endswith(".json"):
-                entries.append(json.loads(self._read_text(f"{folder}/{file_name}")))
-        return entries
-
-    def _commit(self, layer: str, name: str, entry: dict) -> None:
-        folder = f"{self.table_path(layer, name)}/_log"
-        self._fs.mkdirs(self._p(folder))
-        while True:
-            seq = len([n for n in self._list_names(folder) if n.endswith(".json")])
-            if self._write_text(f"{folder}/{seq:012d}.json", json.dumps(entry)):
-                return
-
-    def exists_table(self, layer: str, name: str) -> bool:
-        return bool(self.log(layer, name))
-
-    def live_builds(self, layer: str, name: str) -> list[tuple[str, set]]:
-        """Builds visible in the current state, each with the snapshot dates hidden from it."""
-        live: list[tuple[str, set]] = []
-        for entry in self.log(layer, name):
-            if entry["op"] == "replace":
-                live = []
-            elif entry["op"] == "replace_date":
-                for _, hidden in live:
-                    hidden.update(entry["dates"])
-            live.append((entry["build"], set()))
-        return live
-
-    def read(self, layer: str, name: str, schema: StructType | None = None) -> DataFrame:
-        """The table's current state."""
-        live = self.live_builds(layer, name)
-        if not live:
-            raise FileNotFoundError(f"{layer}.{name} has no published data under {self.root}")
-        paths = [self._build_path(layer, name, b) for b, _ in live]
-        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
-        df = reader.parquet(*paths)
-        for build, hidden in live:
-            if hidden:
-                in_build = F.col("_metadata.file_path").contains(build)
-                df = df.where(~(in_build & F.col("snapshot_date").cast("string").isin(sorted(hidden))))
-        return df
-
-    def _build_path(self, layer: str, name: str, build: str) -> str:
-        return build if "/" in build else f"{self.table_path(layer, name)}/{build}"
-
-    def adopt(self, path: str, layer: str, name: str, run: str = "adopted") -> bool:
-        """Publish existing Parquet data at ``path`` as rows of ``layer.name`` without copying it."""
-        if any(e.get("run") == run for e in self.log(layer, name)):
-            return False
-        self._commit(layer, name, {"op": "append", "build": path, "run": run, "at": time.time()})
-        return True
-
-    def published_builds(self, layer: str, name: str) -> set[str]:
-        return {e["build"] for e in self.log(layer, name)}
-
-    def _write_build(self, df: DataFrame, layer: str, name: str, build: str, partition_by=None) -> str:
-        path = f"{self.table_path(layer, name)}/{build}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        return path
-
-    def register(self, layer: str, name: str) -> None:
-        """Point the catalog table at the current build, if one build holds the whole table."""
-        live = self.live_builds(layer, name)
-        if len(live) == 1 and not live[0][1]:
-            location = f"{self.table_path(layer, name)}/{live[0][0]}"
-            self.spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")
-            self.spark.sql(
-                f"CREATE TABLE `{layer}`.`{name}` USING parquet LOCATION '{location}'"
-            )
-
-    def replace(self, df: DataFrame, layer: str, name: str, build: str | None = None, on_event=None) -> str:
-        """Publish ``df`` as the whole of ``layer.name``; returns the build id."""
-        build = build or new_build_id("b-")
-        attempt = f"{build}-{uuid.uuid4().hex[:6]}"
-        self._write_build(df, layer, name, attempt)
+            database, folder = f"{self.name}_{layer}", f"{self.root}/{layer}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}'")
+            holder = self.spark.catalog.getDatabase(database).locationUri
+            if holder.split(":", 1)[-1].lstrip("/") != folder.split(":", 1)[-1].lstrip("/"):
+                raise ValueError(f"database {database} belongs to the warehouse at {holder}")
+
+    def exists(self, layer: str, name: str) -> bool:
+        return self.spark.catalog.tableExists(self.table(layer, name))
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        """The table's rows, without the number of the load that brought them."""
+        return self.spark.table(self.table(layer, name)).drop("load")
+
+    def _property(self, layer: str, name: str, key: str) -> str | None:
+        if not self.exists(layer, name):
+            return None
+        listed = {row.key: row.value for row in self.spark.sql(f"SHOW TBLPROPERTIES {self.table(layer, name)}").collect()}
+        return listed.get(key) or None
+
+    # -- replaced tables -------------------------------------------------------
+    def replace(self, df: DataFrame, layer: str, name: str, made_from: str = "", on_event=None) -> int:
+        """Make ``df`` the whole of a table; returns its number of rows.
+
+        ``made_from`` names the inputs (see ``signature``), for ``is_made_from``.
+        """
+        self.create_layers((layer,))
+        table, folder, counted = self.table(layer, name), f"{self.root}/{layer}/{name}/{uuid.uuid4().hex}", Observation()
+        df.observe(counted, F.count(F.lit(1)).alias("rows")).write.parquet(folder)
+        rows = counted.get.get("rows", 0)
         if on_event:
             on_event("written", layer, name)
-        self._commit(layer, name, {"op": "replace", "build": attempt, "run": build, "at": time.time()})
-        self.register(layer, name)
-        if on_event:
-            on_event("committed", layer, name)
-        return attempt
+        set_properties = lambda inputs: self.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('made_from' = '{inputs}', 'rows' = '{rows}')")
+        if self.exists(layer, name) and self.spark.table(table).schema == self.spark.read.parquet(folder).schema:
+            set_properties("")  # until the rows are there, nothing is known of their inputs
+            self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{folder}'")
+        set_properties(made_from)
+        return rows
+
+    def is_made_from(self, layer: str, name: str, inputs: str) -> bool:
+        """True if the table was last replaced by a build from the same inputs."""
+        return bool(inputs) and self._property(layer, name, "made_from") == inputs
+
+    def rows(self, layer: str, name: str) -> int:
+        """The number of rows, from the table's last write if it recorded them."""
+        counted = self._property(layer, name, "rows")
+        return int(counted) if counted is not None else self.read(layer, name).count()
+
+    # -- growing tables --------------------------------------------------------
+    def loads(self, layer: str, name: str) -> list[str]:
+        """The partitions of a growing table, such as ``load=given.1f0c...``."""
+        if not self.exists(layer, name):
+            return []
+        return [row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.table(layer, name)}").collect()]
 
-    def append(self, df: DataFrame, layer: str, name: str, build: str | None = None, on_event=None) -> bool:
-        """Add ``df``'s rows to ``layer.name`` once per build id; False if that build was already added."""
-        build = build or new_build_id("a-")
-        if any(e.get("run") == build for e in self.log(layer, name)):
-            return False
-        attempt = f"{build}-{uuid.uuid4().hex[:6]}"
-        self._write_build(df, layer, name, attempt)
-        if on_event:
-            on_event("written", layer, name)
-        self._commit(layer, name, {"op": "append", "build": attempt, "run": build, "at": time.time()})
-        if on_event:
-            on_event("committed", layer, name)
-        return True
+    def has_load(self, layer: str, name: str, load: str) -> bool:
+        return any(f"load={load}." in part for part in self.loads(layer, name))
+
+    def read_load(self, layer: str, name: str, load: str) -> DataFrame:
+        """The rows that one load brought."""
+        return self.spark.table(self.table(layer, name)).where(F.col("load").startswith(f"{load}.")).drop("load")
 
-    def replace_dates(self, df: DataFrame, layer: str, name: str, days: list[str], build: str | None = None) -> bool:
-        """Add ``df`` (rows of the given snapshot dates) and hide earlier rows of those dates.
+    def add(self, df: DataFrame, layer: str, name: str, load: str, by: str | None = None, key: str | None = None) -> bool:
+        """Add ``df``'s rows to a growing table, once for each ``load``; False if they were there.
 
-        One build and one log entry cover all dates, so a backfill of many
-        dates is published at once; a date without new rows simply disappears.
+        The table is created on first use: partitioned by column ``by`` too,
+        and bucketed by ``key``, so that looking keys up in it needs no shuffle
+        of its rows.
         """
-        build = build or new_build_id("d-")
-        if any(e.get("run") == build for e in self.log(layer, name)):
+        if self.has_load(layer, name, load):
             return False
-        attempt = f"{build}-{uuid.uuid4().hex[:6]}"
-        self._write_build(df, layer, name, attempt)
-        entry = {"op": "replace_date", "build": attempt, "run": build, "dates": sorted(days), "at": time.time()}
-        self._commit(layer, name, entry)
+        self.exchange(df.withColumn("load", F.lit(load)), layer, name, [], by, key)
         return True
 
-    # -- run journal ---------------------------------------------------------
-    def open_run(self, job: str, key: str) -> tuple[str, bool]:
-        """Resume the unfinished run of ``job`` for ``key`` or start a new one; returns (run id, resumed)."""
-        folder = f"{self.root}/_runs/{job}/{key}"
-        names = self._list_names(folder)
-        started = [n[: -len(".started")] for n in names if n.endswith(".started")]
-        finished = {n[: -len(".finished")] for n in names if n.endswith(".finished")}
-        unfinished = [r for r in started if r not in finished]
-        if unfinished:
-            return unfinished[-1], True
-        run = new_build_id("r-")
-        self._fs.mkdirs(self._p(folder))
-        self._write_text(f"{folder}/{run}.started", json.dumps({"at": time.time()}))
-        return run, False
-
-    def finish_run(self, job: str, key: str, run: str) -> None:
-        self._write_text(f"{self.root}/_runs/{job}/{key}/{run}.finished", json.dumps({"at": time.time()}))
-
-    def done_in_run(self, layer: str, name: str, run: str) -> bool:
-        """True when the table's current state was published by ``run``."""
-        entries = self.log(layer, name)
-        replaces = [e for e in entries if e["op"] == "replace"]
-        return bool(replaces) and replaces[-1].get("run") == run
+    def exchange(self, df: DataFrame, layer: str, name: str, older: list[str], by: str | None = None, key: str | None = None) -> None:
+        """Add ``df``, whose column load names each row's load, and take the partitions ``older`` out.
+
+        Each attempt has partitions of its own, so files that a stopped one
+        left are never read.  After a stop between the two steps both sets are
+        there, until the exchange is run again.
+        """
+        self.create_layers((layer,))
+        table, buckets = self.table(layer, name), int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        if not self.exists(layer, name):
+            columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in df.schema)
+            partitions = f"PARTITIONED BY ({by + ', ' if by else ''}load)"
+            bucketed = f"CLUSTERED BY ({key}) INTO {buckets} BUCKETS" if key else ""
+            location = f"{self.root}/{layer}/{name}/{uuid.uuid4().hex}"
+            self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {partitions} {bucketed} LOCATION '{location}'")
+        rows = df.withColumn("load", F.concat("load", F.lit(f".{uuid.uuid4().hex}"))).select(*self.spark.table(table).columns)
+        if key:
+            rows = rows.repartition(buckets, key)
+        rows.write.insertInto(table)
+        self.drop_loads(layer, name, older)
+
+    def drop_loads(self, layer: str, name: str, parts: list[str]) -> None:
+        """Take partitions (as ``loads`` lists them) out of a growing table; their files stay."""
+        for part in parts:
+            spec = ", ".join("{} = '{}'".format(*item.split("=", 1)) for item in part.split("/"))
+            self.spark.sql(f"ALTER TABLE {self.table(layer, name)} DROP IF EXISTS PARTITION ({spec})")
+
+
+def signature(frames, *options) -> str:
+    """A short name for the files behind ``frames`` and for ``options``; empty if a frame does not come from files.
+
+    It changes whenever a file is added, removed or rewritten.
+    """
+    total = 0
+    file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    for place, frame in enumerate(frames, 1):
+        try:
+            files = frame.select(file.alias("file")).distinct()
+        except AnalysisException:
+            return ""
+        total += place * (files.agg(F.sum(F.col("file").cast("decimal(38,0)"))).first()[0] or 0)
+    return uuid.uuid5(uuid.NAMESPACE_URL, repr((int(total), *map(str, options)))).hex

@@ -12,11 +12,7 @@ from pyspark.sql import functions as F
 
 from loanbook import jobs
 from loanbook.operators import marts, schedule, sketches
-from loanbook.plans import refresh
-from loanbook.session import fresh_location
-from loanbook.sources.schemas import RAW_SCHEMAS
 from loanbook.sources.tables import Book
-from loanbook.sources.warehouse import Warehouse
 
 
 def duck(folder: str, sql: str):
@@ -167,36 +163,6 @@ def test_zero_term_is_an_error(spark):
         marts.mart_delinquency(loans, reps, branches, "2026-06-30").collect()
 
 
-def test_refresh_resumes_to_the_uninterrupted_state(spark, small_dir):
-    once = {(r.layer, r.table_name): r.row_count for r in jobs.warehouse_refresh(spark, small_dir).collect()}
-    resumed = {(r.layer, r.table_name): r.row_count for r in jobs.refresh_restart(spark, small_dir).collect()}
-    assert len(once) == 23 and once == resumed
-    history_rows = duck(small_dir, "SELECT count(*) FROM risk_snapshots")[0][0]
-    new_rows = once[("reconciliation", "portfolio_risk_by_region")]
-    assert once[("reconciliation", "portfolio_risk_snapshot")] == history_rows + new_rows
-
-
-def test_interrupted_table_is_never_visible(spark, small_dir):
-    root = fresh_location(spark, "test-wh")
-    book = Book(spark, small_dir)
-    raw = {n: book.table(n) for n in RAW_SCHEMAS}
-
-    def stop(event, layer, name):
-        if event == "written" and (layer, name) == ("mart", "loan_status"):
-            raise RuntimeError("stop")
-
-    with pytest.raises(RuntimeError):
-        refresh.warehouse_refresh(spark, raw, book.risk_snapshots, root, "2026-06-30", on_event=stop)
-    wh = Warehouse(spark, root)
-    assert not wh.exists_table("mart", "loan_status")
-    assert wh.exists_table("mart", "repayment_performance")
-    refresh.warehouse_refresh(spark, raw, book.risk_snapshots, root, "2026-06-30")
-    refresh.warehouse_refresh(spark, raw, book.risk_snapshots, root, "2026-06-30", snapshot_mode="replace_date")
-    history = wh.read("reconciliation", "portfolio_risk_snapshot")
-    new_sets = history.where(F.col("snapshot_date") == F.lit(dt.date(2026, 6, 30))).count()
-    assert new_sets == wh.read("reconciliation", "portfolio_risk_by_region").count()
-
-
 def test_snapshot_replace_date_is_idempotent(spark, small_dir):
     first = sorted(jobs.snapshot_replace_date(spark, small_dir, as_of="2025-03-31").collect(), key=repr)
     again = sorted(jobs.snapshot_replace_date(spark, small_dir, as_of="2025-03-31").collect(), key=repr)
@@ -207,41 +173,6 @@ def test_snapshot_replace_date_is_idempotent(spark, small_dir):
     assert len({(r.region, r.delinquency_bucket) for r in dated}) == len(dated)
 
 
-def test_raw_load_then_reload_rejects(spark, small_dir):
-    book = Book(spark, small_dir)
-    raw = {n: book.table(n) for n in RAW_SCHEMAS}
-    root = fresh_location(spark, "test-wh")
-    from loanbook.plans.loading import load_raw_tables
-
-    first = {r.table_name: r for r in load_raw_tables(spark, raw, root).collect()}
-    assert all(r.status == "loaded" and r.rows_written == r.rows_in for r in first.values())
-    second = {r.table_name: r for r in load_raw_tables(spark, raw, root).collect()}
-    assert all(r.status == "rejected" and r.rows_written == 0 for r in second.values())
-    assert Warehouse(spark, root).read("raw", "loans").count() == first["loans"].rows_in
-
-
-def test_feed_append_rejects_bad_batch_and_takes_good_once(spark, small_dir):
-    out = jobs.append_repayment_batch(spark, small_dir).first()
-    total = duck(small_dir, "SELECT count(*) FROM repayments")[0][0]
-    assert out.status == "rejected" and out.rows_appended == 0 and out.repayments_after == total
-    from loanbook.plans import loading
-
-    wh = Warehouse(spark, fresh_location(spark, "test-wh"))
-    loading.adopt_raw(wh, "repayments", f"{small_dir}/repayments.parquet")
-    # Made-up postings with fresh ids.
-    good = spark.createDataFrame(
-        [(9_000_000_001, 19999999, dt.date(2026, 7, 1), 12.345, 0, dt.datetime(2026, 7, 1, 9)),
-         (9_000_000_002, None, None, None, None, dt.datetime(2026, 7, 1, 9))],
-        "repayment_id bigint, loan_id bigint, payment_date date, amount_paid double, days_past_due int, received_at timestamp",
-    )
-    first = loading.append_feed(spark, wh, good, "repayments", "repayments_after").first()
-    assert first.status == "appended" and first.repayments_after == total + 2
-    again = loading.append_feed(spark, wh, good, "repayments", "repayments_after").first()
-    assert again.status == "rejected" and again.repayments_after == total + 2
-    amount = wh.read("raw", "repayments").where(F.col("repayment_id") == 9_000_000_001).first().amount_paid
-    assert amount == decimal.Decimal("12.35")
-
-
 def test_par_model_quality(spark, request):
     data_dir = str(request.getfixturevalue("small_dir")).replace("sf0.001", "sf0.01")
     scores = jobs.par_model_score(spark, data_dir)
