@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import (
+    allocation,
     batches,
     controls,
     core,
@@ -25,10 +26,11 @@ from loanbook.operators import (
     marts,
     models,
     reconciliation as recon,
+    refinancing,
     schedule,
     sketches,
 )
-from loanbook.plans import loading, refresh, snapshots
+from loanbook.plans import closing, customers, loading, refresh, snapshots
 from loanbook.streaming import repayments as streams
 from loanbook.session import fresh_location
 from loanbook.sources.schemas import RAW_TABLES
@@ -40,6 +42,8 @@ REPORTING_DATE = "2026-06-30"
 HISTORY_FIRST = "2024-07-31"
 HISTORY_LAST = "2026-05-31"
 POINT_IN_TIME_DATE = "2025-12-31"
+# The day on which the last incoming postings arrived.
+CLOSING_DATE = "2026-07-07"
 
 
 def _book(spark: SparkSession, data_dir: str) -> Book:
@@ -300,6 +304,11 @@ def roll_rate_matrix(spark, data_dir):
     return history.roll_rate_matrix(b.loans, b.repayments, history.month_ends(HISTORY_FIRST, REPORTING_DATE))
 
 
+def vintage_curves(spark, data_dir, as_of=REPORTING_DATE):
+    b = _book(spark, data_dir)
+    return history.vintage_curves(b.loans, b.repayments, as_of)
+
+
 # -- schedule -----------------------------------------------------------------
 
 def price_loans(spark, data_dir):
@@ -328,6 +337,11 @@ def maturity_ladder(spark, data_dir, as_of=REPORTING_DATE):
     return schedule.maturity_ladder(b.loans, b.repayments, as_of)
 
 
+def allocate_payments(spark, data_dir, as_of=REPORTING_DATE):
+    b = _book(spark, data_dir)
+    return allocation.allocate_payments(b.loans, b.repayments, as_of)
+
+
 # -- dashboards ---------------------------------------------------------------
 
 def executive_kpis(spark, data_dir):
@@ -450,6 +464,22 @@ def append_customer_batch(spark, data_dir, root=None):
     return _feed_into(spark, data_dir, "customers", "customer_batch", "customers_after", root)
 
 
+def refinancing_check(spark, data_dir):
+    b = _book(spark, data_dir)
+    return refinancing.refinancing_check(b.loans, b.repayments)
+
+
+def customer_history(spark, data_dir, root=None):
+    b = _book(spark, data_dir)
+    return customers.apply_registrations(Warehouse(spark, root or fresh_location(spark, "warehouse")), b.customers, b.customer_batch)
+
+
+def daily_close(spark, data_dir, as_of=CLOSING_DATE, root=None):
+    b = _book(spark, data_dir)
+    wh = Warehouse(spark, root or fresh_location(spark, "warehouse"))
+    return closing.daily_close(wh, _raw(b), b.risk_snapshots, b.repayment_batch, as_of)
+
+
 # -- sketches -----------------------------------------------------------------
 
 def approx_customers_per_branch(spark, data_dir):

@@ -1,11 +1,10 @@
-"""Dated history of delinquency: month-end bands, snapshot backfill, trends and roll rates.
-
-A loan's five-band risk band on a date d uses only its repayments dated on or
-before d.  Instead of one pass per date, each repayment is assigned to the
-first reporting date on or after its payment date, the worst days past due is
-taken per (loan, date), and a running maximum over each loan's dates gives
-its worst as of every date.  The work is one aggregation of the repayments
-plus a window over at most ``2 * len(dates)`` rows per loan - no join.
+"""Dated history of delinquency: month-end bands, snapshot backfill, vintages, trends and roll rates.
+
+A loan's five-band risk band on a date uses only its repayments dated by then.
+Few loans change band more than a few times, so history is kept as *changes*:
+one row when a loan enters the book and one whenever its band moves.  How many
+loans stand in a band on each date is then a running sum of changes, over
+groups as few as regions or vintages, and no loan is repeated for every date.
 """
 
 from __future__ import annotations
@@ -18,8 +17,9 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.bands import risk_band
 from loanbook.functions.measures import known_branch
-from loanbook.functions.money import BALANCE, MONEY_SUM
+from loanbook.functions.money import BALANCE, MONEY_SUM, cents, from_cents
 from loanbook.operators.marts import as_date
+from loanbook.session import checkpoint_dir
 
 
 def month_ends(first, last) -> list[dt.date]:
@@ -32,85 +32,127 @@ def month_ends(first, last) -> list[dt.date]:
     return out
 
 
-def bands_at_dates(loans: DataFrame, repayments: DataFrame, dates: list) -> DataFrame:
-    """One row per (loan, date) with the loan disbursed on or before the date.
+def bucket_changes(loans: DataFrame, repayments: DataFrame, dates: list) -> DataFrame:
+    """One row per loan for the first of ``dates`` it is in the book, and for each at which its bucket has changed.
 
-    Columns: loan_id, branch_id, loan_amount, snapshot_date, worst (largest
-    non-NULL days past due of repayments dated on or before the date, 0 if
-    none) and delinquency_bucket (five-band rule).
+    Columns: loan_id, branch_id, loan_amount, disbursement_date, snapshot_date,
+    delinquency_bucket and previous_bucket (NULL in a loan's first row).  The
+    bucket follows the largest non-NULL days past due so far, 0 if none.
     """
-    days = sorted(as_date(d) for d in dates)
-    arr = F.array(*[F.lit(d) for d in days])
-    first_on_or_after = F.array_min(F.filter(arr, lambda d: d >= F.col("payment_date")))
-    per_date = (
-        repayments.where(F.col("payment_date").isNotNull() & F.col("loan_id").isNotNull())
-        .withColumn("snapshot_date", first_on_or_after)
+    days = F.array(*[F.lit(d) for d in sorted(as_date(d) for d in dates)])
+    first_from = lambda day: F.array_min(F.filter(days, lambda d: d >= day))
+    late = (
+        repayments.where(F.col("payment_date").isNotNull() & F.col("loan_id").isNotNull() & F.col("days_past_due").isNotNull())
+        .groupBy("loan_id", first_from(F.col("payment_date")).alias("snapshot_date"))
+        .agg(F.max("days_past_due").alias("late"))
         .where(F.col("snapshot_date").isNotNull())
-        .groupBy("loan_id", "snapshot_date")
-        .agg(F.max("days_past_due").alias("_worst_in_period"))
-    )
-    grid = loans.where(F.col("disbursement_date").isNotNull()).select(
-        "loan_id",
-        "branch_id",
-        "loan_amount",
-        F.explode(F.filter(arr, lambda d: d >= F.col("disbursement_date"))).alias("snapshot_date"),
-        F.lit(None).cast("int").alias("_worst_in_period"),
-        F.lit(1).alias("_is_grid"),
     )
-    events = per_date.select(
+    entry = loans.select(
         "loan_id",
-        F.lit(None).cast("bigint").alias("branch_id"),
-        F.lit(None).cast(loans.schema["loan_amount"].dataType).alias("loan_amount"),
-        "snapshot_date",
-        "_worst_in_period",
-        F.lit(0).alias("_is_grid"),
+        first_from(F.col("disbursement_date")).alias("snapshot_date"),
+        F.struct("branch_id", "loan_amount", "disbursement_date", first_from(F.col("disbursement_date")).alias("entered")).alias("loan"),
+    ).where(F.col("snapshot_date").isNotNull())
+    whole = Window.partitionBy("loan_id")
+    rows = entry.unionByName(late, allowMissingColumns=True).withColumn("loan", F.max("loan").over(whole)).where(F.col("loan").isNotNull())
+    # What was late before the loan entered the book counts from its first date on.
+    placed = rows.withColumn("snapshot_date", F.greatest("snapshot_date", "loan.entered"))
+    by_date = whole.orderBy("snapshot_date")
+    worst = F.max("late").over(by_date.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    return (
+        placed.withColumn("delinquency_bucket", risk_band(F.coalesce(worst, F.lit(0))))
+        .withColumns({"previous_bucket": F.lag("delinquency_bucket").over(by_date)})
+        .where(F.col("previous_bucket").isNull() | (F.col("previous_bucket") != F.col("delinquency_bucket")))
+        .select("loan_id", "loan.branch_id", "loan.loan_amount", "loan.disbursement_date", "snapshot_date", "delinquency_bucket", "previous_bucket")
     )
-    # Repayment maxima and the loan's reporting dates meet in one window per
-    # loan; a repayment dated before disbursement still counts from the
-    # loan's first reporting date on.
-    running = (
-        Window.partitionBy("loan_id")
-        .orderBy("snapshot_date", "_is_grid")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def standing(changes: DataFrame, dates: list, *group: str) -> DataFrame:
+    """Loans and principal in each bucket of each ``group`` on every one of ``dates``.
+
+    Columns: the group's, delinquency_bucket, snapshot_date, number_of_loans,
+    portfolio_amount (NULL if no loan has an amount); empty buckets are left out.
+    """
+    days = F.array(*[F.lit(d) for d in sorted(as_date(d) for d in dates)])
+    entering = F.struct(F.col("delinquency_bucket").alias("bucket"), F.lit(1).alias("sign"))
+    leaving = F.struct(F.col("previous_bucket").alias("bucket"), F.lit(-1).alias("sign"))
+    moves = changes.select(*group, "snapshot_date", "loan_amount", F.inline(F.array(entering, leaving))).where(F.col("bucket").isNotNull())
+    amount = cents(F.col("loan_amount"))
+    net = moves.groupBy(*group, "bucket", "snapshot_date").agg(
+        F.sum("sign").alias("loans"),
+        F.coalesce(F.sum(F.col("sign") * amount), F.lit(0)).alias("cents"),
+        F.coalesce(F.sum(F.when(amount.isNotNull(), F.col("sign"))), F.lit(0)).alias("amounts"),
     )
-    worst = F.coalesce(F.max("_worst_in_period").over(running), F.lit(0))
+    line = Window.partitionBy(*group, "bucket").orderBy("snapshot_date")
+    until = F.lead("snapshot_date").over(line)
+    holds = F.filter(days, lambda d: (d >= F.col("snapshot_date")) & (F.col("until").isNull() | (d < F.col("until"))))
     return (
-        grid.unionByName(events)
-        .withColumn("worst", worst)
-        .where(F.col("_is_grid") == 1)
-        .withColumn("delinquency_bucket", risk_band(F.col("worst")))
-        .drop("_worst_in_period", "_is_grid")
+        net.withColumns({**{name: F.sum(name).over(line) for name in ("loans", "cents", "amounts")}, "until": until})
+        .where(F.col("loans") > 0)
+        .select(
+            *group,
+            F.col("bucket").alias("delinquency_bucket"),
+            F.explode(holds).alias("snapshot_date"),
+            F.col("loans").alias("number_of_loans"),
+            F.when(F.col("amounts") > 0, from_cents(F.col("cents"), MONEY_SUM)).alias("portfolio_amount"),
+        )
     )
 
 
 def snapshot_backfill(loans: DataFrame, repayments: DataFrame, branches: DataFrame, dates: list) -> DataFrame:
     """The regional risk snapshot restated for each date, as the book stood then (known branches only)."""
-    b = bands_at_dates(loans, repayments, dates)
-    return (
-        known_branch(b, branches, "region")
-        .groupBy("snapshot_date", F.col("branch_region").alias("region"), "delinquency_bucket")
-        .agg(
-            F.sum("loan_amount").cast(MONEY_SUM).alias("portfolio_amount"),
-            F.count(F.lit(1)).alias("number_of_loans"),
-        )
+    changes = known_branch(bucket_changes(loans, repayments, dates), branches, "region").withColumnRenamed("branch_region", "region")
+    return standing(changes, dates, "region").select("snapshot_date", "region", "delinquency_bucket", "portfolio_amount", "number_of_loans")
+
+
+def vintage_curves(loans: DataFrame, repayments: DataFrame, as_of) -> DataFrame:
+    """Share of principal per bucket and month since disbursement, for each disbursement month up to ``as_of``."""
+    first = loans.agg(F.min("disbursement_date")).first()[0] or as_date(as_of)
+    dates = [d for d in month_ends(first, as_of) if d <= as_date(as_of)]
+    if not dates:
+        dates = month_ends(as_of, as_of)
+        loans = loans.limit(0)
+    changes = bucket_changes(loans, repayments, dates).withColumn("vintage_month", F.trunc("disbursement_date", "month"))
+    amount = F.coalesce("portfolio_amount", F.lit(0)).cast(MONEY_SUM)
+    whole = F.sum("portfolio_amount").over(Window.partitionBy("vintage_month", "snapshot_date"))
+    return standing(changes, dates, "vintage_month").select(
+        "vintage_month",
+        F.round(F.months_between("snapshot_date", F.last_day("vintage_month"))).cast("int").alias("months_since"),
+        "delinquency_bucket",
+        "number_of_loans",
+        amount.alias("portfolio_amount"),
+        F.when(whole != 0, amount.cast("double") / whole.cast("double")).alias("principal_share"),
     )
 
 
 def roll_rate_matrix(loans: DataFrame, repayments: DataFrame, dates: list) -> DataFrame:
-    """Loan counts and principal moving from each band at one date to each band at the next."""
-    b = bands_at_dates(loans, repayments, dates)
-    nxt = Window.partitionBy("loan_id").orderBy("snapshot_date")
-    pairs = b.select(
-        "loan_id",
-        "loan_amount",
-        F.col("snapshot_date").alias("from_date"),
-        F.lead("snapshot_date").over(nxt).alias("to_date"),
-        F.col("delinquency_bucket").alias("from_bucket"),
-        F.lead("delinquency_bucket").over(nxt).alias("to_bucket"),
-    ).where(F.col("to_date").isNotNull())
-    return pairs.groupBy("from_date", "to_date", "from_bucket", "to_bucket").agg(
-        F.count(F.lit(1)).alias("number_of_loans"),
-        F.sum("loan_amount").cast(MONEY_SUM).alias("portfolio_amount"),
+    """Loan counts and principal moving from each band at one date to each band at the next.
+
+    Movers are the changes themselves; those who stay are what stood in the
+    band less what moved out of it.
+    """
+    days = sorted(as_date(d) for d in dates)
+    changes = bucket_changes(loans, repayments, days)
+    checkpoint_dir(loans.sparkSession)
+    changes = changes.checkpoint()
+    step = F.array(*[F.struct(F.lit(a).alias("from_date"), F.lit(b).alias("to_date")) for a, b in zip(days, days[1:])])
+    steps = loans.sparkSession.range(1).select(F.inline(step))
+    amount = cents(F.col("loan_amount"))
+    moved = changes.where(F.col("previous_bucket").isNotNull()).groupBy("snapshot_date", "previous_bucket", "delinquency_bucket").agg(
+        F.count(F.lit(1)).alias("loans"), F.sum(amount).alias("cents")
+    )
+    movers = moved.join(F.broadcast(steps), F.col("snapshot_date") == F.col("to_date")).select(
+        "from_date", "to_date", F.col("previous_bucket").alias("from_bucket"), F.col("delinquency_bucket").alias("to_bucket"), "loans", "cents"
+    )
+    stood = standing(changes, days).join(F.broadcast(steps), F.col("snapshot_date") == F.col("from_date")).select(
+        "from_date", "to_date", F.col("delinquency_bucket").alias("from_bucket"), F.col("delinquency_bucket").alias("to_bucket"),
+        F.col("number_of_loans").alias("loans"), cents(F.col("portfolio_amount")).alias("cents"),
+    )
+    left = movers.select("from_date", "to_date", "from_bucket", F.col("from_bucket").alias("to_bucket"), (-F.col("loans")).alias("loans"), (-F.col("cents")).alias("cents"))
+    return (
+        movers.union(stood).union(left)
+        .groupBy("from_date", "to_date", "from_bucket", "to_bucket")
+        .agg(F.sum("loans").alias("number_of_loans"), from_cents(F.sum("cents"), MONEY_SUM).alias("portfolio_amount"))
+        .where(F.col("number_of_loans") > 0)
     )
 
 

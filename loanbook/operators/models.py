@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from loanbook.functions.bands import PAR_DAYS
 from loanbook.functions.measures import repayment_totals
-from loanbook.operators.history import bands_at_dates, roll_rate_matrix
+from loanbook.operators.history import bucket_changes, roll_rate_matrix
 
 CATEGORICAL = ["region", "gender", "risk_segment", "term_bucket"]
 NUMERIC = ["loan_amount_d", "term_weeks_d", "interest_rate_d", "disbursement_day", "age_d", "age_missing"]
@@ -150,7 +150,7 @@ def delinquency_forecast(loans: DataFrame, repayments: DataFrame, dates: list) -
         .select(F.col("from_bucket").alias("current_bucket"), F.col("to_bucket").alias("forecast_bucket"), "probability")
     )
     last = ordered[-1]
-    current = bands_at_dates(loans, repayments, [last]).select(
+    current = bucket_changes(loans, repayments, [last]).select(
         "loan_id", F.col("snapshot_date").alias("as_of_date"), F.col("delinquency_bucket").alias("current_bucket")
     )
     return current.join(F.broadcast(transitions), "current_bucket", "left").select(

@@ -16,10 +16,7 @@ from pyspark.sql.types import DoubleType
 
 from loanbook.functions.money import MONEY, cents, exact_quotient, from_cents
 from loanbook.operators.marts import as_date
-
-# Loans are numbered in blocks of this many consecutive ids when assigning
-# gap-free repayment ids, so no window ever spans the whole table.
-NUMBERING_BLOCKS = 4096
+from loanbook.session import checkpoint_dir
 
 
 def collection_efficiency(loans: DataFrame, repayments: DataFrame, as_of) -> DataFrame:
@@ -102,62 +99,51 @@ def repayment_schedule(loans: DataFrame, as_of) -> DataFrame:
     The amount is total / term rounded to the cent, the same every week, with
     no final adjustment.
     """
+    return instalments(instalment_plans(loans, as_of))
+
+
+def instalment_plans(loans: DataFrame, as_of) -> DataFrame:
+    """Loans with instalments due on or before ``as_of``: loan_id, disbursement_date, amount_due and weeks, their number."""
     eligible = loans.where(
         F.col("disbursement_date").isNotNull()
         & F.col("expected_total_payment").isNotNull()
         & (F.col("term_weeks") >= 1)
-    ).withColumn("_due", _weeks_due(as_of))
-    due = eligible.where(F.col("_due") >= 1)
-    return due.select(
-        "loan_id",
-        F.explode(F.sequence(F.lit(0), (F.col("_due") - 1).cast("int"))).alias("week"),
-        "disbursement_date",
-        F.round(exact_quotient(F.col("expected_total_payment"), F.col("term_weeks")), 2)
-        .cast(MONEY)
-        .alias("amount_due"),
-    ).select(
-        "loan_id",
-        "week",
-        F.date_add("disbursement_date", F.col("week") * 7).alias("payment_date"),
-        "amount_due",
+    )
+    amount = F.round(exact_quotient(F.col("expected_total_payment"), F.col("term_weeks")), 2).cast(MONEY)
+    plans = eligible.select("loan_id", "disbursement_date", amount.alias("amount_due"), _weeks_due(as_of).alias("weeks"))
+    return plans.where(F.col("weeks") >= 1)
+
+
+def instalments(plans: DataFrame, *more: str) -> DataFrame:
+    """One row per instalment of ``plans``: loan_id, week, payment_date, amount_due and the columns ``more``."""
+    weeks = F.explode(F.sequence(F.lit(0), (F.col("weeks") - 1).cast("int"))).alias("week")
+    return plans.select("loan_id", weeks, "disbursement_date", "amount_due", *more).select(
+        "loan_id", "week", F.date_add("disbursement_date", F.col("week") * 7).alias("payment_date"), "amount_due", *more
     )
 
 
 def number_repayments(loans: DataFrame, as_of) -> DataFrame:
     """The schedule with gap-free repayment ids from 1 in (loan_id, week) order.
 
-    Offsets are computed on one row per loan, never per instalment: loans are
-    grouped into id blocks, block totals get a running sum over the (bounded)
-    number of blocks, and each loan's start is a running sum inside its block.
-    The result does not depend on how the input is split or ordered.
+    Loans are cut into ranges of ids that hold about as many loans each,
+    wherever the ids lie.  A range starts after the instalments of the ranges
+    before it, and a loan after those of the loans before it in its range, so
+    offsets are computed on one row per loan and no table is joined to it.
     """
-    eligible = loans.where(
-        F.col("disbursement_date").isNotNull()
-        & F.col("expected_total_payment").isNotNull()
-        & (F.col("term_weeks") >= 1)
-    ).select("loan_id", _weeks_due(as_of).alias("_due")).where(F.col("_due") >= 1)
-    bounds = eligible.agg(F.min("loan_id").alias("lo"), F.max("loan_id").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return repayment_schedule(loans, as_of).select(
-            F.lit(None).cast("bigint").alias("repayment_id"), "loan_id", "week", "payment_date", "amount_due"
-        )
-    span = int(bounds["hi"]) - int(bounds["lo"]) + 1
-    width = max(1, -(-span // NUMBERING_BLOCKS))
-    blocked = eligible.withColumn("_block", F.floor((F.col("loan_id") - F.lit(int(bounds["lo"]))) / width))
-    block_totals = blocked.groupBy("_block").agg(F.sum("_due").alias("_block_rows"))
-    before_block = F.sum("_block_rows").over(
-        Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    )
-    offsets = block_totals.select("_block", F.coalesce(before_block, F.lit(0)).alias("_block_start"))
-    in_block = Window.partitionBy("_block").orderBy("loan_id").rowsBetween(Window.unboundedPreceding, -1)
-    starts = blocked.join(F.broadcast(offsets), "_block").select(
-        "loan_id",
-        (F.col("_block_start") + F.coalesce(F.sum("_due").over(in_block), F.lit(0))).alias("_start"),
+    checkpoint_dir(loans.sparkSession)
+    ranged = (
+        instalment_plans(loans, as_of)
+        .repartitionByRange("loan_id")
+        .withColumn("range", F.spark_partition_id())
+        .checkpoint()
     )
-    schedule = repayment_schedule(loans, as_of)
-    return schedule.join(starts, "loan_id").select(
-        (F.col("_start") + F.col("week") + 1).cast("bigint").alias("repayment_id"),
-        "loan_id", "week", "payment_date", "amount_due",
+    # One row for each range, so a single ordered pass is short.
+    so_far = lambda window: F.coalesce(F.sum("weeks").over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    totals = ranged.groupBy("range").agg(F.sum("weeks").alias("weeks"))
+    offsets = totals.select("range", so_far(Window.orderBy("range")).alias("range_start"))
+    started = ranged.join(F.broadcast(offsets), "range").withColumn("start", F.col("range_start") + so_far(Window.partitionBy("range").orderBy("loan_id")))
+    return instalments(started, "start").select(
+        (F.col("start") + F.col("week") + 1).cast("bigint").alias("repayment_id"), "loan_id", "week", "payment_date", "amount_due"
     )
 
 
