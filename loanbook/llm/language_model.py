@@ -74,20 +74,48 @@ def _with_boundaries(values: np.ndarray, index: np.ndarray, boundary: int) -> np
     return np.append(np.insert(values, index[:-1], boundary), boundary)
 
 
-def _bigrams(documents: DataFrame, words: np.ndarray) -> np.ndarray:
-    """How often each clustered word, rare word or boundary follows another."""
-    size = len(words) + 2
+def _encoded(documents: DataFrame, words: np.ndarray) -> DataFrame:
+    """Each text as places of its words in ``words``, and the hashes of those that are not there, so texts are hashed once."""
+
+    def encode(batches):
+        for batch in batches:
+            for _, _, hashes, index in hashed_rows(batch.column("text")):
+                hashes = hashes.view(np.int64)
+                line = _places(words, hashes, len(words))
+                others = line == len(words)
+                ends = np.append(0, np.cumsum(others))[index]
+                lists = [(index, line.astype(np.int32)), (ends, hashes[others])]
+                columns = [pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values)) for at, values in lists]
+                yield pa.RecordBatch.from_arrays(columns, names=["line", "others"])
+
+    return documents.select("text").mapInArrow(encode, "line array<int>, others array<bigint>")
+
+
+def _lines(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """All rows of an encoded batch in a line with boundaries between them: places (``size``: not held) and hashes of the rest."""
+    column = batch.column("line")
+    values, offsets = column.flatten().to_numpy(), column.offsets.to_numpy()
+    line = _with_boundaries(values, offsets - offsets[0], size + 1)
+    text = np.zeros(len(line), np.int64)
+    text[line == size] = batch.column("others").flatten().to_numpy()
+    return line, text
+
+
+def _bigrams(encoded: DataFrame, held: int, top: np.ndarray) -> np.ndarray:
+    """How often each of the words at ``top``, any other word or a boundary follows another."""
+    size = len(top) + 2
+    place = np.full(held + 2, size - 2)
+    place[top], place[-1] = np.arange(len(top)), size - 1
 
     def count(batches):
         total = np.zeros(size * size, np.int64)
         for batch in batches:
-            for _, _, hashes, index in hashed_rows(batch.column("text")):
-                line = _with_boundaries(_places(words, hashes.view(np.int64), size - 2), index, size - 1)
-                total += np.bincount(line[:-1] * size + line[1:], minlength=size * size)
+            line = place[_lines(batch, held)[0]]
+            total += np.bincount(line[:-1] * size + line[1:], minlength=size * size)
         pair = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total[pair])], names=["pair", "n"])
 
-    found = documents.select("text").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    found = encoded.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     out = np.zeros(size * size)
     out[found.column("pair").to_numpy()] = found.column("n").to_numpy()
     return out.reshape(size, size)
@@ -135,48 +163,57 @@ def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 6) -> np.ndarray:
     return group
 
 
-def _beside(documents: DataFrame, words: np.ndarray, group: np.ndarray) -> DataFrame:
-    """How often each word has a neighbour of each class, as far as ``words`` holds the neighbour: word, slot and n.
+def _beside(encoded: DataFrame, words: np.ndarray, group: np.ndarray, by_class: bool = False) -> DataFrame:
+    """How often each word has a neighbour of each class, as far as ``words`` holds the neighbour: word, slot, n and class.
 
-    Slots below ``WIDTH`` are classes of the next word, the others of the previous one.
+    Slots below ``WIDTH`` are classes of the next word, the others of the
+    previous one.  With ``by_class`` the words that are held are counted
+    together by class, and word is null; otherwise class is null.
     """
 
     def count(batches):
         size = len(words)
         known = np.append(group, [-1, BOUNDARY])
-        total = np.zeros(size * 2 * WIDTH, np.int32)
-        batch_of = lambda *columns: pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], names=["word", "slot", "n"])
+        own_row = known if by_class else np.arange(size + 2)
+        total = np.zeros((WIDTH if by_class else size) * 2 * WIDTH, np.int64 if by_class else np.int32)
+
+        def batch_of(word, slot, n, kind):
+            columns = [pa.nulls(len(slot), pa.int64()) if c is None else pa.array(c.astype(np.int64)) for c in (word, slot, n, kind)]
+            return pa.RecordBatch.from_arrays(columns, names=["word", "slot", "n", "class"])
+
         for batch in batches:
-            for _, _, hashes, index in hashed_rows(batch.column("text")):
-                hashes = hashes.view(np.int64)
-                line = _with_boundaries(_places(words, hashes, size), index, size + 1)
-                hashes, classes = _with_boundaries(hashes, index, 0), known[line]
-                for own, near, text, first in ((line[:-1], classes[1:], hashes[:-1], 0), (line[1:], classes[:-1], hashes[1:], WIDTH)):
-                    held, other = (own < size) & (near >= 0), (own == size) & (near >= 0)
-                    np.add.at(total, own[held] * (2 * WIDTH) + near[held] + first, 1)
-                    yield batch_of(text[other], near[other] + first, np.ones(other.sum()))
+            line, text = _lines(batch, size)
+            classes = known[line]
+            for own, near, hashes, first in ((line[:-1], classes[1:], text[:-1], 0), (line[1:], classes[:-1], text[1:], WIDTH)):
+                held, other = (own < size) & (near >= 0), (own == size) & (near >= 0)
+                code = own_row[own[held]] * (2 * WIDTH) + near[held] + first
+                if by_class:
+                    total += np.bincount(code, minlength=len(total))
+                else:
+                    np.add.at(total, code, 1)
+                yield batch_of(hashes[other], near[other] + first, np.ones(other.sum()), None)
         pair = np.flatnonzero(total)
-        yield batch_of(words[pair // (2 * WIDTH)], pair % (2 * WIDTH), total[pair])
+        own, slot = pair // (2 * WIDTH), pair % (2 * WIDTH)
+        yield batch_of(None, slot, total[pair], own) if by_class else batch_of(words[own], slot, total[pair], None)
 
-    return documents.select("text").mapInArrow(count, "word bigint, slot bigint, n bigint")
+    return encoded.mapInArrow(count, "word bigint, slot bigint, n bigint, class bigint")
 
 
-def _beside_others(documents: DataFrame, words: np.ndarray) -> DataFrame:
+def _beside_others(encoded: DataFrame, words: np.ndarray) -> DataFrame:
     """Every word next to one that ``words`` does not hold: word, near and the first slot of that side."""
 
     def pairs(batches):
+        size = len(words)
         for batch in batches:
-            for _, _, hashes, index in hashed_rows(batch.column("text")):
-                hashes = hashes.view(np.int64)
-                line = _with_boundaries(_places(words, hashes, len(words)), index, -1)
-                hashes = _with_boundaries(hashes, index, 0)
-                for own, near, first in ((slice(None, -1), slice(1, None), 0), (slice(1, None), slice(None, -1), WIDTH)):
-                    at = (line[own] >= 0) & (line[near] == len(words))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(hashes[own][at]), pa.array(hashes[near][at]), pa.array(np.full(at.sum(), first))], names=["word", "near", "first"]
-                    )
+            line, text = _lines(batch, size)
+            text = np.where(line < size, np.append(words, [0, 0])[line], text)
+            for own, near, first in ((slice(None, -1), slice(1, None), 0), (slice(1, None), slice(None, -1), WIDTH)):
+                at = (line[own] <= size) & (line[near] == size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(text[own][at]), pa.array(text[near][at]), pa.array(np.full(at.sum(), first))], names=["word", "near", "first"]
+                )
 
-    return documents.select("text").mapInArrow(pairs, "word bigint, near bigint, first bigint")
+    return encoded.mapInArrow(pairs, "word bigint, near bigint, first bigint")
 
 
 def _neighbours(batch: pa.RecordBatch) -> np.ndarray:
@@ -186,20 +223,25 @@ def _neighbours(batch: pa.RecordBatch) -> np.ndarray:
     return np.bincount(row * 2 * WIDTH + codes % (2 * WIDTH), codes // (2 * WIDTH), len(seen) * 2 * WIDTH).reshape(-1, 2 * WIDTH)
 
 
-def _class_table(profiles: DataFrame, documents_seen: int) -> np.ndarray:
-    """How often each class follows another."""
+def _class_counts(profiles: DataFrame) -> DataFrame:
+    """How often each class has a neighbour of each class, from the neighbours of all words: class, slot and n."""
 
     def count(batches):
         total = np.zeros((WIDTH, 2 * WIDTH))
         for batch in batches:
             np.add.at(total, batch.column("group").to_numpy(), _neighbours(batch))
-        pair = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(pair), pa.array(total.ravel()[pair].astype(np.int64))], names=["pair", "n"])
+        own, slot = np.nonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(slot), pa.array(total[own, slot].astype(np.int64))], names=["class", "slot", "n"])
+
+    return profiles.select("group", "seen").mapInArrow(count, "class bigint, slot bigint, n bigint")
 
-    found = profiles.select("group", "seen").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    total = np.zeros(WIDTH * 2 * WIDTH)
-    total[found.column("pair").to_numpy()] = found.column("n").to_numpy()
-    table, before = np.hsplit(total.reshape(WIDTH, 2 * WIDTH), 2)
+
+def _class_table(counts: DataFrame, documents_seen: int) -> np.ndarray:
+    """How often each class follows another."""
+    found = counts.groupBy("class", "slot").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros((WIDTH, 2 * WIDTH))
+    total[found.column("class").to_numpy(), found.column("slot").to_numpy()] = found.column("n").to_numpy()
+    table, before = np.hsplit(total, 2)
     table[BOUNDARY] = before[:, BOUNDARY]
     table[BOUNDARY, BOUNDARY] = documents_seen - table[BOUNDARY].sum()
     return table
@@ -252,26 +294,35 @@ def train(documents: DataFrame) -> tuple[Model, DataFrame]:
     discount = min(once / (once + 2 * twice), 0.9) if once else 0.5
 
     top = np.sort(np.argsort(-n, kind="stable")[:SEEDS])
-    bigrams = _bigrams(documents, words[top])
+    encoded = stored(_encoded(documents, words))
+    bigrams = _bigrams(encoded, len(words), top)
     documents_seen = int(bigrams[-1].sum())
     group = np.full(len(words), NONE)
     group[top] = exchange(bigrams, CLASSES)[:-2]
     seeds = documents.sparkSession.createDataFrame(list(zip(words[top].tolist(), group[top].tolist())), "word bigint, group bigint")
     classes = staged(counts.join(F.broadcast(seeds), "word", "left").select("word", "n", F.coalesce("group", F.lit(NONE)).cast("bigint").alias("group")))
-    others = stored(_beside_others(documents, words)) if types > len(words) else None
-    for sweep in range(SWEEPS + 1):
-        beside = _beside(documents, words, group)
-        if others is not None:
-            near = classes.where(band < lowest).select(F.col("word").alias("near"), "group")
-            slot = (F.col("first") + F.col("group")).alias("slot")
-            beside = beside.union(others.join(near, "near").groupBy("word", slot).agg(F.count(F.lit(1)).alias("n")))
-        profiles = beside.groupBy("word").agg(F.collect_list(F.col("n") * (2 * WIDTH) + F.col("slot")).alias("seen")).join(classes, "word")
-        if sweep == SWEEPS:
-            table = _class_table(profiles, documents_seen)
-            break
-        profiles = stored(profiles)
-        classes = staged(_moved(profiles, _class_table(profiles, documents_seen)))
+    others = stored(_beside_others(encoded, words)) if types > len(words) else None
+
+    def beside(by_class: bool = False) -> DataFrame:
+        """Neighbours of all words under the present classes."""
+        found = _beside(encoded, words, group, by_class)
+        if others is None:
+            return found
+        near = classes.where(band < lowest).select(F.col("word").alias("near"), "group")
+        slot = (F.col("first") + F.col("group")).alias("slot")
+        counted = others.join(near, "near").groupBy("word", slot).agg(F.count(F.lit(1)).alias("n"))
+        return found.union(counted.withColumn("class", F.lit(None).cast("bigint")))
+
+    for _ in range(SWEEPS):
+        seen = F.collect_list(F.col("n") * (2 * WIDTH) + F.col("slot")).alias("seen")
+        profiles = stored(beside().groupBy("word").agg(seen).join(classes, "word"))
+        classes = staged(_moved(profiles, _class_table(_class_counts(profiles), documents_seen)))
         group = classes.where(band >= lowest).orderBy("word").toArrow().column("group").to_numpy()
+    # The last count needs no neighbours of single words: those that are held come counted by class.
+    final = beside(by_class=True)
+    if others is not None:
+        final = final.join(classes.select("word", "group"), "word", "left").withColumn("class", F.coalesce("class", "group"))
+    table = _class_table(final, documents_seen)
 
     inside, own_types = np.zeros(WIDTH), np.zeros(WIDTH)
     for kind, size, total in classes.groupBy("group").agg(F.count(F.lit(1)), F.sum("n")).collect():
