@@ -18,13 +18,16 @@ from pyspark.sql import functions as F
 
 from loanbook.operators import (
     allocation,
+    assignment,
     batches,
     controls,
     core,
     history,
     kpis,
     marts,
+    matching,
     models,
+    provisioning,
     reconciliation as recon,
     refinancing,
     schedule,
@@ -469,6 +472,21 @@ def refinancing_check(spark, data_dir):
     return refinancing.refinancing_check(b.loans, b.repayments)
 
 
+def match_unidentified_payments(spark, data_dir):
+    b = _book(spark, data_dir)
+    return matching.match_unidentified_payments(b.loans, b.repayments)
+
+
+def reassign_loans(spark, data_dir):
+    b = _book(spark, data_dir)
+    return assignment.reassign_loans(b.loans, b.repayments, b.agents)
+
+
+def expected_credit_loss(spark, data_dir, as_of=REPORTING_DATE):
+    b = _book(spark, data_dir)
+    return provisioning.expected_credit_loss(b.loans, b.repayments, as_of)
+
+
 def customer_history(spark, data_dir, root=None):
     b = _book(spark, data_dir)
     return customers.apply_registrations(Warehouse(spark, root or fresh_location(spark, "warehouse")), b.customers, b.customer_batch)

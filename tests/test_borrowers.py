@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanbook import jobs
-from loanbook.operators import history, schedule
+from loanbook.operators import history, matching, schedule
 from loanbook.operators.allocation import allocate_payments
 from loanbook.operators.refinancing import refinancing_check
 from loanbook.plans import closing, customers as registering, refresh, snapshots
@@ -147,3 +147,32 @@ def test_frequent_loans_with_more_loans_than_counters(spark):
     found = {r.loan_id: r.estimated_rows for r in frequent_loans_approx(rows).collect()}
     assert set(found) == {1, 2}
     assert all(abs(found[i] - exact[i]) <= 60 for i in found)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_reassigned_loans_level_the_agents_of_a_branch(spark, request, folder):
+    book = Book(spark, request.getfixturevalue(folder))
+    moved = jobs.reassign_loans(spark, book.folder).collect()
+    paid: dict = {}
+    for r in book.repayments.where("amount_paid is not null").groupBy("loan_id").agg(F.sum("amount_paid").alias("paid")).collect():
+        paid[r.loan_id] = r.paid
+    owing = [r for r in book.loans.collect() if r.expected_total_payment is not None and r.expected_total_payment > paid.get(r.loan_id, 0)]
+    active = {r.agent_id: r.branch_id for r in book.agents.where("active_flag").collect()}
+    assert sorted((r.loan_id, r.branch_id or 0, r.old_agent_id or 0) for r in moved) == sorted((r.loan_id, r.branch_id or 0, r.agent_id or 0) for r in owing if r.agent_id not in active)
+    load = dict.fromkeys(active, 0)
+    for agent in [r.agent_id for r in owing if r.agent_id in active] + [r.new_agent_id for r in moved if r.new_agent_id is not None]:
+        load[agent] += 1
+    for r in moved:
+        peers = [agent for agent, branch in active.items() if branch == r.branch_id and branch is not None]
+        assert (r.new_agent_id is None) == (not peers)
+        assert not peers or (r.new_agent_id in peers and load[r.new_agent_id] <= min(load[agent] for agent in peers) + 1)
+
+
+def test_an_unidentified_payment_needs_a_single_candidate(spark):
+    loans = table(spark, [loan(1), loan(2, total="800.00"), loan(3, total="1200.00"), loan(4, total="1200.00")], LOANS)
+    missed = [(1, day(7), "0.00", 0), (2, day(0), "0.00", 0), (2, day(7), "200.00", 0), (2, day(7), "0.00", 0), (3, day(0), "0.00", 0), (4, day(0), "0.00", 0)]
+    unknown = [(None, day(37), "100.00", 0), (99, day(38), "100.00", 0), (None, day(3), "200.00", 0), (98, day(4), "200.00", 0), (None, day(1), "300.00", 0), (None, None, "100.00", 0)]
+    found = matching.match_unidentified_payments(loans, payments(spark, *missed, *unknown)).collect()
+    assert sorted((r.repayment_id, r.candidates, r.matched_loan_id, r.matched_due_date) for r in found) == [
+        (6, 1, 1, day(7)), (7, 0, None, None), (8, 1, None, None), (9, 1, None, None), (10, 2, None, None), (11, 0, None, None)
+    ]
