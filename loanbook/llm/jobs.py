@@ -69,7 +69,7 @@ def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, folder: str, documents: DataFrame | None = None) -> DataFrame:
     """Chance that each document is labelled toxic, learned from three quarters of the labelled ones."""
-    labelled = _table(spark, folder, "documents").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
+    labelled = _table(spark, folder, "documents").select("doc_id", "text").join(_table(spark, folder, "labels").select("doc_id", "toxic"), "doc_id")
     held_out = _remainder(4) == 2
     scored = score_toxicity(documents if documents is not None else _table(spark, folder, "documents"), labelled.where(~held_out))
     rest = [name for name in scored.columns if name not in ("doc_id", "score")]

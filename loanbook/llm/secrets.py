@@ -43,20 +43,25 @@ TEST_PATH = r"(?i)(test|spec|example|sample|fixture|demo|docs?)([/_.-]|$)"
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """Every candidate of every text, with the words around it: doc_id, value, before, after and source."""
+    """Every candidate of every text, with the words around it: doc_id, value, before, after and source.
+
+    ``text_id`` and place, its number among the candidates of its text, say where it stands (see ``redact``).
+    """
     source = F.col("source").cast("string") if "source" in documents.columns else F.lit("")
     pattern = F.lit(CANDIDATE)
     found = documents.where(F.col("text").rlike(CANDIDATE)).select(
-        "doc_id", source.alias("source"), F.regexp_extract_all("text", pattern, F.lit(0)).alias("values"), F.split("text", CANDIDATE, -1).alias("gaps")
+        "doc_id", source.alias("source"), F.xxhash64("text").alias("text_id"), F.regexp_extract_all("text", pattern, F.lit(0)).alias("values"), F.split("text", CANDIDATE, -1).alias("gaps")
     )
     # Up to 200 characters on either side, of which four words before and one after are kept.
     around = """transform(values, (value, i) -> struct(
         value,
         right(concat(coalesce(get(gaps, i - 1), ''), coalesce(get(values, i - 1), ''), gaps[i]), 200) as before,
         left(concat(gaps[i + 1], coalesce(get(values, i + 1), '')), 200) as after))"""
-    return found.select("doc_id", "source", F.explode(F.expr(around)).alias("at")).select(
+    return found.select("doc_id", "source", "text_id", F.posexplode(F.expr(around)).alias("place", "at")).select(
         "doc_id",
         "source",
+        "text_id",
+        "place",
         "at.value",
         F.substring_index(F.regexp_replace("at.before", r"\s+", " "), " ", -5).alias("before"),
         F.coalesce(F.get(F.split("at.after", r"\s+"), F.lit(1)), F.lit("")).alias("after"),
@@ -125,8 +130,8 @@ def score_secrets(found: DataFrame, labelled: DataFrame, sample_rows: int = LABE
 def find_secrets(documents: DataFrame, labelled: DataFrame | None = None) -> DataFrame:
     """Candidates in every text of ``documents`` (doc_id, text and, if there, source), scored.
 
-    Returns doc_id, source, value, before, after, probability and is_secret,
-    one row per occurrence.  Without ``labelled`` findings the documents' own,
+    Returns doc_id, source, text_id, place, value, before, after, probability
+    and is_secret, one row per occurrence.  Without ``labelled`` findings the documents' own,
     labelled by ``reviewed``, are learned from.  Null and empty texts have
     none; repeated rows give repeated findings; other columns are ignored.
     """
@@ -135,11 +140,16 @@ def find_secrets(documents: DataFrame, labelled: DataFrame | None = None) -> Dat
 
 
 def redact(documents: DataFrame, findings: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``documents`` with every secret among ``findings`` replaced by ``mark`` wherever it stands in its document."""
-    values = (
-        findings.where("is_secret").groupBy("doc_id").agg(F.collect_set("value").alias("_values")).withColumnRenamed("doc_id", "_id")
-    )
-    longest_first = F.expr("array_sort(_values, (a, b) -> int(sign(length(b) - length(a))))")
-    cleaned = F.aggregate(longest_first, F.col("text"), lambda text, value: F.replace(text, value, F.lit(mark)))
-    joined = documents.join(if_small(staged(values)), F.col("doc_id").eqNullSafe(F.col("_id")), "left")
-    return joined.withColumn("text", F.when(F.col("_values").isNull(), F.col("text")).otherwise(cleaned)).select(*documents.columns)
+    """``documents`` with ``mark`` in the place of each secret among ``findings`` (see ``find_secrets``).
+
+    Only the places found change; the same characters elsewhere stay.  All
+    rows and columns are kept, and repeated rows are each redacted.
+    """
+    places = staged(findings.where("is_secret").groupBy(F.col("doc_id").alias("owner"), F.col("text_id").alias("owner_text")).agg(F.collect_set("place").alias("places")))
+    side = if_small(places)
+    text, found = documents["text"], side["places"]
+    pieces = F.arrays_zip(F.split(text, CANDIDATE, -1).alias("gap"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("value"))
+    kept = lambda piece, i: F.concat(piece["gap"], F.when(F.array_contains(found, i), mark).otherwise(F.coalesce(piece["value"], F.lit(""))))
+    cleaned = F.when(found.isNull(), text).otherwise(F.array_join(F.transform(pieces, kept), ""))
+    joined = documents.join(side, documents["doc_id"].eqNullSafe(side["owner"]) & (F.xxhash64(text) == side["owner_text"]), "left")
+    return joined.select(*(cleaned.alias("text") if name == "text" else documents[name] for name in documents.columns))
