@@ -33,7 +33,7 @@ from loanbook.operators import (
     schedule,
     sketches,
 )
-from loanbook.plans import closing, customers, loading, refresh, snapshots
+from loanbook.plans import closing, customers, ledger, loading, refresh, snapshots
 from loanbook.streaming import repayments as streams
 from loanbook.session import fresh_location
 from loanbook.sources.schemas import RAW_TABLES
@@ -498,6 +498,12 @@ def daily_close(spark, data_dir, as_of=CLOSING_DATE, root=None):
     return closing.daily_close(wh, _raw(b), b.risk_snapshots, b.repayment_batch, as_of)
 
 
+def month_end_close(spark, data_dir, root=None):
+    b = _book(spark, data_dir)
+    wh = Warehouse(spark, root or fresh_location(spark, "warehouse"))
+    return ledger.month_end_close(wh, b.loans, b.repayments, b.repayment_batch, REPORTING_DATE, CLOSING_DATE)
+
+
 # -- sketches -----------------------------------------------------------------
 
 def approx_customers_per_branch(spark, data_dir):

@@ -12,7 +12,7 @@ from loanbook import jobs
 from loanbook.operators import history, matching, schedule
 from loanbook.operators.allocation import allocate_payments
 from loanbook.operators.refinancing import refinancing_check
-from loanbook.plans import closing, customers as registering, refresh, snapshots
+from loanbook.plans import closing, customers as registering, ledger, refresh, snapshots
 from loanbook.sources.schemas import CUSTOMER_BATCH_SCHEMA, RAW_SCHEMAS, RAW_TABLES, REPAYMENT_BATCH_SCHEMA
 from loanbook.sources.tables import Book
 from loanbook.sources.warehouse import Warehouse
@@ -176,3 +176,12 @@ def test_an_unidentified_payment_needs_a_single_candidate(spark):
     assert sorted((r.repayment_id, r.candidates, r.matched_loan_id, r.matched_due_date) for r in found) == [
         (6, 1, 1, day(7)), (7, 0, None, None), (8, 1, None, None), (9, 1, None, None), (10, 2, None, None), (11, 0, None, None)
     ]
+
+
+def test_closed_months_keep_their_rows(spark, odd_dir, tmp_path):
+    root, book = str(tmp_path / "ledger"), Book(spark, odd_dir)
+    first = sorted(map(tuple, jobs.month_end_close(spark, odd_dir, root=root).collect()), key=repr)
+    assert sorted(map(tuple, jobs.month_end_close(spark, odd_dir, root=root).collect()), key=repr) == first
+    late = book.repayments.selectExpr("loan_id", "DATE'2025-01-01' month", "amount_paid")
+    again = ledger.close_months(Warehouse(spark, root), book.loans, late, "2026-07-31")
+    assert sorted(map(tuple, again.collect()), key=repr) == first == sorted(map(tuple, spark.table("ledger_reconciliation.monthly_ledger").select(*again.columns).collect()), key=repr)
