@@ -1,16 +1,17 @@
 """Toxicity by a weighted pattern grammar over clauses.
 
-Three small transducers read the word classes of a clause: one follows
-negation, one reported speech, one pairs an attack with its target.  They are
-composed into a single machine whose output is a kind of match ("aimed insult",
-"reported insult", ...), so an attack counts by how its clause uses it.  The
-kinds' weights, and attack words missing from the built-in list, are learned
-from labelled documents.
+Five small transducers read the word classes of a clause, each the output of
+the one before: negation, reported speech, insult, threat and target.  Composed
+into a single machine, they name a kind of match ("aimed insult", "reported
+insult", ...), so an attack counts by how its clause uses it.  The kinds'
+weights are learned from labelled documents, and so are attack words that the
+built-in English list lacks, as beginnings that inflected and compound words share.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,57 +34,70 @@ NEGATIONS = "aint cannot isnt never no nobody not wasnt without".split()
 REPORTS = "accused alleged called calling claimed quote quoted reported said saying says told wrote".split()
 FUTURE = "gonna ll must shall should will wanna".split()
 
-# Word classes: other, insult, threat, target, negation, report, future.
+# Word classes: other, insult, threat, target, negation, report, future; words with a learned beginning are class 7.
 CLASSES = {w: c for c, ws in enumerate((INSULTS, THREATS, TARGETS, NEGATIONS, REPORTS, FUTURE), 1) for w in ws}
-KINDS = ("insult", "aimed insult", "negated insult", "reported insult", "threat")
-# Weights before any label is seen: how much a first match of each kind adds to the log-odds.
-PRIOR = np.array([3.0, 4.0, 0.5, 0.5, 4.0])
+LEARNED = 7
+KINDS = ("insult", "aimed insult", "negated insult", "reported insult", "threat", "learned insult")
+# Weights before any label is seen: what a first match of each kind adds to the log-odds, then what each doubling adds.
+# Labels may set them apart, as harmless words can share a learned beginning by chance, but seldom twice in a text.
+FIRST = np.array([3.0, 4.0, 0.5, 0.5, 4.0, 2.0])
+PRIOR = np.concatenate([FIRST, 0.6 * FIRST])
 
 # A transducer maps (state, symbol) to (next state, output); what it does not list, it copies and keeps its state.
-NEGATION = {(0, 4): (3, 4), (3, 1): (0, "n"), (3, 0): (2, 0), (2, 0): (1, 0), (1, 0): (0, 0), (2, 1): (0, "n"), (1, 1): (0, "n"), (3, 2): (0, 0), (2, 2): (0, 0), (1, 2): (0, 0)}
-REPORTED = {(0, 5): (1, 5), (1, 1): (1, "r"), (1, "n"): (1, "r"), (1, 2): (1, 0)}
-AIM = {
-    (0, 3): (1, 0), (0, 6): (2, 0), (1, 6): (2, 0), (1, 1): (1, "aimed insult"), (2, 1): (2, "insult"), (0, 1): (3, "insult"), (3, 1): (3, "insult"),
-    (2, 2): (4, 0), (4, 3): (0, "threat"), (3, 3): (1, "aimed insult"), (0, 2): (0, 0),
-    **{(state, "n"): (state, "negated insult") for state in range(5)},
-    **{(state, "r"): (state, "reported insult") for state in range(5)},
+# Negation covers the attack that follows it within three words.
+NEGATION = {(0, 4): (3, 4), **{(left, 0): (left - 1, 0) for left in (3, 2, 1)}, **{(left, 1): (0, "negated insult") for left in (3, 2, 1)}, **{(left, 2): (0, 0) for left in (3, 2, 1)}}
+# After a verb of saying, insults are quoted and threats are news.
+REPORTED = {(0, 5): (1, 5), (1, 1): (1, "reported insult"), (1, "negated insult"): (1, "reported insult"), (1, 2): (1, 0)}
+INSULT = {(0, 1): (0, "insult"), (0, LEARNED): (0, "learned insult")}
+# A violent verb threatens only if it is announced.
+THREAT = {(0, 6): (1, 0), (0, 2): (0, 0), (1, 2): (1, "violence")}
+# States: nobody named yet, somebody named, insult without a target, violence without a target.
+TARGET = {
+    (0, 3): (1, 0), (0, "insult"): (2, "insult"), (0, "violence"): (3, 0),
+    (1, "insult"): (1, "aimed insult"), (1, "violence"): (3, 0),
+    (2, 3): (1, "aimed insult"), (2, "violence"): (3, 0),
+    (3, 3): (1, "threat"), (3, "violence"): (3, 0),
 }
 
 
 def compose(first: dict, second: dict) -> dict:
-    """One transducer that feeds the output of ``first`` into ``second``; its states are pairs."""
-    symbols = {s for _, s in (*first, *second)} | {out for _, out in first.values()} | set(range(7))
-    states = lambda machine: {0} | {s for s, _ in machine} | {s for s, _ in machine.values()}
-    out = {}
-    for a in states(first):
-        for b in states(second):
+    """One transducer that feeds the output of ``first`` into ``second``; 0 is the start state of each."""
+    count = lambda machine: 1 + max(max(state, after) for (state, _), (after, _) in machine.items())
+    symbols = {symbol for _, symbol in (*first, *second)} | set(range(LEARNED + 1))
+    size, out = count(second), {}
+    for a in range(count(first)):
+        for b in range(size):
             for symbol in symbols:
                 next_a, middle = first.get((a, symbol), (a, symbol))
                 next_b, result = second.get((b, middle), (b, middle))
-                out[(a, b), symbol] = ((next_a, next_b), result)
+                out[a * size + b, symbol] = (next_a * size + next_b, result)
     return out
 
 
-def _grammar() -> tuple[dict, tuple]:
-    polarity = compose(NEGATION, REPORTED)
-    flat = {state: i for i, state in enumerate(sorted({s for s, _ in polarity}))}
-    polarity = {(flat[s], x): (flat[t], out) for (s, x), (t, out) in polarity.items()}
-    return compose(polarity, AIM), (flat[0, 0], 0)
-
-
-GRAMMAR, START = _grammar()
+GRAMMAR = reduce(compose, (NEGATION, REPORTED, INSULT, THREAT, TARGET))
 _ENDS = ".!?;:\n"
 _CLAUSE = re.compile(f"[^{_ENDS}]+")
 _WORD = re.compile(r"[^\W_]+")
 
 
 class Matcher:
-    """Finds the clauses of a text that hold an attack word and counts their matches by kind."""
+    """Finds the clauses of a text that hold an attack word and counts their matches by kind.
+
+    ``beginnings`` are learned attack words or what they begin with; ``dropped`` are built-in words to ignore.
+    """
 
-    def __init__(self, added: list[str] = (), dropped: list[str] = ()):
-        self.classes = {w: c for w, c in {**CLASSES, **{word: 1 for word in added}}.items() if w not in dropped}
-        attacks = sorted(word for word, kind in self.classes.items() if kind in (1, 2))
-        self.attack = re.compile(r"\b(?:" + "|".join(map(re.escape, attacks)) + r")\b")
+    def __init__(self, beginnings: list[str] = (), dropped: list[str] = ()):
+        self.classes = {word: kind for word, kind in CLASSES.items() if word not in dropped}
+        self.beginnings, self.lengths = set(beginnings), sorted({len(b) for b in beginnings})
+        whole = "|".join(sorted(word for word, kind in self.classes.items() if kind in (1, 2)))
+        begun = "".join("|" + re.escape(b) for b in sorted(beginnings))
+        self.attack = re.compile(rf"\b(?:(?:{whole})\b{begun})")
+
+    def word_class(self, word: str) -> int:
+        known = self.classes.get(word)
+        if known is None:
+            return LEARNED if any(word[:n] in self.beginnings for n in self.lengths) else 0
+        return known
 
     def __call__(self, text: str) -> list[int]:
         counts = [0] * len(KINDS)
@@ -93,16 +107,16 @@ class Matcher:
                 continue
             start = max(done, *(text.rfind(end, done, hit.start()) + 1 for end in _ENDS))
             done = _CLAUSE.match(text, hit.start()).end()
-            state = START
+            state = 0
             for word in _WORD.findall(text, start, done):
-                state, out = GRAMMAR[state, self.classes.get(word, 0)]
+                state, out = GRAMMAR[state, self.word_class(word)]
                 if out in KINDS:
                     counts[KINDS.index(out)] += 1
         return counts
 
 
 def _features(counts: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log2(counts + 1.0), 3.0)
+    return np.hstack([np.minimum(counts, 1.0), np.minimum(np.log2(np.maximum(counts, 1.0)), 3.0)])
 
 
 def _fit(features: np.ndarray, labels: np.ndarray, pull: float = 1.0) -> np.ndarray:
@@ -118,33 +132,40 @@ def _fit(features: np.ndarray, labels: np.ndarray, pull: float = 1.0) -> np.ndar
     return weights
 
 
-def learned_attacks(labelled: DataFrame, least: int = 25, purity: float = 0.8, most: int = 500) -> tuple[list[str], list[str]]:
-    """Attack words to add to the built-in ones, and built-in ones to drop, as the labels have them.
+def learned_attacks(labelled: DataFrame, least: int = 10, purity: float = 0.9, letters: int = 4) -> tuple[list[str], list[str]]:
+    """Beginnings of attack words to add to the built-in ones, and built-in words to drop, as the labels have them.
 
-    Added words stand almost only in toxic documents; dropped ones mostly in
-    others.  A document counts once for a word, with its least context (the
-    word before), and equal contexts count once, so copies of a text carry no
-    more weight than one.
+    An added beginning has ``letters`` to 12 letters and stands in ``least``
+    documents or more, almost only toxic ones; dropped words stand mostly in
+    others.  A document counts once for a beginning, with its least context
+    (the word before), and equal contexts count once, so copies of a text carry
+    no more weight than one.
     """
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    counted = (
+    pairs = (
         labelled.select("doc_id", "toxic", words.alias("words"))
         .select("doc_id", "toxic", F.explode(F.arrays_zip(F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before"))).alias("pair"))
         .select("doc_id", "toxic", "pair.word", "pair.before")
-        .where("word is not null and length(word) between 3 and 40")
+        .where("word is not null")
         .groupBy("doc_id", "toxic", "word")
         .agg(F.min("before").alias("before"))
-        .select("toxic", "word", "before")
-        .distinct()
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= least)
     )
+
+    def counted(found: DataFrame, part: str) -> DataFrame:
+        return found.select("toxic", part, "before").distinct().groupBy(part).agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+
     built_in = F.col("word").isin(INSULTS + THREATS)
-    pure = counted.where((F.col("bad") >= purity * F.col("n")) & ~built_in).orderBy(F.desc("bad"), "word").limit(most)
-    wrong = counted.where((F.col("bad") < 0.5 * F.col("n")) & built_in)
-    found = pure.select("word", F.lit(True)).union(wrong.select("word", F.lit(False))).collect()
-    return [word for word, add in found if add], [word for word, add in found if not add]
+    begun = pairs.where(~built_in & (F.length("word") >= letters)).select(
+        "doc_id", "toxic", "before", F.explode(F.expr(f"transform(sequence({letters}, least(length(word), 12)), n -> left(word, n))")).alias("beginning")
+    )
+    begun = counted(begun.groupBy("doc_id", "toxic", "beginning").agg(F.min("before").alias("before")), "beginning")
+    added: list[str] = []
+    for (beginning,) in begun.where(F.col("bad") >= purity * F.col("n")).select("beginning").orderBy("beginning").collect():
+        # In this order a beginning directly follows those that it extends.
+        if not added or not beginning.startswith(added[-1]):
+            added.append(beginning)
+    dropped = counted(pairs.where(built_in), "word").where(F.col("bad") < 0.5 * F.col("n"))
+    return added, [word for (word,) in dropped.select("word").collect()]
 
 
 def score_toxicity(documents: DataFrame, labelled: DataFrame, sample_rows: int = LABELLED_ROWS) -> DataFrame:
@@ -172,7 +193,8 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame, sample_rows: int =
     known = sample.select("toxic", "text").mapInArrow(count, f"toxic int, {fields}").toPandas()
     weights = _fit(_features(known[list(KINDS)].to_numpy(float)), known["toxic"].to_numpy(float))
     odds = F.lit(float(weights[-1]))
-    for kind, weight in zip(KINDS, weights):
-        odds = odds + F.least(F.log2(F.col(f"`{kind}`") + 1.0), F.lit(3.0)) * float(weight)
+    for kind, first, doubling in zip(KINDS, weights, weights[len(KINDS) :]):
+        matches = F.col(f"`{kind}`")
+        odds = odds + F.least(matches, F.lit(1)) * float(first) + F.least(F.log2(F.greatest(matches, F.lit(1))), F.lit(3.0)) * float(doubling)
     found = documents.selectExpr("cast(doc_id as bigint) doc_id", "text").mapInArrow(count, f"doc_id bigint, {fields}")
     return found.select("doc_id", (1 / (1 + F.exp(-odds))).alias("score"), *(F.col(f"`{k}`").alias(k.replace(" ", "_") + "s") for k in KINDS))

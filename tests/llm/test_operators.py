@@ -22,7 +22,7 @@ from loanbook.llm.packing import Capacity, best_fit, pack_documents
 from loanbook.llm.passages import repeated_passages
 from loanbook.llm.secrets import find_secrets, redact
 from loanbook.llm.sharding import balanced_shards
-from loanbook.llm.toxicity import Matcher, score_toxicity
+from loanbook.llm.toxicity import Matcher, learned_attacks, score_toxicity
 
 FOLD = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 PASSAGE = " ".join(f"shared{i}" for i in range(70))
@@ -217,6 +217,22 @@ def test_toxicity_scores_clauses(spark):
     assert scores[400] == scores[401] < 0.3
 
 
+def test_toxicity_learns_what_inflected_attacks_begin_with(spark):
+    """No attack word of these made-up texts occurs twice, only their beginning does."""
+    rng = random.Random(5)
+    plain = lambda: " ".join(f"w{rng.randrange(300)}" for _ in range(20))
+    ending = lambda i: "".join(string.ascii_lowercase[i // 26**k % 26] for k in range(3))
+    rows = [(i, f"{plain()} {'Grubnik' if i % 4 == 0 else 'gruz'}{ending(i)} {plain()}", int(i % 4 == 0)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    learned = table.where("doc_id % 3 > 0")
+    added, dropped = learned_attacks(learned)
+    assert added and all(beginning.startswith("grub") for beginning in added) and not dropped
+    scores = {r.doc_id: r.score for r in score_toxicity(table, learned).collect()}
+    assert all((scores[i] > 0.5) == bool(toxic) for i, _, toxic in rows)
+    copies = learned.where("toxic = 0 or doc_id = 4").withColumn("times", F.explode(F.sequence(F.lit(1), F.lit(20))))
+    assert learned_attacks(copies.withColumn("doc_id", F.col("doc_id") * 100 + F.col("times")))[0] == []
+
+
 def test_secrets_are_told_from_numbers_and_redacted(spark):
     rng = random.Random(3)
     key = lambda: "".join(rng.choice("0123456789abcdef") for _ in range(40))
