@@ -529,10 +529,10 @@ def frequent_loans_approx(spark, data_dir):
 def par_model_train(spark, data_dir, root=None):
     """Train the portfolio-at-risk model, store it, and return its hold-out evaluation."""
     b = _book(spark, data_dir)
-    model, evaluation = models.train_par_model(b.loans, b.customers, b.branches, b.repayments)
+    data = models.par_training_rows(b.loans, b.customers, b.branches, b.repayments)
     path = (root or fresh_location(spark, "models")) + "/par_model"
-    model.write().save(path)
-    return evaluation.withColumn("model_path", F.lit(path))
+    models.fit_par_model(data).write().save(path)
+    return models.evaluate_par_model(data).withColumn("model_path", F.lit(path))
 
 
 def par_model_score(spark, data_dir, root=None):
@@ -540,9 +540,9 @@ def par_model_score(spark, data_dir, root=None):
     from pyspark.ml import PipelineModel
 
     b = _book(spark, data_dir)
-    model, _ = models.train_par_model(b.loans, b.customers, b.branches, b.repayments)
+    data = models.par_training_rows(b.loans, b.customers, b.branches, b.repayments)
     path = (root or fresh_location(spark, "models")) + "/par_model"
-    model.write().save(path)
+    models.fit_par_model(data).write().save(path)
     return models.score_par(PipelineModel.load(path), b.loans, b.customers, b.branches)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.bands import PAR_DAYS
 from loanbook.functions.measures import repayment_totals
 from loanbook.operators.history import bucket_changes, roll_rate_matrix
+from loanbook.session import checkpoint_dir
 
 CATEGORICAL = ["region", "gender", "risk_segment", "term_bucket"]
 NUMERIC = ["loan_amount_d", "term_weeks_d", "interest_rate_d", "disbursement_day", "age_d", "age_missing"]
@@ -84,20 +85,22 @@ def _pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, imputer, numbers, scaler, features, lr])
 
 
-def train_par_model(
-    loans: DataFrame,
-    customers: DataFrame,
-    branches: DataFrame,
-    repayments: DataFrame,
-    holdout: float = 0.2,
-    seed: int = SEED,
-) -> tuple[PipelineModel, DataFrame]:
-    """Fit on labelled loans, evaluate on a hash-based hold-out, refit on all labelled loans.
+def par_training_rows(loans: DataFrame, customers: DataFrame, branches: DataFrame, repayments: DataFrame) -> DataFrame:
+    """Features and label of every labelled loan, checkpointed, as each step of a fit reads them again."""
+    checkpoint_dir(loans.sparkSession)
+    return par_features(loans, customers, branches).join(par_labels(repayments), "loan_id", "inner").checkpoint()
 
-    Returns the model fitted on all labelled loans and a one-row evaluation
-    frame (AUC on the hold-out, base rate and mean score).
+
+def fit_par_model(data: DataFrame) -> PipelineModel:
+    """The model fitted on all rows of ``par_training_rows``."""
+    return _pipeline().fit(data)
+
+
+def evaluate_par_model(data: DataFrame, holdout: float = 0.2, seed: int = SEED) -> DataFrame:
+    """One row on how a model fitted on part of ``data`` does on the rest: AUC, base rate and mean score.
+
+    A hash of the loan id chooses the loans that are held out.
     """
-    data = par_features(loans, customers, branches).join(par_labels(repayments), "loan_id", "inner")
     in_holdout = F.pmod(F.xxhash64(F.col("loan_id"), F.lit(seed)), F.lit(1000)) < int(holdout * 1000)
     train, test = data.where(~in_holdout), data.where(in_holdout)
     held = _pipeline().fit(train)
@@ -108,9 +111,7 @@ def train_par_model(
         F.avg("label").alias("holdout_base_rate"),
         F.avg("score").alias("holdout_mean_score"),
     ).first()
-    model = _pipeline().fit(data)
-    spark = loans.sparkSession
-    evaluation = spark.createDataFrame(
+    return data.sparkSession.createDataFrame(
         [
             (
                 "logistic_regression",
@@ -122,7 +123,6 @@ def train_par_model(
         ],
         "model string, holdout_auc double, holdout_loans bigint, holdout_base_rate double, holdout_mean_score double",
     )
-    return model, evaluation
 
 
 def score_par(model: PipelineModel, loans: DataFrame, customers: DataFrame, branches: DataFrame) -> DataFrame:

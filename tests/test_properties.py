@@ -191,3 +191,15 @@ def test_par_model_quality(spark, request):
 
     wins = sum(bisect.bisect_left(neg, p) + 0.5 * (bisect.bisect_right(neg, p) - bisect.bisect_left(neg, p)) for p in pos)
     assert wins / (len(pos) * len(neg)) >= 0.65
+
+
+def test_par_model_evaluation(spark, small_dir):
+    """The held-out loans are a part of the labelled ones, and the model is stored where the row says."""
+    from pyspark.ml import PipelineModel
+
+    row = jobs.par_model_train(spark, small_dir).first()
+    labelled = duck(small_dir, """SELECT count(DISTINCT r.loan_id) FROM repayments r JOIN loans USING (loan_id)
+                                  WHERE days_past_due IS NOT NULL""")[0][0]
+    assert 0 < row.holdout_loans < labelled / 2
+    assert 0 <= row.holdout_auc <= 1 and 0 < row.holdout_base_rate < 1
+    assert PipelineModel.load(row.model_path).stages
