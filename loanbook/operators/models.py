@@ -15,6 +15,8 @@ history and applied to each loan's latest band.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -99,11 +101,16 @@ def fit_par_model(data: DataFrame) -> PipelineModel:
 def evaluate_par_model(data: DataFrame, holdout: float = 0.2, seed: int = SEED) -> DataFrame:
     """One row on how a model fitted on part of ``data`` does on the rest: AUC, base rate and mean score.
 
-    A hash of the loan id chooses the loans that are held out.
+    A hash of the loan id chooses the loans that are held out.  The model is
+    stored and read back before use: a freshly fitted one keeps its training
+    summary and with it the session, which cannot be sent to tasks once the
+    session has observed a query.
     """
     in_holdout = F.pmod(F.xxhash64(F.col("loan_id"), F.lit(seed)), F.lit(1000)) < int(holdout * 1000)
     train, test = data.where(~in_holdout), data.where(in_holdout)
-    held = _pipeline().fit(train)
+    path = f"{checkpoint_dir(data.sparkSession)}/model-{uuid.uuid4().hex}"
+    _pipeline().fit(train).write().save(path)
+    held = PipelineModel.load(path)
     scored = held.transform(test).withColumn("score", vector_to_array("probability")[1])
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label").evaluate(scored)
     test_stats = scored.agg(

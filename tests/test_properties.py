@@ -203,3 +203,13 @@ def test_par_model_evaluation(spark, small_dir):
     assert 0 < row.holdout_loans < labelled / 2
     assert 0 <= row.holdout_auc <= 1 and 0 < row.holdout_base_rate < 1
     assert PipelineModel.load(row.model_path).stages
+
+
+def test_par_model_evaluation_after_an_observed_query(spark, small_dir):
+    """A session that has observed a query, as every replaced table does, can still evaluate a model."""
+    from pyspark.sql import Observation
+
+    rows = Observation()
+    spark.range(3).observe(rows, F.count(F.lit(1)).alias("n")).collect()
+    assert rows.get["n"] == 3
+    assert 0 < jobs.par_model_train(spark, small_dir).first().holdout_loans
