@@ -213,3 +213,15 @@ def test_par_model_evaluation_after_an_observed_query(spark, small_dir):
     spark.range(3).observe(rows, F.count(F.lit(1)).alias("n")).collect()
     assert rows.get["n"] == 3
     assert 0 < jobs.par_model_train(spark, small_dir).first().holdout_loans
+
+
+def test_collections_move_repayments_twice(spark, small_dir, capsys):
+    """Once to their loans and once to their groups, however large the loans are."""
+    book = Book(spark, small_dir)
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marts.repayment_summary(book.repayments, book.loans).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3  # one of them moves the loans
