@@ -76,7 +76,7 @@ def rule_names(table: str) -> list[str]:
 def batch_passes(batch: DataFrame, table: str, existing: DataFrame | None) -> tuple[int, bool]:
     """(rows in the batch, whether it breaks no rule): a grouped count of its keys, then a look-up of them in ``existing``.
 
-    ``existing`` is only read if the batch itself is sound, and not shuffled if it is bucketed by the key.
+    ``existing`` is only read if the batch itself is sound.
     """
     key = RAW_KEYS[table]
     broken = functools.reduce(Column.__or__, value_rules(table).values(), F.col(key).isNull())

@@ -59,7 +59,7 @@ def daily_close(wh: Warehouse, given: dict[str, DataFrame], history: DataFrame,
     if not wh.has_load("raw", "repayment_outcomes", load):
         wh.add(judge_postings(feed, wh.read("raw", "repayments")), "raw", "repayment_outcomes", load)
     accepted = as_repayments(wh.read_load("raw", "repayment_outcomes", load).where(F.col("outcome") == ACCEPTED))
-    wh.add(accepted, "raw", "repayments", load, key="repayment_id")
+    wh.add(accepted, "raw", "repayments", load)
     raw = {table: wh.read("raw", table) for table in RAW_TABLES}
     warehouse_refresh(wh.spark, raw, history, wh.root, as_of, only_set=True)
     report = branch_movement(raw["loans"], raw["repayments"], accepted.limit(0) if reported else accepted)

@@ -2,8 +2,9 @@
 
 A batch is validated as a whole before anything is written, and a passing
 batch becomes one load of a growing table, so a rejected or stopped load
-leaves the raw table exactly as it was.  Raw tables are bucketed by their key:
-checking which keys are loaded already shuffles the batch, never the table.
+leaves the raw table exactly as it was.  Raw tables keep their rows in the order
+of arrival: a loan's repayments stay together, which keeps this table and all
+that is made from it small.
 """
 
 from __future__ import annotations
@@ -13,13 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators.batches import batch_passes, conform
-from loanbook.sources.schemas import RAW_KEYS, RAW_SCHEMAS
+from loanbook.sources.schemas import RAW_SCHEMAS
 from loanbook.sources.warehouse import Warehouse
 
 
 def start_raw(wh: Warehouse, table: str, given: DataFrame) -> None:
     """Let a raw table begin with the rows of ``given``, unless it has them."""
-    wh.add(given.select(*RAW_SCHEMAS[table].fieldNames()), "raw", table, "given", key=RAW_KEYS[table])
+    wh.add(given.select(*RAW_SCHEMAS[table].fieldNames()), "raw", table, "given")
 
 
 def append_batch(wh: Warehouse, batch: DataFrame, table: str) -> tuple[int, bool]:
@@ -27,7 +28,7 @@ def append_batch(wh: Warehouse, batch: DataFrame, table: str) -> tuple[int, bool
     existing = wh.read("raw", table) if wh.exists("raw", table) else None
     rows_in, sound = batch_passes(batch, table, existing)
     if sound:
-        wh.add(conform(batch, table), "raw", table, f"batch-{uuid.uuid4().hex}", key=RAW_KEYS[table])
+        wh.add(conform(batch, table), "raw", table, f"batch-{uuid.uuid4().hex}")
     return rows_in, sound
 
 

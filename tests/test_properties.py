@@ -225,3 +225,12 @@ def test_collections_move_repayments_twice(spark, small_dir, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 3  # one of them moves the loans
+
+
+def test_raw_repayments_keep_their_order(spark, small_dir, tmp_path):
+    from loanbook.plans.loading import start_raw
+    from loanbook.sources.warehouse import Warehouse
+
+    given, wh = Book(spark, small_dir).repayments.coalesce(1), Warehouse(spark, str(tmp_path / "ordered"))
+    start_raw(wh, "repayments", given)
+    assert wh.read("raw", "repayments").coalesce(1).collect() == given.collect()
