@@ -22,7 +22,8 @@ def judge_postings(feed: DataFrame, loaded: DataFrame) -> DataFrame:
     result depends on the rows alone, not on their order.
     """
     rows = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    known = loaded.select("repayment_id").distinct().withColumn("known", F.lit(True))
+    # Only ids that the feed has are looked up, so the loaded ones are never gathered.
+    known = loaded.select("repayment_id").join(feed.select("repayment_id"), "repayment_id", "left_semi").distinct().withColumn("known", F.lit(True))
     invalid = (
         F.when(F.col("repayment_id").isNull(), "null_key")
         .when(F.col("known"), "existing_key")

@@ -41,8 +41,9 @@ def monthly_flows(loans: DataFrame, payments: DataFrame) -> DataFrame:
     earning = known.select("*", months)
     earned = _earned(due_by(F.last_day("month_start"))) - _earned(due_by(F.date_sub("month_start", 1)))
     interest = earning.select("branch_id", "month_start", none.alias("disbursed"), earned.alias("interest_earned"), none.alias("collected"))
-    per_loan = payments.where(F.col("loan_id").isNotNull() & F.col("amount_paid").isNotNull()).groupBy("loan_id", "month").agg(F.sum(cents(F.col("amount_paid"))).alias("collected"))
-    paid = known.join(per_loan, "loan_id").select("branch_id", F.col("month").alias("month_start"), none.alias("disbursed"), none.alias("interest_earned"), "collected")
+    # Joined row by row: the sums per branch and month are few, those per loan are nearly as many as the payments.
+    rows = payments.where(F.col("loan_id").isNotNull() & F.col("amount_paid").isNotNull()).select("loan_id", "month", cents(F.col("amount_paid")).alias("collected"))
+    paid = rows.join(known.select("loan_id", "branch_id"), "loan_id").select("branch_id", F.col("month").alias("month_start"), none.alias("disbursed"), none.alias("interest_earned"), "collected")
     return out.union(interest).union(paid).groupBy("branch_id", "month_start").agg(*[F.sum(name).alias(name) for name in FLOWS])
 
 
@@ -86,7 +87,7 @@ def close_months(wh: Warehouse, loans: DataFrame, payments: DataFrame, last) ->
         if newest is not None:
             opening = wh.read(LAYER, LEDGER).where(F.col("month_start") == newest).select("branch_id", cents(F.col("closing_balance")).alias("carried"))
         rows = _posted(monthly_flows(loans, payments), opening, first, last)
-        wh.add(rows.coalesce(1), LAYER, LEDGER, f"closed-{last}", by="month_start")
+        wh.add(rows.repartition("month_start"), LAYER, LEDGER, f"closed-{last}", by="month_start")
     return wh.read(LAYER, LEDGER).select("branch_id", "month_start", "opening_balance", *FLOWS, "closing_balance")
 
 

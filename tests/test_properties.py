@@ -234,3 +234,11 @@ def test_raw_repayments_keep_their_order(spark, small_dir, tmp_path):
     given, wh = Book(spark, small_dir).repayments.coalesce(1), Warehouse(spark, str(tmp_path / "ordered"))
     start_raw(wh, "repayments", given)
     assert wh.read("raw", "repayments").coalesce(1).collect() == given.collect()
+
+
+def test_postings_are_judged_without_gathering_loaded_ids(spark, odd_dir, capsys):
+    from loanbook.operators.feeds import judge_postings
+
+    book = Book(spark, odd_dir)
+    judge_postings(book.repayment_batch, book.repayments).explain()
+    assert "LeftSemi" in capsys.readouterr().out
