@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from loanbook.llm.storage import staged
 
 KINDS = ("email", "ip", "card", "phone")
-TRAINING_ROWS = 4_000
 PRECISION = 0.95
 
 _LOCAL = "A-Za-z0-9._%+-"
@@ -190,7 +189,7 @@ class Reviewer:
         """Learn from ``examples`` (kind, value, before, label); a quarter of their values sets the thresholds."""
         self.assembler = VectorAssembler(inputCols=list(_features()), outputCol="features")
         unseen = F.pmod(F.xxhash64(_digits(F.col("value")), F.length("value")), F.lit(4)) == 0
-        rows = staged(self._described(examples).select("kind", "label", "features", unseen.alias("unseen")).coalesce(1))
+        rows = staged(self._described(examples).select("kind", "label", "features", unseen.alias("unseen")))
         self.trees, self.thresholds = None, {}
         if rows.where("not unseen").select("label").distinct().count() == 2:
             self.trees = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=5, labelCol="label").fit(rows.where("not unseen"))
@@ -204,8 +203,14 @@ class Reviewer:
 
     def _calibrated(self, unseen: DataFrame, precision: float) -> dict[str, float]:
         """For each kind the least score, 0.5 or more, from which on at least ``precision`` of the unseen examples are personal data."""
+        # Scores are counted by thousandths, so that the running share needs few rows however many examples there are.
+        counted = (
+            self._scored(unseen)
+            .groupBy("kind", (F.floor(F.col("score") * 1000) / 1000).alias("score"))
+            .agg(F.sum("label").alias("personal"), F.count(F.lit(1)).alias("all"))
+        )
         from_here = Window.partitionBy("kind").orderBy(F.desc("score"))
-        right = self._scored(unseen).select("kind", "score", F.avg("label").over(from_here).alias("right"))
+        right = counted.select("kind", "score", (F.sum("personal").over(from_here) / F.sum("all").over(from_here)).alias("right"))
         return dict(right.where((F.col("right") >= precision) & (F.col("score") >= 0.5)).groupBy("kind").agg(F.min("score")).collect())
 
     def review(self, found: DataFrame) -> DataFrame:
@@ -221,14 +226,14 @@ class Reviewer:
         return scored.select(*found.columns, score.alias("score"), (F.col("strict") | (score >= least)).alias("accepted"))
 
 
-def find_personal_data(documents: DataFrame, training_rows: int = TRAINING_ROWS, precision: float = PRECISION) -> DataFrame:
+def find_personal_data(documents: DataFrame, precision: float = PRECISION) -> DataFrame:
     """One row per document with its spans of personal data.
 
     Returns doc_id, row (a number for each document) and spans, an array of
     kind, start, end (in characters, end exclusive), strict and score, in the
     order of ``KINDS`` and then of start.  Spans of different kinds may overlap; a looser
-    span never overlaps a strict one, nor has it two kinds.  At most about
-    ``training_rows`` strict findings, chosen by a hash, train the trees.
+    span never overlaps a strict one, nor has it two kinds.  All strict findings
+    train the trees; those that repeat with their context count once.
     Null and empty texts have no spans, repeated rows are each read, and other
     columns are ignored.
     """
@@ -238,10 +243,8 @@ def find_personal_data(documents: DataFrame, training_rows: int = TRAINING_ROWS,
         holds = F.when(F.col("kind") == kind, _holds(kind, F.col("value"))).otherwise(holds)
     number = F.length(_digits(F.col("value"))).between(7, 19) | (F.col("kind") == "email")
     found = staged(read.withColumn("real", F.when(F.col("strict"), holds).otherwise(number)))
-    strict = found.where("strict and real")
-    share = min(1.0, training_rows / max(1, strict.count()))
-    sample = strict.where(F.pmod(F.xxhash64("value"), F.lit(1_000_000)) < int(share * 1_000_000)).select("kind", "value", "before").distinct()
-    reviewer = Reviewer(rewritten(sample), precision)
+    strict = found.where("strict and real").select("kind", "value", "before").distinct()
+    reviewer = Reviewer(rewritten(strict), precision)
     # A looser reading gives way to a strict finding that it overlaps, and to a better reading of the same place.
     up_to_here = (Window.unboundedPreceding, Window.currentRow)
     before = Window.partitionBy("row").orderBy("start").rangeBetween(*up_to_here)

@@ -12,6 +12,7 @@ import pytest
 
 from loanbook.llm import hard_negatives as mining
 from loanbook.llm.filter_audit import filter_interactions
+from loanbook.llm import personal_data
 from loanbook.llm.personal_data import Reviewer, find_personal_data, rewritten
 
 WORDS = r"[^\x20\x09-\x0D]+"
@@ -184,3 +185,17 @@ def test_bounds_hold_and_let_most_windows_go(spark):
 def test_empty_vectors_give_no_negatives(spark):
     table = spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")
     assert mining.hard_negatives(mining.labelled_weights(table), anchors="vec_id = 0").count() == 0
+
+
+def test_all_strict_findings_train_the_trees(spark, monkeypatch):
+    # Made-up mail addresses, one for each document.
+    seen = []
+
+    def recorded(findings):
+        seen.append(findings.count())
+        return rewritten(findings.limit(0))
+
+    monkeypatch.setattr(personal_data, "rewritten", recorded)
+    documents = spark.range(5_000).selectExpr("id AS doc_id", "concat('write to user', id, '@mail.example') AS text")
+    assert personal_data.find_personal_data(documents).where("size(spans) = 1").count() == 5_000
+    assert seen == [5_000]
