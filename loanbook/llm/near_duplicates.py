@@ -3,10 +3,12 @@
 A document is the set of its distinct word shingles.  Documents with equal
 sets form one class, and only classes are compared:
 
-1. Each class posts its signature, one row per (coordinate, value) pair.
-2. Pairs are put in order of rarity.  Two signatures that agree in at least
-   ``matches`` of ``coordinates`` places share a pair among the rarest
-   ``coordinates - matches + 1`` of each, so only those are posted (the
+1. Each class posts its signature in bands of two coordinates.  Unrelated
+   documents often agree in one coordinate, ever more of them as a corpus
+   grows, but seldom in both of a band.
+2. Bands are put in order of rarity.  Two signatures that share at least
+   ``SHARED_BANDS`` of them share one among the rarest
+   ``bands - SHARED_BANDS + 1`` of each, so only those are posted (the
    prefix); values that a common passage gives to many unrelated documents
    sort last and are skipped.
 3. In every posting list the most central class is compared with all others.
@@ -17,12 +19,14 @@ sets form one class, and only classes are compared:
    count common shingles and return only links that join something new.
 
 Pairs above the match threshold are confirmed on their full shingle sets.
-A link of similarity 0.8 misses the default threshold of 14 matches in 32
-with a probability of about one in a million.
+A link of similarity 0.8 misses the default thresholds, 24 matches in 48 and
+4 shared bands in 24, with a probability of about one in a million.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -32,8 +36,9 @@ from loanbook.llm.components import components
 from loanbook.llm.storage import if_small, staged
 from loanbook.llm.words import hashed_rows, mix
 
-COORDINATES = 32
-MATCHES = 14
+COORDINATES = 48
+MATCHES = 24
+SHARED_BANDS = 4
 LONG_LIST = 32
 BLOCK = 128
 
@@ -66,7 +71,12 @@ def _digest(shingles: np.ndarray) -> np.uint64:
 
 
 def fingerprints(documents: DataFrame, shingle_words: int, coordinates: int = COORDINATES) -> DataFrame:
-    """Per document: doc_id, n_shingles, ``node`` (a digest of its shingle set) and its MinHash signature."""
+    """Per document: doc_id, n_shingles, ``node`` (a digest of its shingle set) and its MinHash signature.
+
+    ``bands`` has one value for every two coordinates, ``signature`` the lowest
+    byte of each coordinate, eight of them to an integer.
+    """
+    n_bands, n_packed = coordinates // 2, -(-coordinates // 8)
     factors = np.random.default_rng(20).integers(0, 2**63, coordinates, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def fingerprint(batches):
@@ -74,11 +84,13 @@ def fingerprints(documents: DataFrame, shingle_words: int, coordinates: int = CO
             for low, high, hashes, index in hashed_rows(batch.column("text")):
                 shingles, first = shingle_rows(hashes, index, shingle_words)
                 filled = np.diff(first) > 0
-                signature = np.zeros((high - low, coordinates), np.int32)
+                signature = np.zeros((high - low, 8 * n_packed), np.uint64)
                 if len(shingles):
                     for k, factor in enumerate(factors):
                         least = np.minimum.reduceat(shingles * factor, first[:-1][filled])
-                        signature[filled, k] = (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+                        signature[filled, k] = least >> np.uint64(32)
+                bands = mix(signature[:, 0 : 2 * n_bands : 2] << np.uint64(32) | signature[:, 1 : 2 * n_bands : 2]).astype(np.uint32).view(np.int32)
+                packed = signature.astype(np.uint8).view(np.int64)
                 sizes = np.zeros(high - low, np.int64)
                 nodes = np.zeros(high - low, np.uint64)
                 for row in np.flatnonzero(filled):
@@ -89,13 +101,14 @@ def fingerprints(documents: DataFrame, shingle_words: int, coordinates: int = CO
                         batch.column("doc_id").slice(low, high - low),
                         pa.array(sizes),
                         pa.array(nodes.view(np.int64)),
-                        pa.FixedSizeListArray.from_arrays(pa.array(signature.ravel()), coordinates).cast(pa.list_(pa.int32())),
+                        pa.FixedSizeListArray.from_arrays(pa.array(bands.ravel()), n_bands).cast(pa.list_(pa.int32())),
+                        pa.FixedSizeListArray.from_arrays(pa.array(packed.ravel()), n_packed).cast(pa.list_(pa.int64())),
                     ],
-                    names=["doc_id", "n_shingles", "node", "signature"],
+                    names=["doc_id", "n_shingles", "node", "bands", "signature"],
                 )
 
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        fingerprint, "doc_id bigint, n_shingles bigint, node bigint, signature array<int>"
+        fingerprint, "doc_id bigint, n_shingles bigint, node bigint, bands array<int>, signature array<bigint>"
     )
 
 
@@ -115,8 +128,15 @@ def _shingle_sets(documents: DataFrame, shingle_words: int) -> DataFrame:
     return documents.select("text").mapInArrow(gather, "node bigint, shingles binary")
 
 
-def _agreement(a: str, b: str) -> Column:
-    return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> if(x = y, 1, 0)), 0, (n, x) -> n + x)")
+def _agreement(a: str, b: str, coordinates: int) -> Column:
+    """In how many coordinates two signatures have the same byte."""
+
+    def differing(place: int) -> Column:
+        bits = F.col(a)[place].bitwiseXOR(F.col(b)[place])
+        folded = reduce(Column.bitwiseOR, [F.shiftrightunsigned(bits, k) for k in range(8)])
+        return F.bit_count(folded.bitwiseAND(F.lit(0x0101010101010101)))
+
+    return F.lit(coordinates) - reduce(Column.__add__, map(differing, range(-(-coordinates // 8))))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -160,11 +180,11 @@ def near_duplicates(
 
     # Sets of fewer than `least` shingles cannot reach the similarity with a different set.
     least = -(-percent // max(1, 100 - percent))
-    chosen = filled.where(F.col("n_shingles") >= least).select("doc_id", "node", "n_shingles", "signature")
+    chosen = filled.where(F.col("n_shingles") >= least).select("doc_id", "node", "n_shingles", "bands", "signature")
     chosen = staged(
         chosen.join(classes.select("node", "least_id"), "node")
         .where(F.col("doc_id").eqNullSafe(F.col("least_id")))
-        .select("node", "n_shingles", "signature", "doc_id")
+        .select("node", "n_shingles", "bands", "signature", "doc_id")
         .dropDuplicates(["node"])
     )
     joined = _linked(documents, chosen, shingle_words, percent, coordinates, matches)
@@ -184,17 +204,16 @@ def _linked(
     documents: DataFrame, chosen: DataFrame, shingle_words: int, percent: int, coordinates: int, matches: int
 ) -> DataFrame:
     """The component of each class (node, component) that is similar to another; the smallest of each is left out."""
-    prefix = coordinates - matches + 1
-    posted = chosen.select("node", F.posexplode("signature").alias("coordinate", "value")).select(
-        "node", F.xxhash64("coordinate", "value").alias("posting")
-    )
+    bands = coordinates // 2
+    prefix = bands - SHARED_BANDS + 1
+    posted = chosen.select("node", F.posexplode("bands").alias("band", "value")).select("node", F.xxhash64("band", "value").alias("posting"))
     met = staged(posted.groupBy("posting").agg(F.count(F.lit(1)).alias("met")).where("met > 1"))
-    # A class's own pairs come first in order of rarity and fill that part of its prefix.
+    # A class's own bands come first in order of rarity and fill that part of its prefix.
     ranked = (
         posted.join(met, "posting")
         .groupBy("node")
         .agg(F.sort_array(F.collect_list(F.struct("met", "posting"))).alias("shared"))
-        .withColumn("room", F.lit(prefix - coordinates) + F.size("shared"))
+        .withColumn("room", F.lit(prefix - bands) + F.size("shared"))
         .where("room > 0")
     )
     central = F.aggregate("shared", F.lit(0).cast("bigint"), lambda n, x: n + x["met"])
@@ -210,7 +229,7 @@ def _linked(
         .select("posting", F.col("top.node").alias("centre"))
     )
     seen = lists.join(centres, "posting").where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
-    first = staged(_checked(documents, staged(seen), chosen, shingle_words, percent, matches))
+    first = staged(_checked(documents, staged(seen), chosen, shingle_words, percent, coordinates, matches))
 
     # Lists with several components left: members outside the centre's component meet all others.
     joined = components(first)
@@ -235,14 +254,14 @@ def _linked(
         & (F.col("y.inside") | (F.col("x.node") < F.col("y.node")))
         & (F.col("x.n_shingles") * 100 >= F.col("y.n_shingles") * percent)
         & (F.col("y.n_shingles") * 100 >= F.col("x.n_shingles") * percent)
-        & (_agreement("x.signature", "y.signature") >= matches)
+        & (_agreement("x.signature", "y.signature", coordinates) >= matches)
     )
     across = (
         outside.join(rest, (F.col("x.posting") == F.col("y.posting")) & similar)
         .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
     )
-    second = staged(_checked(documents, staged(across), chosen, shingle_words, percent, matches).union(met))
+    second = staged(_checked(documents, staged(across), chosen, shingle_words, percent, coordinates, matches).union(met))
     return joined if second.isEmpty() else components(joined.toDF("a", "b").union(second))
 
 
@@ -298,7 +317,7 @@ def _met_in_blocks(documents: DataFrame, members: DataFrame, chosen: DataFrame,
 
 
 def _checked(
-    documents: DataFrame, pairs: DataFrame, chosen: DataFrame, shingle_words: int, percent: int, matches: int
+    documents: DataFrame, pairs: DataFrame, chosen: DataFrame, shingle_words: int, percent: int, coordinates: int, matches: int
 ) -> DataFrame:
     """The pairs (a, b) that agree in enough coordinates and whose full sets are similar."""
     side = chosen.select("node", F.col("n_shingles").alias("n"), "signature")
@@ -306,7 +325,7 @@ def _checked(
         pairs.join(side.toDF("b", "n_b", "signature_b"), "b")
         .join(side.toDF("a", "n_a", "signature_a"), "a")
         .where(f"100 * n_a >= {percent} * n_b and 100 * n_b >= {percent} * n_a")
-        .where(_agreement("signature_a", "signature_b") >= matches)
+        .where(_agreement("signature_a", "signature_b", coordinates) >= matches)
         .select("a", "b")
     )
     likely = staged(likely)

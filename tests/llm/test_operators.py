@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanbook.llm import language_model
+from loanbook.llm import near_duplicates as near_duplicates_module
 from loanbook.llm.decontamination import contamination
 from loanbook.llm.exact_search import quantised, top_k
 from loanbook.llm.language_model import score_documents
@@ -86,6 +87,24 @@ def test_near_duplicates_are_the_components_of_the_similarity_graph(documents, t
     assert found == {i: (len(s), top(i), top(i) == i) for i, s in enumerate(sets)}
 
 
+def test_unrelated_documents_that_share_common_phrases_are_not_compared(spark, monkeypatch):
+    rng = random.Random(5)
+    # Made up for the test: any two texts share about one phrase in a hundred; the last one is a near copy.
+    texts = [[f"w{rng.randrange(100)}" for _ in range(200)] for _ in range(400)]
+    texts.append([*texts[7][:-5], "edited"])
+    documents = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id bigint, text string")
+    compared, checked = [], near_duplicates_module._checked
+
+    def counted(documents, pairs, *rest):
+        compared.append(pairs.count())
+        return checked(documents, pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates_module, "_checked", counted)
+    found = {r.doc_id: r.component_id for r in near_duplicates(documents, shingle_words=2).collect()}
+    assert found == {**{i: i for i in range(400)}, 400: 7}
+    assert 0 < sum(compared) < len(texts)
+
+
 def test_contamination_marks_every_word_inside_a_window(spark, documents, texts):
     items = spark.createDataFrame([(7, ITEM), (8, "quick brown"), (9, None), (10, "..."), (7, ITEM)], "item_id bigint, text string")
     windows = defaultdict(set)
