@@ -43,12 +43,11 @@ def loan_balance_check(loans: DataFrame, repayments: DataFrame, totals: DataFram
 def missing_payments(loans: DataFrame, repayments: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Loans with no repayment row at all (a zero or NULL amount still counts as a row).
 
-    The anti join runs against the per-loan aggregate, one row per id, so the
+    The loans are joined to the per-loan aggregate, one row per id, so the
     hot facility's rows never meet in one task.
     """
     t = totals if totals is not None else repayment_totals(repayments)
-    ids = t.select("loan_id").where(F.col("loan_id").isNotNull())
-    return loans.join(ids, "loan_id", "left_anti").select(
+    return loans_with_totals(loans, t).where("rows = 0").select(
         "loan_id", "customer_id", "loan_amount", "disbursement_date"
     )
 

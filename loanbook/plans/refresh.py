@@ -9,20 +9,21 @@ The risk snapshot of ``as_of`` is stored once, however often the step had run.
 
 Tables that do not depend on each other are written at the same time.  The
 per-loan repayment aggregate (paid, worst days past due, rows) is computed once
-per refresh and checkpointed; every mart and control reuses it instead of
-reading the largest table again.
+per refresh and checkpointed, and so is its join with the loans; every mart and
+control reuses them instead of reading the largest table, or joining, again.
 """
 
 from __future__ import annotations
 
 import functools
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.functions.measures import repayment_totals
+from loanbook.functions.measures import loans_with_totals, repayment_totals
 from loanbook.operators import core, marts, reconciliation as recon
 from loanbook.operators.marts import as_date
 from loanbook.plans.snapshots import SNAPSHOT_TABLE, ensure_history, store_refresh_set
@@ -85,13 +86,20 @@ def core_frames(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def _shared_totals(spark: SparkSession, repayments: DataFrame) -> DataFrame:
-    checkpoint_dir(spark)
-    return repayment_totals(repayments).checkpoint(eager=True)
+def _shared_totals(spark: SparkSession, c: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """The repayment totals per loan id, and every loan with its own, written in columns as most tables need only a few."""
+    folder = f"{checkpoint_dir(spark)}/balances-{uuid.uuid4().hex}"
+    totals = repayment_totals(c["repayments"]).checkpoint(eager=True)
+    balances = loans_with_totals(c["loans"], totals)
+    balances.write.parquet(folder)
+    return totals, spark.read.schema(balances.schema).parquet(folder)
 
 
-def refresh_marts(wh: Warehouse, c: dict[str, DataFrame], as_of, inputs: str, totals: DataFrame, on_event=None) -> None:
-    L, R, B, A, C = c["loans"], c["repayments"], c["branches"], c["agents"], c["customers"]
+def refresh_marts(
+    wh: Warehouse, c: dict[str, DataFrame], as_of, inputs: str, totals: DataFrame, balances: DataFrame, on_event=None
+) -> None:
+    """Replace the marts; ``totals`` and ``balances`` are the shared aggregate and its join with the loans."""
+    L, R, B, A, C = balances, c["repayments"], c["branches"], c["agents"], c["customers"]
     builders = {
         "loan_portfolio": lambda: marts.loan_portfolio(L, C, B, A),
         "repayment_performance": lambda: marts.repayment_performance(R, totals),
@@ -112,11 +120,12 @@ def refresh_reconciliation(
     as_of,
     inputs: str,
     totals: DataFrame,
+    balances: DataFrame,
     only_set: bool = False,
     on_event=None,
 ) -> None:
     """Replace the reconciliation tables and store the snapshot of ``as_of``, with ``only_set`` as its date's only one."""
-    L, R, B = c["loans"], c["repayments"], c["branches"]
+    L, R, B = balances, c["repayments"], c["branches"]
     aging = recon.recon_portfolio_aging(L, R, totals)
     builders = {
         "loan_balance_check": lambda: recon.loan_balance_check(L, R, totals),
@@ -153,7 +162,7 @@ def mart_refresh(spark: SparkSession, core_tables: dict[str, DataFrame], root: s
     """Replace the eight marts from the given core tables for ``as_of``; one row per mart."""
     wh = Warehouse(spark, root)
     inputs = signature(core_tables.values(), RULES, as_date(as_of))
-    refresh_marts(wh, core_tables, as_of, inputs, _shared_totals(spark, core_tables["repayments"]))
+    refresh_marts(wh, core_tables, as_of, inputs, *_shared_totals(spark, core_tables))
     return _counts(wh, [("mart", n) for n in MART_TABLES], with_layer=False)
 
 
@@ -163,7 +172,7 @@ def reconciliation_refresh(
     """Replace the eight reconciliation tables and add the ``as_of`` risk snapshot; one row per table."""
     wh = Warehouse(spark, root)
     inputs = signature(core_tables.values(), RULES, as_date(as_of))
-    refresh_reconciliation(wh, core_tables, history, as_of, inputs, _shared_totals(spark, core_tables["repayments"]))
+    refresh_reconciliation(wh, core_tables, history, as_of, inputs, *_shared_totals(spark, core_tables))
     return _counts(wh, [("reconciliation", n) for n in (*RECON_TABLES, SNAPSHOT_TABLE)], with_layer=False)
 
 
@@ -188,9 +197,9 @@ def warehouse_refresh(
     refresh_core(wh, raw, files, on_event)
     inputs = signature(raw.values(), RULES, as_date(as_of)) if files else ""
     c = core_frames(wh)
-    totals = _shared_totals(spark, c["repayments"])
-    refresh_marts(wh, c, as_of, inputs, totals, on_event)
-    refresh_reconciliation(wh, c, history, as_of, inputs, totals, only_set, on_event)
+    shared = _shared_totals(spark, c)
+    refresh_marts(wh, c, as_of, inputs, *shared, on_event)
+    refresh_reconciliation(wh, c, history, as_of, inputs, *shared, only_set, on_event)
     names = [("core", n) for n in CORE_TABLES] + [("mart", n) for n in MART_TABLES]
     names += [("reconciliation", n) for n in (*RECON_TABLES, SNAPSHOT_TABLE)]
     return _counts(wh, names, with_layer=True)

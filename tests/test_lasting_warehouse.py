@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanbook import jobs
+from loanbook.operators import marts, reconciliation
 from loanbook.plans import loading, refresh, snapshots
 from loanbook.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from loanbook.sources.tables import Book
@@ -160,3 +161,14 @@ def test_registrations_are_appended_if_they_are_sound(spark, small_dir, tmp_path
     assert (out.status, out.rows_appended, out.customers_after) == ("appended", 2, given.count() + 2)
     too_long = fresh.limit(1).selectExpr("customer_id + 10 customer_id", "'Male' gender", "age", "state", "branch_id", "registration_date", "risk_segment")
     assert loading.append_feed(wh, too_long, "customers", "customers_after").first().status == "rejected"
+
+
+def test_loans_are_joined_to_their_totals_once(spark, small_dir, capsys):
+    """Marts and controls read the loans with their totals instead of joining both again."""
+    given = raw(spark, small_dir)
+    totals, balances = refresh._shared_totals(spark, given)
+    shared = balances, given["repayments"], totals
+    for table in (marts.loan_status(*shared), reconciliation.loan_balance_check(*shared), reconciliation.missing_payments(*shared)):
+        table.explain()
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 3 and "Join" not in plans and "Exchange" not in plans
