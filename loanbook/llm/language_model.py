@@ -163,12 +163,23 @@ def exchange(bigrams: np.ndarray, classes: int, sweeps: int = 6) -> np.ndarray:
     return group
 
 
+def _listed(own: np.ndarray, codes: np.ndarray, by_class: bool = False) -> pa.RecordBatch:
+    """One row for each word (or class) in ``own``, with the list of its codes."""
+    order = np.argsort(own, kind="stable")
+    own, codes = own[order], codes[order]
+    first = np.flatnonzero(np.append(True, own[1:] != own[:-1]))[: len(own)]
+    names, none = pa.array(own[first].astype(np.int64)), pa.nulls(len(first), pa.int64())
+    seen = pa.ListArray.from_arrays(pa.array(np.append(first, len(own)).astype(np.int32)), pa.array(codes.astype(np.int64)))
+    return pa.RecordBatch.from_arrays([none, seen, names] if by_class else [names, seen, none], names=["word", "seen", "class"])
+
+
 def _beside(encoded: DataFrame, words: np.ndarray, group: np.ndarray, by_class: bool = False) -> DataFrame:
-    """How often each word has a neighbour of each class, as far as ``words`` holds the neighbour: word, slot, n and class.
+    """How often each word has a neighbour of each class, as far as ``words`` holds the neighbour: word, seen and class.
 
-    Slots below ``WIDTH`` are classes of the next word, the others of the
-    previous one.  With ``by_class`` the words that are held are counted
-    together by class, and word is null; otherwise class is null.
+    ``seen`` lists ``n * 2 * WIDTH + slot``.  Slots below ``WIDTH`` are classes
+    of the next word, the others of the previous one.  A word may have several
+    rows.  With ``by_class`` the words that are held are counted together by
+    class, and word is null; otherwise class is null.
     """
 
     def count(batches):
@@ -176,14 +187,10 @@ def _beside(encoded: DataFrame, words: np.ndarray, group: np.ndarray, by_class:
         known = np.append(group, [-1, BOUNDARY])
         own_row = known if by_class else np.arange(size + 2)
         total = np.zeros((WIDTH if by_class else size) * 2 * WIDTH, np.int64 if by_class else np.int32)
-
-        def batch_of(word, slot, n, kind):
-            columns = [pa.nulls(len(slot), pa.int64()) if c is None else pa.array(c.astype(np.int64)) for c in (word, slot, n, kind)]
-            return pa.RecordBatch.from_arrays(columns, names=["word", "slot", "n", "class"])
-
         for batch in batches:
             line, text = _lines(batch, size)
             classes = known[line]
+            rest = []
             for own, near, hashes, first in ((line[:-1], classes[1:], text[:-1], 0), (line[1:], classes[:-1], text[1:], WIDTH)):
                 held, other = (own < size) & (near >= 0), (own == size) & (near >= 0)
                 code = own_row[own[held]] * (2 * WIDTH) + near[held] + first
@@ -191,12 +198,13 @@ def _beside(encoded: DataFrame, words: np.ndarray, group: np.ndarray, by_class:
                     total += np.bincount(code, minlength=len(total))
                 else:
                     np.add.at(total, code, 1)
-                yield batch_of(hashes[other], near[other] + first, np.ones(other.sum()), None)
+                rest.append((hashes[other], near[other] + first + 2 * WIDTH))
+            yield _listed(*map(np.concatenate, zip(*rest)))
         pair = np.flatnonzero(total)
         own, slot = pair // (2 * WIDTH), pair % (2 * WIDTH)
-        yield batch_of(None, slot, total[pair], own) if by_class else batch_of(words[own], slot, total[pair], None)
+        yield _listed(own if by_class else words[own], total[pair].astype(np.int64) * (2 * WIDTH) + slot, by_class)
 
-    return encoded.mapInArrow(count, "word bigint, slot bigint, n bigint, class bigint")
+    return encoded.mapInArrow(count, "word bigint, seen array<bigint>, class bigint")
 
 
 def _beside_others(encoded: DataFrame, words: np.ndarray) -> DataFrame:
@@ -216,11 +224,11 @@ def _beside_others(encoded: DataFrame, words: np.ndarray) -> DataFrame:
     return encoded.mapInArrow(pairs, "word bigint, near bigint, first bigint")
 
 
-def _neighbours(batch: pa.RecordBatch) -> np.ndarray:
-    """One row of slots for each word of a batch."""
+def _neighbours(batch: pa.RecordBatch, into: np.ndarray, rows: int) -> np.ndarray:
+    """The neighbours of a batch's words by slot, each word's added to its row of ``into``."""
     seen = batch.column("seen")
-    row, codes = np.repeat(np.arange(len(seen)), np.diff(seen.offsets.to_numpy())), seen.flatten().to_numpy()
-    return np.bincount(row * 2 * WIDTH + codes % (2 * WIDTH), codes // (2 * WIDTH), len(seen) * 2 * WIDTH).reshape(-1, 2 * WIDTH)
+    row, codes = np.repeat(into, np.diff(seen.offsets.to_numpy())), seen.flatten().to_numpy()
+    return np.bincount(row * 2 * WIDTH + codes % (2 * WIDTH), codes // (2 * WIDTH), rows * 2 * WIDTH).reshape(-1, 2 * WIDTH)
 
 
 def _class_counts(profiles: DataFrame) -> DataFrame:
@@ -229,7 +237,7 @@ def _class_counts(profiles: DataFrame) -> DataFrame:
     def count(batches):
         total = np.zeros((WIDTH, 2 * WIDTH))
         for batch in batches:
-            np.add.at(total, batch.column("group").to_numpy(), _neighbours(batch))
+            total += _neighbours(batch, batch.column("group").to_numpy(), WIDTH)
         own, slot = np.nonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(own), pa.array(slot), pa.array(total[own, slot].astype(np.int64))], names=["class", "slot", "n"])
 
@@ -255,7 +263,7 @@ def _moved(profiles: DataFrame, table: np.ndarray) -> DataFrame:
 
     def assign(batches):
         for batch in batches:
-            near, n, old = _neighbours(batch), batch.column("n").to_numpy(), batch.column("group").to_numpy()
+            near, n, old = _neighbours(batch, np.arange(len(batch)), len(batch)), batch.column("n").to_numpy(), batch.column("group").to_numpy()
             fit = near @ log(both[:CLASSES]).T - n[:, None] * log(sums[:, :CLASSES]).sum(0)
             own = np.flatnonzero(old < CLASSES)
             group, mine = old[own], near[own]
@@ -311,10 +319,10 @@ def train(documents: DataFrame) -> tuple[Model, DataFrame]:
         near = classes.where(band < lowest).select(F.col("word").alias("near"), "group")
         slot = (F.col("first") + F.col("group")).alias("slot")
         counted = others.join(near, "near").groupBy("word", slot).agg(F.count(F.lit(1)).alias("n"))
-        return found.union(counted.withColumn("class", F.lit(None).cast("bigint")))
+        return found.union(counted.select("word", F.array(F.col("n") * (2 * WIDTH) + F.col("slot")), F.lit(None).cast("bigint")))
 
     for _ in range(SWEEPS):
-        seen = F.collect_list(F.col("n") * (2 * WIDTH) + F.col("slot")).alias("seen")
+        seen = F.flatten(F.collect_list("seen")).alias("seen")
         profiles = stored(beside().groupBy("word").agg(seen).join(classes, "word"))
         classes = staged(_moved(profiles, _class_table(_class_counts(profiles), documents_seen)))
         group = classes.where(band >= lowest).orderBy("word").toArrow().column("group").to_numpy()
@@ -322,7 +330,7 @@ def train(documents: DataFrame) -> tuple[Model, DataFrame]:
     final = beside(by_class=True)
     if others is not None:
         final = final.join(classes.select("word", "group"), "word", "left").withColumn("class", F.coalesce("class", "group"))
-    table = _class_table(final, documents_seen)
+    table = _class_table(_class_counts(final.select(F.col("class").alias("group"), "seen")), documents_seen)
 
     inside, own_types = np.zeros(WIDTH), np.zeros(WIDTH)
     for kind, size, total in classes.groupBy("group").agg(F.count(F.lit(1)), F.sum("n")).collect():

@@ -204,6 +204,20 @@ def test_language_model_gives_rare_words_a_class(spark, monkeypatch, held):
     assert sum(max(s) - min(s) > 1 for s in scores.values()) > 450
 
 
+def test_language_model_sends_a_words_neighbours_together(spark):
+    text = " ".join(f"w{i * i % 97}" for i in range(400))
+    table = spark.createDataFrame([(text,), (text[::-1],), (None,)], "text string").coalesce(1)
+    counts = language_model._count_words(table).orderBy("word").toArrow()
+    words, n = counts.column("word").to_numpy(), counts.column("n").to_numpy()
+    for held in (words, words[::2]):
+        group = np.arange(len(held)) % language_model.CLASSES
+        found = language_model._beside(language_model._encoded(table, held), held, group).collect()
+        assert len({r.word for r in found}) == len(found)  # not one row for each class beside it
+        if held is words:
+            seen = {r.word: sum(code // (2 * language_model.WIDTH) for code in r.seen) for r in found}
+            assert seen == dict(zip(words.tolist(), (2 * n).tolist()))
+
+
 def test_licence_phrases_and_expressions(spark):
     rows = [
         (1, "Licensed under CC BY-NC 4.0. All rights\nreserved; cc by cc by"),
