@@ -9,14 +9,14 @@ The risk snapshot of ``as_of`` is stored once, however often the step had run.
 
 Tables that do not depend on each other are written at the same time.  The
 per-loan repayment aggregate (paid, worst days past due, rows) is computed once
-per refresh and checkpointed, and so is its join with the loans; every mart and
-control reuses them instead of reading the largest table, or joining, again.
+and stored in the ``shared`` layer, and so is its join with the loans; every mart
+and control reuses them instead of reading the largest table, or joining, again,
+and so does a refresh that is run again after a stop.
 """
 
 from __future__ import annotations
 
 import functools
-import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,7 +27,7 @@ from loanbook.functions.measures import loans_with_totals, repayment_totals
 from loanbook.operators import core, marts, reconciliation as recon
 from loanbook.operators.marts import as_date
 from loanbook.plans.snapshots import SNAPSHOT_TABLE, ensure_history, store_refresh_set
-from loanbook.session import checkpoint_dir
+from loanbook.session import fresh_location
 from loanbook.sources.warehouse import Warehouse, signature
 
 CORE_TABLES = ("dim_branch", "dim_agent", "dim_customer", "dim_date", "fact_loan", "fact_repayment")
@@ -86,25 +86,36 @@ def core_frames(wh: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def _shared_totals(spark: SparkSession, c: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
-    """The repayment totals per loan id, and every loan with its own, written in columns as most tables need only a few."""
-    folder = f"{checkpoint_dir(spark)}/balances-{uuid.uuid4().hex}"
-    totals = repayment_totals(c["repayments"]).checkpoint(eager=True)
-    balances = loans_with_totals(c["loans"], totals)
-    balances.write.parquet(folder)
-    return totals, spark.read.schema(balances.schema).parquet(folder)
+def _shared_totals(
+    spark: SparkSession, c: dict[str, DataFrame], root: str | None = None, inputs: str = ""
+) -> tuple[DataFrame, DataFrame]:
+    """The repayment totals per loan id, and every loan with its own.
+
+    Both are kept in the warehouse at ``root``, or in one of their own, and
+    read from there if they were made from ``inputs``.
+    """
+    wh = Warehouse(spark, root or fresh_location(spark, "totals"))
+    _build(wh, "shared", {"repayment_totals": lambda: repayment_totals(c["repayments"])}, inputs, None)
+    totals = wh.read("shared", "repayment_totals")
+    _build(wh, "shared", {"loan_balances": lambda: loans_with_totals(c["loans"], totals)}, inputs, None)
+    return totals, wh.read("shared", "loan_balances")
 
 
 def refresh_marts(
     wh: Warehouse, c: dict[str, DataFrame], as_of, inputs: str, totals: DataFrame, balances: DataFrame, on_event=None
 ) -> None:
-    """Replace the marts; ``totals`` and ``balances`` are the shared aggregate and its join with the loans."""
+    """Replace the marts; ``totals`` and ``balances`` are the shared aggregate and its join with the loans.
+
+    The collections summary joins every repayment and costs more than all other
+    marts together.  It is in place before they start, so that a stop among
+    them never costs it again.
+    """
     L, R, B, A, C = balances, c["repayments"], c["branches"], c["agents"], c["customers"]
+    _build(wh, "mart", {"repayment_summary": lambda: marts.repayment_summary(R, L)}, inputs, on_event)
     builders = {
         "loan_portfolio": lambda: marts.loan_portfolio(L, C, B, A),
         "repayment_performance": lambda: marts.repayment_performance(R, totals),
         "loan_status": lambda: marts.loan_status(L, R, totals),
-        "repayment_summary": lambda: marts.repayment_summary(R, L),
         "portfolio_aging": lambda: marts.portfolio_aging(L, R, B, A, totals=totals),
         "portfolio_overview": lambda: marts.portfolio_overview(L, R, B, totals),
         "mart_delinquency": lambda: marts.mart_delinquency(L, R, B, as_of, totals=totals),
@@ -162,7 +173,7 @@ def mart_refresh(spark: SparkSession, core_tables: dict[str, DataFrame], root: s
     """Replace the eight marts from the given core tables for ``as_of``; one row per mart."""
     wh = Warehouse(spark, root)
     inputs = signature(core_tables.values(), RULES, as_date(as_of))
-    refresh_marts(wh, core_tables, as_of, inputs, *_shared_totals(spark, core_tables))
+    refresh_marts(wh, core_tables, as_of, inputs, *_shared_totals(spark, core_tables, root, inputs))
     return _counts(wh, [("mart", n) for n in MART_TABLES], with_layer=False)
 
 
@@ -172,7 +183,7 @@ def reconciliation_refresh(
     """Replace the eight reconciliation tables and add the ``as_of`` risk snapshot; one row per table."""
     wh = Warehouse(spark, root)
     inputs = signature(core_tables.values(), RULES, as_date(as_of))
-    refresh_reconciliation(wh, core_tables, history, as_of, inputs, *_shared_totals(spark, core_tables))
+    refresh_reconciliation(wh, core_tables, history, as_of, inputs, *_shared_totals(spark, core_tables, root, inputs))
     return _counts(wh, [("reconciliation", n) for n in (*RECON_TABLES, SNAPSHOT_TABLE)], with_layer=False)
 
 
@@ -197,7 +208,7 @@ def warehouse_refresh(
     refresh_core(wh, raw, files, on_event)
     inputs = signature(raw.values(), RULES, as_date(as_of)) if files else ""
     c = core_frames(wh)
-    shared = _shared_totals(spark, c)
+    shared = _shared_totals(spark, c, root, files)
     refresh_marts(wh, c, as_of, inputs, *shared, on_event)
     refresh_reconciliation(wh, c, history, as_of, inputs, *shared, only_set, on_event)
     names = [("core", n) for n in CORE_TABLES] + [("mart", n) for n in MART_TABLES]

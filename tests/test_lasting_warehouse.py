@@ -107,6 +107,22 @@ def test_a_repeated_refresh_builds_only_what_changed(spark, odd_dir, tmp_path):
     assert "fact_loan" in written and "fact_repayment" not in written and "mart_delinquency" in written
 
 
+def test_a_stop_costs_one_table_and_not_the_largest(spark, small_dir, tmp_path):
+    """Of all tables, the shared totals included, only the one that was stopped is written twice."""
+    jobs.refresh_restart(spark, small_dir, root=str(tmp_path / "costs"))
+    builds = {table.name: len(list(table.iterdir())) for layer in ("shared", "core", "mart") for table in (tmp_path / "costs" / layer).iterdir()}
+    assert {"repayment_totals", "loan_balances", *refresh.CORE_TABLES, *refresh.MART_TABLES} == set(builds)
+    assert builds["repayment_summary"] == 1 and sorted(builds.values()) == [1] * 15 + [2]
+
+
+def test_the_largest_mart_is_in_place_before_the_others_start(spark, small_dir, tmp_path):
+    written = []
+    refresh.warehouse_refresh(
+        spark, raw(spark, small_dir), None, str(tmp_path / "order"), AS_OF, on_event=lambda event, layer, name: written.append((layer, name))
+    )
+    assert [name for layer, name in written if layer == "mart"][0] == "repayment_summary"
+
+
 def test_a_signature_follows_the_files(spark, tmp_path):
     folder = str(tmp_path / "rows")
     spark.range(3).write.parquet(folder)
